@@ -1,0 +1,68 @@
+"""Parquet tables in one folder per week, for jobs that revise a few weeks at a time.
+
+An incremental job appends each batch to a :class:`Journal` and rebuilds the weeks that it touches in a
+:class:`WeeklyTable`. Both writes replace fixed folders with a result that depends only on the input, so doing
+a batch again after a stop repairs whatever was left half written.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wattloom.functions.clock import week_number
+from wattloom.workspace import matching
+
+
+@dataclass(frozen=True)
+class WeeklyTable:
+    """A table with the columns in ``schema``, partitioned by the week of its column ``time``."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    time: str = "ts"
+
+    folders = ("week",)
+
+    def read(self, weeks: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given weeks, or of all. Other weeks' folders are not even listed."""
+        schema = ", ".join([self.schema, *(f"{name} bigint" for name in self.folders)])
+        chosen = "*" if weeks is None else "{" + ",".join(map(str, sorted(weeks))) + "}"
+        pattern = f"{self.path}/week={chosen}"
+        if not matching(self.spark, pattern):
+            return self.spark.createDataFrame([], schema).limit(0).drop("week")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern).drop("week")
+
+    def replace_weeks(self, rows: DataFrame) -> None:
+        """Replace every week that ``rows`` has rows for."""
+        self._replace(rows.select(*StructType.fromDDL(self.schema).names))
+
+    def _replace(self, rows: DataFrame) -> None:
+        by_week = rows.withColumn("week", week_number(F.col(self.time))).hint("rebalance", "week")
+        writer = by_week.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.folders).parquet(self.path)
+
+
+class Journal(WeeklyTable):
+    """Everything received so far, by week and by the ``batch`` that brought it."""
+
+    folders = ("week", "batch")
+
+    def append(self, rows: DataFrame, batch: int) -> set[int]:
+        """Record a batch, replacing an earlier attempt at it, and return the weeks that it touches."""
+        kept = rows.select(*StructType.fromDDL(self.schema).names).persist()
+        try:
+            weeks = {row[0] for row in kept.select(week_number(F.col(self.time))).distinct().collect()}
+            if weeks:
+                self._replace(kept.withColumn("batch", F.lit(batch)))
+            return weeks
+        finally:
+            kept.unpersist()
+
+
+def around(weeks: Collection[int], before: int = 0, after: int = 0) -> set[int]:
+    """The weeks themselves and their neighbours."""
+    return {week + shift for week in weeks for shift in range(-before, after + 1)}
