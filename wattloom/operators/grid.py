@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_SECONDS, at_hour, at_second, hour_number, hour_start, second_number
 from wattloom.functions.numeric import whole_div
+from wattloom.operators.profile import first_rows
 from wattloom.operators.series import Series
 from wattloom.operators.tasks import fan_out
 
@@ -22,6 +23,16 @@ def hourly_loads(readings: DataFrame, *more: Column) -> DataFrame:
     return means.withColumnRenamed("_hour", "ts")
 
 
+def on_the_hour(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("ts") == hour_start(F.col("ts")))
+
+
+def settled_loads(readings: DataFrame) -> DataFrame:
+    """One load per region and time: that of the reading received last."""
+    last = first_rows(readings, ["region", "ts"], [F.desc("received_at"), F.desc("reading_id")], 1, "version")
+    return last.select("region", "ts", "load_mw")
+
+
 def bounds(rows: DataFrame, value: Column) -> tuple:
     """The least and greatest value of a whole table; both None if it has none."""
     return tuple(rows.agg(F.min(value), F.max(value)).first())

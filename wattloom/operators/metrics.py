@@ -61,7 +61,7 @@ def rank_models(metrics: DataFrame, listed: Sequence[str] | None = None) -> Data
     """
     order = [F.round("rmse", 6), "model_name"] if listed is None else [F.asc_nulls_last("rmse"), listed_order(listed)]
     ranked = metrics.withColumn("model_rank", F.row_number().over(Window.partitionBy("region").orderBy(*order)))
-    return ranked.withColumn("is_best", F.col("model_rank") == 1)
+    return ranked.withColumn("is_best", (F.col("model_rank") == 1) & F.col("rmse").isNotNull())
 
 
 def metrics_in_long_form(metrics: DataFrame) -> DataFrame:

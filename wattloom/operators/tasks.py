@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,8 +18,8 @@ import wattloom
 # Task functions travel with their job, so executors need NumPy and Arrow but no copy of this package.
 cloudpickle.register_pickle_by_value(wattloom)
 
-# How many partly merged records a task holds before it passes them on.
-_OPEN_RECORDS = 64
+# The blocks of one key are first merged in this many separate groups.
+_MERGE_GROUPS = 1024
 
 
 def fan_out(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
@@ -37,12 +38,17 @@ def result_type(rows: DataFrame, keys: Sequence[str], columns: str) -> tuple[Str
     return schema, to_arrow_schema(schema)
 
 
-def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Numeric columns side by side as doubles, with NaN for null."""
-    return np.column_stack([np.asarray(table[name], dtype=np.float64) for name in columns])
+def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Numeric columns side by side as doubles, with NaN for null. A column of equally long arrays gives several."""
 
+    def values(column) -> np.ndarray:
+        flat = pc.list_flatten(column) if pa.types.is_list(column.type) else column
+        return np.asarray(flat, dtype=np.float64).reshape(len(column), -1)
 
-def first_values(table: pa.Table, columns: Sequence[str]) -> dict:
+    return np.hstack([values(table[name]) for name in columns])
+
+
+def first_values(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> dict:
     return {name: table[name][0].as_py() for name in columns}
 
 
@@ -66,37 +72,30 @@ def records(table: pa.Table | pa.RecordBatch) -> list[dict]:
     return [dict(zip(table.column_names, row)) for row in zip(*map(values, table.columns))]
 
 
-def combine(found: Iterable[dict], keys: Sequence[str], merge: Callable[[dict, dict], dict]) -> Iterator[list[dict]]:
-    """Merge the records of equal keys within a task, in bounded memory."""
-    merged: dict[tuple, dict] = {}
-    for record in found:
-        key = tuple(record[name] for name in keys)
-        if key not in merged and len(merged) == _OPEN_RECORDS:
-            yield list(merged.values())
-            merged = {}
-        merged[key] = merge(merged[key], record) if key in merged else record
-    if merged:
-        yield list(merged.values())
+def map_records(rows: DataFrame, step: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
+    """Turn each region's record into any number of records with ``region`` and ``columns``."""
+    schema, arrow = result_type(rows, ["region"], columns)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [{"region": record["region"], **result} for record in records(batch) for result in step(record)]
+            yield pa.RecordBatch.from_pylist(found, arrow)
 
+    return rows.mapInArrow(of_batches, schema)
 
-def merge_by_key(
-    partials: DataFrame, keys: Sequence[str], merge: Callable[[dict, dict], dict], map_side: bool = True
-) -> DataFrame:
-    """Reduce array-valued partial results to one record per key with an associative ``merge``.
 
-    As in a built-in aggregate, each task first merges its own records, so a key receives about one record per
-    task however many rows it has. Pass ``map_side=False`` if the partials were already combined that way.
+def merge_blocks(partials: DataFrame, keys: Sequence[str], merge: Callable[[dict, dict], dict]) -> DataFrame:
+    """Reduce array-valued results per ``block`` to one record per key with an associative ``merge``.
+
+    Merging has two levels and streams its input, so no task reads all the blocks of a very long series.
     """
     schema = partials.schema.toNullable()
     arrow = to_arrow_schema(schema)
 
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for merged in combine((record for batch in batches for record in records(batch)), keys, merge):
-            yield pa.RecordBatch.from_pylist(merged, arrow)
-
-    def of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = reduce(merge, (record for batch in batches for record in records(batch)))
         yield pa.RecordBatch.from_pylist([total], arrow)
 
-    combined = partials.mapInArrow(in_task, schema) if map_side else partials
-    return combined.groupBy(*keys).applyInArrow(of_key, schema)
+    dealt = partials.withColumn("block", F.pmod("block", F.lit(_MERGE_GROUPS)))
+    merged = dealt.groupBy(*keys, "block").applyInArrow(of_group, schema)
+    return merged.groupBy(*keys).applyInArrow(of_group, schema).drop("block")

@@ -69,6 +69,14 @@ def sliding_windows(
     return windows.done().where(window_number(length, horizon) > 0).drop("_features")
 
 
+def last_windows(series: Series, features: Sequence[str], length: int) -> DataFrame:
+    """Per series with at least ``length`` rows, its last ``ts`` and the flattened ``inputs`` that end there."""
+    last = series.done().where((F.col("series_rows") >= length) & (F.col("position") > F.col("series_rows") - length))
+    row = F.struct("position", F.array(*features).cast("array<double>").alias("values"))
+    inputs = F.flatten(F.sort_array(F.collect_list(row))["values"])
+    return last.groupBy(*series.keys).agg(F.max("ts").alias("ts"), inputs.alias("inputs"))
+
+
 def unbroken_windows(points: DataFrame, length: int, horizon: int) -> DataFrame:
     """Windows of ``length`` consecutive hourly loads whose target lies exactly ``horizon`` hours after the last."""
     reach = length + horizon - 1

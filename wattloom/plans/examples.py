@@ -53,10 +53,8 @@ def scaled_sequences(archive: DataFrame, holidays: DataFrame | None) -> Series:
     return with_scaler(frame, SEQUENCE_FEATURES, SEQUENCE_ROWS, THREE_WAY["train"])
 
 
-def window_scaler_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save each region's standardisation: position 0 for the target, 1 to 13 for the features."""
-    archive = read_archive(spark, data_dir)
-    regions = scaled_sequences(archive, holidays_for(archive, data_dir)).done().where(F.col("position") == 1)
+def scaler_table(frame: Series) -> DataFrame:
+    """The scalers of :func:`scaled_sequences` as ``region, position, name, mean, std``."""
     parameters = (
         F.struct(
             F.lit(position).alias("position"),
@@ -66,8 +64,14 @@ def window_scaler_parameters(spark: SparkSession, data_dir: str, output: str | N
         )
         for position, name in enumerate(["target", *SEQUENCE_FEATURES])
     )
-    folder = output_folder(spark, output, "window_scaler_parameters")
-    return publish(regions.select("region", F.inline(F.array(*parameters))), f"{folder}/scaler").drop("name")
+    return frame.done().where(F.col("position") == 1).select("region", F.inline(F.array(*parameters)))
+
+
+def window_scaler_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save each region's standardisation: position 0 for the target, 1 to 13 for the features."""
+    archive = read_archive(spark, data_dir)
+    scalers = scaler_table(scaled_sequences(archive, holidays_for(archive, data_dir)))
+    return publish(scalers, f"{output_folder(spark, output, 'window_scaler_parameters')}/scaler").drop("name")
 
 
 def scaled_windows_24(spark: SparkSession, data_dir: str) -> DataFrame:

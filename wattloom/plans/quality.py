@@ -2,29 +2,24 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import at_hour, hour_number, hour_start, hours, month_start
+from wattloom.functions.clock import at_hour, hour_number, hour_start, month_start
 from wattloom.operators.columns import probe_text_columns
 from wattloom.operators.distribution import outliers
 from wattloom.operators.grid import bounds, common_span, complete_hours, hourly_loads, own_spans
 from wattloom.operators.runs import flat_runs, gap_runs
-from wattloom.sources.feeds import type_readings, valid_readings
+from wattloom.sources.feeds import is_late, type_readings, valid_readings
 from wattloom.sources.tables import WEATHER_TABLES, read_table, spread, table_path
 from wattloom.workspace import stage
 
-LATE_AFTER_HOURS = 24
 STUCK_READINGS = 6
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def is_late(after_hours: int = LATE_AFTER_HOURS) -> Column:
-    return F.col("received_at") - F.col("ts") > hours(after_hours)
-
-
 def duplicate_readings_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the readings of one region and time into their first, last and mean load, by order of arrival."""
     readings = valid_readings(read_table(spark, data_dir, "load_readings"), "received_at")

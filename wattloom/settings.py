@@ -22,5 +22,11 @@ SERIES_ROWS = Limit("spark.wattloom.series.maxRows", 100_000)
 # A lookup table with more rows is joined through a salted shuffle instead of being broadcast.
 BROADCAST_ROWS = Limit("spark.wattloom.broadcast.maxRows", 200_000)
 
-# A region with more training windows has its trees grown by MLlib across the cluster.
-TREE_WINDOWS = Limit("spark.wattloom.trees.maxTaskWindows", 500_000)
+# A task grows trees on at most about this many windows of a series that was cut into blocks.
+TREE_WINDOWS = Limit("spark.wattloom.trees.maxTaskWindows", 250_000)
+
+# A stream takes at most this many new files of each table into one batch.
+STREAM_FILES = Limit("spark.wattloom.stream.maxFiles", 1000)
+
+# A stream looks for new files this often and runs until it is stopped. With 0 it ends once no file is waiting.
+STREAM_SECONDS = Limit("spark.wattloom.stream.triggerSeconds", 0)

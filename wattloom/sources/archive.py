@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numeric import is_finite
 from wattloom.operators.columns import as_numbers, first_present, pick_target
 from wattloom.sources.feeds import read_holidays
-from wattloom.sources.partitioned import read_by_month
+from wattloom.sources.partitioned import read_partitioned
 from wattloom.sources.tables import WEATHER, table_path
 
 TIME_COLUMNS = ("ts", "timestamp")
@@ -19,7 +19,7 @@ def open_archive(
 ) -> DataFrame:
     """The archive as stored: the partitioned table in ``folder`` if given, else ``load_history``."""
     if folder is not None:
-        return read_by_month(spark, folder, only=region_list(spark, regions) if regions else None)
+        return read_partitioned(spark, folder, only=region_list(spark, regions) if regions else None)
     history = spark.read.parquet(table_path(data_dir, "load_history"))
     return history.where(F.col("region").isin(list(regions))) if regions else history
 

@@ -56,10 +56,10 @@ def write_by_month(rows: DataFrame, path: str, order: Sequence[str], mode: str =
 def publish_by_month(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
     write_by_month(rows, path, order)
-    return read_by_month(rows.sparkSession, path, rows.schema)
+    return read_partitioned(rows.sparkSession, path, rows.schema)
 
 
-def read_by_month(
+def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str | None = None, only: DataFrame | None = None
 ) -> DataFrame:
     """Read a partitioned table. ``only`` holds values of folder columns and keeps the scan to those folders."""

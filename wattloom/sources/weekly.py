@@ -8,12 +8,12 @@ a batch again after a stop repairs whatever was left half written.
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import week_number
-from wattloom.workspace import matching
+from wattloom.workspace import children, stage
 
 
 @dataclass(frozen=True)
@@ -28,23 +28,31 @@ class WeeklyTable:
     folders = ("week",)
 
     def read(self, weeks: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given weeks, or of all. Other weeks' folders are not even listed."""
-        schema = ", ".join([self.schema, *(f"{name} bigint" for name in self.folders)])
-        chosen = "*" if weeks is None else "{" + ",".join(map(str, sorted(weeks))) + "}"
-        pattern = f"{self.path}/week={chosen}"
-        if not matching(self.spark, pattern):
-            return self.spark.createDataFrame([], schema).limit(0).drop("week")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern).drop("week")
-
-    def replace_weeks(self, rows: DataFrame) -> None:
-        """Replace every week that ``rows`` has rows for."""
-        self._replace(rows.select(*StructType.fromDDL(self.schema).names))
-
-    def _replace(self, rows: DataFrame) -> None:
-        by_week = rows.withColumn("week", week_number(F.col(self.time))).hint("rebalance", "week")
+        """The rows of the given weeks, or of all. The files of other weeks are not even listed."""
+        stored = {name for name in children(self.spark, self.path) if name.startswith("week=")}
+        chosen = stored if weeks is None else stored & {f"week={week}" for week in weeks}
+        reader = self.spark.read.schema(", ".join([self.schema, *(f"{name} bigint" for name in self.folders)]))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in sorted(chosen))).drop("week")
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace every folder that ``rows`` has rows for."""
+        by_week = rows.withColumn("week", self._week).select(*self._columns, *self.folders).hint("rebalance", "week")
         writer = by_week.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).parquet(self.path)
 
+    def replace(self, weeks: Collection[int], rows: DataFrame) -> None:
+        """Replace the given weeks with their part of ``rows``."""
+        if weeks:
+            self.write(rows.where(self._week.isin(*weeks)))
+
+    @property
+    def _week(self) -> Column:
+        return week_number(F.col(self.time).cast("timestamp_ntz"))
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 class Journal(WeeklyTable):
     """Everything received so far, by week and by the ``batch`` that brought it."""
@@ -53,14 +61,18 @@ class Journal(WeeklyTable):
 
     def append(self, rows: DataFrame, batch: int) -> set[int]:
         """Record a batch, replacing an earlier attempt at it, and return the weeks that it touches."""
-        kept = rows.select(*StructType.fromDDL(self.schema).names).persist()
-        try:
-            weeks = {row[0] for row in kept.select(week_number(F.col(self.time))).distinct().collect()}
-            if weeks:
-                self._replace(kept.withColumn("batch", F.lit(batch)))
-            return weeks
-        finally:
-            kept.unpersist()
+        kept = stage(rows.select(*self._columns))
+        self.write(kept.withColumn("batch", F.lit(batch)))
+        return {row[0] for row in kept.select(self._week).distinct().collect()}
+
+    def distinct(self, weeks: Collection[int]) -> DataFrame:
+        """The rows of the given weeks, each once however many batches brought it."""
+        return self.read(weeks).drop("batch").distinct()
+
+
+def reading_journal(spark: SparkSession, folder: str) -> Journal:
+    columns = "reading_id bigint, region string, ts timestamp_ntz, load_mw double, received_at timestamp_ntz"
+    return Journal(spark, f"{folder}/readings", columns)
 
 
 def around(weeks: Collection[int], before: int = 0, after: int = 0) -> set[int]:

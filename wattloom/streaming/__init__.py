@@ -1 +1,7 @@
-"""Structured Streaming jobs that keep Parquet tables current as feed files arrive."""
+"""Structured Streaming jobs whose results depend neither on arrival order nor on batch sizes.
+
+A copy or a revision may come weeks after its hour and must still count, so no watermark could ever let a state
+store forget anything. These jobs keep their state in partitioned tables instead, and a batch reads and rewrites only
+the partitions that it touches. Every such write can be repeated, which with the stream's checkpoint makes them
+exactly-once: started again on the same output folder, a job goes on where it stopped.
+"""

@@ -21,6 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its iterations in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job publishes: the caller's folder, else a new one in the shared folder."""
     return output.rstrip("/") if output else f"{shared_folder(spark)}/wattloom/{job}-{uuid.uuid4().hex}"
@@ -59,10 +66,24 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
-def matching(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def once(spark: SparkSession, marker: str, action: Callable[[], object]) -> None:
+    """Run an action unless ``marker`` says that an earlier run finished it."""
+    if not exists(spark, marker):
+        action()
+        touch(spark, marker)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if need be, so that a table without rows can be read from it."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    file_system, path = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
