@@ -109,7 +109,7 @@ def model_frame_mean_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame.done().select("row_id", "region", "ts", "load_mw", *SEQUENCE_FEATURES)
 
 
-def recent_readings_per_region(spark: SparkSession, data_dir: str, *, count: int = RECENT_READINGS) -> DataFrame:
+def recent_readings_per_region(spark: SparkSession, data_dir: str, *, recent_rows: int = RECENT_READINGS) -> DataFrame:
     """Each region's most recent readings, by default 100,000, as its training slice."""
     raw = read_table(spark, data_dir, "load_readings")
-    return most_recent(Series.of(timed_readings(raw), READING_ORDER, sized_by=raw), count)
+    return most_recent(Series.of(timed_readings(raw), READING_ORDER, sized_by=raw), recent_rows)

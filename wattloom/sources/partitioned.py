@@ -1,5 +1,6 @@
 """Parquet tables in ``region=/year=/month=`` folders."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,8 @@ def write_by_month(rows: DataFrame, path: str, order: Sequence[str], mode: str =
         .sortWithinPartitions(*MONTH_FOLDERS, *order)
         .write.mode(save_mode)
         .option("partitionOverwriteMode", scope)
+        # Under a shared attempt number, an append would also commit the files that a stopped one left behind.
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         .partitionBy(*MONTH_FOLDERS)
         .parquet(path)
     )

@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "grid_regions": "region string, region_name string, market string, station_id bigint",
@@ -39,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """A table without rows that the optimiser knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(columns))).limit(0)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Hash a scan over all cores if its files give far fewer splits than that. Large inputs stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import week_number
+from wattloom.sources.tables import empty_table
 from wattloom.workspace import children, stage
 
 
@@ -31,8 +32,11 @@ class WeeklyTable:
         """The rows of the given weeks, or of all. The files of other weeks are not even listed."""
         stored = {name for name in children(self.spark, self.path) if name.startswith("week=")}
         chosen = stored if weeks is None else stored & {f"week={week}" for week in weeks}
-        reader = self.spark.read.schema(", ".join([self.schema, *(f"{name} bigint" for name in self.folders)]))
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in sorted(chosen))).drop("week")
+        schema = ", ".join([self.schema, *(f"{name} bigint" for name in self.folders)])
+        if not chosen:
+            return empty_table(self.spark, schema).drop("week")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(chosen))).drop("week")
 
     def write(self, rows: DataFrame) -> None:
         """Replace every folder that ``rows`` has rows for."""

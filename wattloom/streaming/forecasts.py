@@ -12,8 +12,7 @@ from wattloom.sources.archive import latest_loads, read_archive
 from wattloom.sources.feeds import valid_readings
 from wattloom.sources.tables import SCHEMAS
 from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.loads import load_stream
-from wattloom.streaming.runner import read_stream, run_stream
+from wattloom.streaming.runner import load_stream, read_stream, run_stream
 from wattloom.workspace import once, output_folder
 
 _DAILY_METRICS = "region string, model_name string, day date, num_points bigint, bias double, mae double, rmse double"

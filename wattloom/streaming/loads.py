@@ -11,7 +11,7 @@ from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
 from wattloom.sources.feeds import is_late, stack_weather, valid_readings, weather_observations
 from wattloom.sources.tables import WEATHER, WEATHER_TABLES, read_table
 from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import read_stream, run_stream
+from wattloom.streaming.runner import load_stream, read_stream, run_stream
 from wattloom.workspace import make_folder, output_folder, stage, together
 
 ACCEPTED_DELAY_HOURS = 48
@@ -102,11 +102,6 @@ def stream_region_status(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.schema(_STATUS).parquet(status)
 
 
-def load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live load feed. A batch handler can't prune the stream's columns, so the bulky remarks are dropped here."""
-    return read_stream(spark, data_dir, "load_readings").drop("remark")
-
-
 def _hourly(*measures: str) -> str:
     return ", ".join(["region string", "ts timestamp_ntz", *(f"{name} double" for name in measures)])
 
