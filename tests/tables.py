@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.sources.tables import SCHEMAS, WEATHER_TABLES, table_path
 
@@ -34,6 +35,10 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
+def as_frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(as_table(name, rows), SCHEMAS[name])
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder. Tables that aren't given are empty, and columns that a row lacks are null."""
     folder.mkdir(exist_ok=True)

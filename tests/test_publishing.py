@@ -1,6 +1,8 @@
 """What the batch jobs read besides the tables, what they write, and what a second run does to it."""
 
+import html
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, folders_of, only_file, read_csv_folder
-from tests.tables import as_table, at, write_tables
+from tests.tables import as_frame, at, write_tables
 from wattloom.cli import build_parser, jobs, main
 from wattloom.operators import corrections
 from wattloom.operators.corrections import CorrectedArchive
@@ -27,7 +29,7 @@ def write_text(path: Path, *lines: str) -> str:
 
 def readings(spark, *rows: tuple):
     feed = [(number, region, at(hour), str(at(hour)), str(load)) for number, region, hour, load in rows]
-    return valid_readings(spark.createDataFrame(as_table("load_readings", feed)))
+    return valid_readings(as_frame(spark, "load_readings", feed))
 
 
 def test_command_line_builds_and_profiles_a_feature_table_from_csv_files(spark, tmp_path, caplog):
@@ -123,9 +125,9 @@ def test_refresh_rewrites_only_touched_folders_and_can_be_repeated(spark, tmp_pa
 
 def test_corrections_rewrite_only_touched_folders_and_survive_a_stop(spark, tmp_path, monkeypatch):
     history = [(1, "A", at(0), 1.0), (2, "A", at(1), 2.0), (3, "A", at(500), 3.0), (4, "B", at(0), 4.0)]
-    changes = spark.createDataFrame(as_table("load_corrections", [(1, "A", at(0), at(900), "set", 9.0)]))
+    changes = as_frame(spark, "load_corrections", [(1, "A", at(0), at(900), "set", 9.0)])
     archive = CorrectedArchive(spark, str(tmp_path))
-    archive.create_once(spark.createDataFrame(as_table("load_history", history)))
+    archive.create_once(as_frame(spark, "load_history", history))
     stored = data_files(tmp_path / "archive")
 
     def lose_the_folder(*_):
@@ -160,7 +162,8 @@ def test_reports_rank_models_and_escape_their_names(spark, awkward, tmp_path):
 
     page = only_file(tmp_path / "reports/html/region=HOT", "*.htm").read_text()
     assert page.startswith("<!DOCTYPE html>") and page.count("class='best'") == 1
-    assert "<other>" not in page and "&#60;other&#62;" in page and page.index("<td>Twin") < page.index("<td>twin")
+    listed = re.findall(r"<tr[^>]*><td>([^< ]*)", page.partition("Models by RMSE")[2])
+    assert "<other>" not in page and [html.unescape(name) for name in listed] == list(ranked.model_name)
 
 
 def test_predictor_names_are_published_in_window_order(spark, steady, tmp_path):

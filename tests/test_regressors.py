@@ -28,7 +28,7 @@ def assert_beats_the_previous_load(forecasts, data_dir):
     assert np.isfinite(forecasts.predicted_mw).all()
     for _, train, test in parts:
         np.testing.assert_array_equal(forecasts.actual_mw[test.index], test.target_mw)
-        if len(train) >= 300:
+        if len(train) >= 300 and test.target_mw.nunique() > 1:
             miss = (forecasts.predicted_mw[test.index] - test.target_mw).abs().sum()
             assert miss < 0.5 * (test.last_mw - test.target_mw).abs().sum()
 

@@ -9,31 +9,31 @@ import numpy as np
 from wattloom.models.specs import SEED, TREE_BINS, Boosted, Forest, Trees
 
 # Histograms are summed over this many windows at a time, which keeps the work in the processor's cache.
-_CHUNK = 256
+_CHUNK = 128
 
 
 class Bins:
     """Inputs replaced by quantile bins. Bins are numbered through all inputs, and each is a possible split."""
 
     def __init__(self, inputs: np.ndarray):
-        shares = np.linspace(0, 1, TREE_BINS + 1)[1:]
-        edges = [np.unique(np.quantile(values, shares, method="lower")) for values in inputs.T]
+        ranks = np.arange(1, TREE_BINS + 1) * (len(inputs) - 1) // TREE_BINS
+        edges = [np.unique(np.sort(values)[ranks]) for values in inputs.T]
         self.inputs = inputs
         self.threshold = np.concatenate(edges)
         self.input = np.repeat(np.arange(len(edges)), [len(upper) for upper in edges])
+        self.firsts = self.input.searchsorted(range(len(edges)))
         self.codes = np.empty(inputs.shape, np.min_scalar_type(len(self.input)))
         for index, upper in enumerate(edges):
-            self.codes[:, index] = self.input.searchsorted(index) + upper.searchsorted(inputs[:, index])
+            self.codes[:, index] = self.firsts[index] + upper.searchsorted(inputs[:, index])
 
-    def left_sums(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The number of ``rows`` that each split sends left, and the sum of their targets."""
-        sums = np.zeros((2, len(self.input)))
+    def left_sums(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For every split, the sum of the values of those ``rows`` that it sends left."""
+        sums = np.zeros(len(self.input))
+        sums[self.firsts[1:]] = -values[rows].sum()
         for start in range(0, len(rows), _CHUNK):
             chunk = rows[start : start + _CHUNK]
-            codes = self.codes[chunk].ravel().astype(np.intp)
-            sums[0] += np.bincount(codes, minlength=len(self.input))
-            sums[1] += np.bincount(codes, targets[chunk].repeat(self.codes.shape[1]), len(self.input))
-        return sums.cumsum(axis=1) - np.outer([len(rows), targets[rows].sum()], self.input)
+            np.add.at(sums, self.codes[chunk].ravel().astype(np.intp), values[chunk].repeat(len(self.firsts)))
+        return sums.cumsum()
 
 
 def grow(bins: Bins, targets: np.ndarray, spec: Trees, part: int = 0, parts: int = 1) -> Iterator[dict]:
@@ -42,11 +42,11 @@ def grow(bins: Bins, targets: np.ndarray, spec: Trees, part: int = 0, parts: int
     for number in range(part, spec.trees, parts):
         random = np.random.default_rng([SEED, number])
         if isinstance(spec, Forest):
-            tree = _tree(bins, targets, np.sort(random.integers(count, size=count)), True, spec, 1 / spec.trees)
+            copies = np.bincount(random.integers(count, size=count), minlength=count)
+            tree = _tree(bins, targets, copies, np.ones(width, bool), spec)
         else:
-            rows = np.flatnonzero(random.permutation(count) < spec.row_share * count)
-            eligible = (random.permutation(width) < spec.input_share * width)[bins.input]
-            tree = _tree(bins, targets, rows, eligible, spec, spec.rate)
+            copies = random.permutation(count) < spec.row_share * count
+            tree = _tree(bins, targets, copies, random.permutation(width) < spec.input_share * width, spec)
             targets = targets - tree_values(tree, bins.inputs)
         yield tree
 
@@ -54,39 +54,44 @@ def grow(bins: Bins, targets: np.ndarray, spec: Trees, part: int = 0, parts: int
 def tree_values(tree: dict, inputs: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row of inputs reaches. A leaf is its own child."""
     rows, node = np.arange(len(inputs)), np.zeros(len(inputs), np.intp)
-    while (tree["left"][node] != node).any():
+    while ((left := tree["left"][node]) != node).any():
         goes_left = inputs[rows, tree["input"][node]] <= tree["threshold"][node]
-        node = np.where(goes_left, tree["left"][node], tree["right"][node])
+        node = np.where(goes_left, left, tree["right"][node])
     return tree["value"][node]
 
 
-def _tree(bins: Bins, targets: np.ndarray, sample: np.ndarray, eligible, spec: Trees, weight: float) -> dict:
-    leaves = spec.leaves if isinstance(spec, Boosted) else None
+def _tree(bins: Bins, targets: np.ndarray, copies: np.ndarray, is_eligible: np.ndarray, spec: Trees) -> dict:
+    """One tree on a sample that holds each row ``copies`` times, splitting on the eligible inputs only."""
+    leaves, weight = (spec.leaves, spec.rate) if isinstance(spec, Boosted) else (None, 1 / spec.trees)
+    weighted, is_offered = copies * targets, is_eligible[bins.input]
+    # One histogram serves for two: the nearest whole number of a sum counts its rows, and the rest adds their targets.
+    unit = 4 * np.abs(weighted).sum() or 1.0
+    tallies = copies + weighted / unit
     nodes, waiting = [], []
 
-    def may_split(rows: np.ndarray, depth: int) -> bool:
-        return depth != spec.depth and len(rows) >= 2 * spec.min_leaf
-
-    def add_leaf(rows: np.ndarray, sums: np.ndarray | None, depth: int) -> int:
-        index, size, mean = len(nodes), len(rows), targets[rows].sum() / len(rows)
+    def add_leaf(rows: np.ndarray, sums: np.ndarray, depth: int) -> int:
+        index, size = len(nodes), copies[rows].sum()
+        mean = weighted[rows].sum() / size
         nodes.append({"input": 0, "threshold": 0.0, "left": index, "right": index, "value": weight * mean})
-        if may_split(rows, depth):
-            balance = sums[0] * (size - sums[0])
-            allowed = (balance >= spec.min_leaf * (size - spec.min_leaf)) & eligible
-            gains = (sums[1] - sums[0] * mean) ** 2 / np.where(allowed, balance, np.inf)
-            best = gains.argmax()
-            if gains[best] > 1e-18 * mean * mean:
-                heapq.heappush(waiting, (-size * gains[best] if leaves else -index, index, best, rows, sums, depth + 1))
+        if depth != spec.depth and size >= 2 * spec.min_leaf and (targets[rows] != targets[rows[0]]).any():
+            counts = np.rint(sums)
+            balance = counts * (size - counts)
+            gains = (sums - counts * (1 + mean / unit)) ** 2 / np.maximum(balance, 1)
+            gains *= is_offered & (balance >= spec.min_leaf * (size - spec.min_leaf))
+            if gains[best := gains.argmax()] > 0:
+                urgency = size * gains[best] if leaves else index
+                heapq.heappush(waiting, (-urgency, index, best, rows, sums, depth + 1))
         return index
 
-    add_leaf(sample, bins.left_sums(sample, targets), 0)
+    sample = np.flatnonzero(copies)
+    add_leaf(sample, bins.left_sums(sample, tallies), 0)
     while waiting and len(nodes) < 2 * (leaves or math.inf) - 1:
         _, index, split, rows, sums, depth = heapq.heappop(waiting)
         goes_left = bins.codes[rows, bins.input[split]] <= split
         sides = {"left": rows[goes_left], "right": rows[~goes_left]}
         small, large = sorted(sides, key=lambda side: len(sides[side]))
         # Only the smaller side is counted; the larger one's sums are what remains of the parent's.
-        counted = bins.left_sums(sides[small], targets) if may_split(sides[large], depth) else sums
+        counted = sums if depth == spec.depth else bins.left_sums(sides[small], tallies)
         nodes[index] |= {
             "input": bins.input[split],
             "threshold": bins.threshold[split],

@@ -67,10 +67,15 @@ def _lasso(problem: Standardised, penalty: np.ndarray, iterations: int) -> np.nd
         return solution @ (problem.gram @ solution / 2 - problem.goal) + penalty @ np.abs(solution)
 
     # The best coupling depends on the penalty's size, so the steps sweep all that could matter.
-    for coupling in np.geomspace(1.0, 1e-7, iterations):
+    for coupling in np.geomspace(1.0, 1e-7, iterations - 1):
         dense = directions @ ((problem.goal + coupling * sparse - price) @ directions / (variances + coupling))
         moved = dense + price / coupling
         sparse = np.sign(moved) * np.maximum(np.abs(moved) - penalty / coupling, 0.0)
         price = price + coupling * (dense - sparse)
         best = min(best, sparse, key=objective)
-    return best
+
+    # Once the weights' signs are right the objective is quadratic, and a last Newton step lands on its optimum.
+    used, polished = np.flatnonzero(best), best.copy()
+    slope = problem.gram @ best - problem.goal + penalty * np.sign(best)
+    polished[used] -= np.linalg.pinv(problem.gram[np.ix_(used, used)], _REDUNDANT, hermitian=True) @ slope[used]
+    return polished if (np.sign(polished) == np.sign(best)).all() else best

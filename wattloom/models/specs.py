@@ -27,7 +27,7 @@ class Forest:
 
     trees: int
     depth: int
-    min_leaf: int = 5
+    min_leaf: int = 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Boosted:
     leaves: int | None = None
     row_share: float = 1.0
     input_share: float = 1.0
-    min_leaf: int = 5
+    min_leaf: int = 20
 
 
 Trees = Forest | Boosted

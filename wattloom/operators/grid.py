@@ -14,6 +14,7 @@ from wattloom.operators.series import Series
 from wattloom.operators.tasks import fan_out
 
 _PIECE_STEPS = 1024
+_WORD_BITS = 64
 
 
 def hourly_loads(readings: DataFrame, *more: Column) -> DataFrame:
@@ -52,13 +53,17 @@ def own_spans(hourly: DataFrame) -> DataFrame:
 
 def absent_steps(rows: DataFrame, step: Column, spans: DataFrame) -> DataFrame:
     """Every ``step`` from a region's ``first_step`` to its ``last_step`` in ``spans`` at which it has no row."""
-    piece, first, last = F.col("_piece"), F.col("first_step"), F.col("last_step")
-    seen = rows.groupBy("region", whole_div(step, _PIECE_STEPS).alias("_piece")).agg(F.collect_set(step).alias("_seen"))
-    piece_numbers = F.sequence(whole_div(first, _PIECE_STEPS), whole_div(last, _PIECE_STEPS))
-    pieces = fan_out(spans.withColumn("_piece", F.explode(piece_numbers)), "region", "_piece")
-    steps = F.sequence(F.greatest(piece * _PIECE_STEPS, first), F.least((piece + 1) * _PIECE_STEPS - 1, last))
-    absent = F.coalesce(F.array_except(steps, "_seen"), steps)
-    return pieces.join(seen, ["region", "_piece"], "left").select(*spans.columns, F.explode(absent).alias("step"))
+    word, first, last, number = F.col("_word"), F.col("first_step"), F.col("last_step"), F.col("step")
+    # The steps that have rows are reduced to one bit each before anything is shuffled.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _WORD_BITS).cast("int"))
+    by_word = rows.withColumn("step", step).groupBy("region", whole_div(number, _WORD_BITS).alias("_word"))
+    all_words = F.explode(F.sequence(whole_div(first, _WORD_BITS), whole_div(last, _WORD_BITS)))
+    words = fan_out(spans.withColumn("_word", all_words), "region", "_word")
+    marked = words.join(by_word.agg(F.bit_or(bit).alias("_seen")), ["region", "_word"], "left")
+    seen = F.coalesce("_seen", F.lit(0))
+    steps = F.sequence(F.greatest(word * _WORD_BITS, first), F.least((word + 1) * _WORD_BITS - 1, last))
+    listed = marked.where(F.bit_count(seen) < _WORD_BITS).withColumn("step", F.explode(steps))
+    return listed.where(seen.bitwiseAND(bit) == 0).select(*spans.columns, "step")
 
 
 def complete_hours(hourly: DataFrame, spans: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.models.changes import CHANGE_REACH, changed, daily_shape, earlier_changes, relative_change
+from wattloom.models.changes import CHANGE_REACH, EARLIER_CHANGES, changed, daily_shape, with_changes
 from wattloom.models.examples import Examples, WindowShape
 from wattloom.models.fitted import forecast, save_models
 from wattloom.models.search import fit_models
@@ -36,7 +36,7 @@ def pooled_region_forecast(spark: SparkSession, data_dir: str, output: str | Non
     The MLlib pipeline is saved under ``model``, beside the ``mappings`` that number its markets.
     """
     folder = output_folder(spark, output, "pooled_region_forecast")
-    targets, changes = _pooled_targets(spark, data_dir)
+    targets = _pooled_targets(spark, data_dir)
     is_train = F.col("split") == "train"
     mappings = publish(fit_categories(targets.where(is_train), ["market"]), f"{folder}/mappings")
     shape = daily_shape(F.col("ts"))
@@ -48,7 +48,7 @@ def pooled_region_forecast(spark: SparkSession, data_dir: str, output: str | Non
     if train.isEmpty():
         scored, saves = test.withColumn("prediction", F.lit(0.0)), []
     else:
-        model = _pooled_learner(changes, list(shape)).fit(train)
+        model = _pooled_learner(list(shape)).fit(train)
         scored, saves = model.transform(test), [lambda: model.write().overwrite().save(f"{folder}/model")]
     predicted = changed(F.col("last_mw"), F.col("prediction")).alias("predicted_mw")
     forecasts, *_ = together(
@@ -76,12 +76,10 @@ def stacked_forecast_blend(spark: SparkSession, data_dir: str, output: str | Non
     return forecast(test, blends).select("region", "target_ts", "actual_mw", "predicted_mw", "mean_forecast_mw")
 
 
-def _pooled_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Every target with its ``split``, market and ``change``, and the names of the earlier changes that come with it."""
+def _pooled_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target with its ``split``, market and holiday flag, and its own and earlier changes of load."""
     loads = read_archive(spark, data_dir).select("row_id", "region", "ts", "load_mw")
-    series = fill_from_neighbours(archive_series(loads, CHANGE_REACH))
-    changes = earlier_changes(lambda back: F.lag("load_mw", back).over(series.window))
-    lagged = series.with_columns({"last_mw": F.lag("load_mw").over(series.window), **changes}).done()
+    lagged = with_changes(fill_from_neighbours(archive_series(loads, CHANGE_REACH))).done()
     targets = lagged.where(window_number(REGRESSION_ROWS) > 0).select(
         "row_id",
         "region",
@@ -89,20 +87,20 @@ def _pooled_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
         window_split(REGRESSION_ROWS, TWO_WAY).alias("split"),
         F.col("load_mw").alias("actual_mw"),
         "last_mw",
-        relative_change(F.col("load_mw"), F.col("last_mw")).alias("change"),
-        *changes,
+        "change",
+        *EARLIER_CHANGES,
     )
     located = with_region_facts(targets, read_table(spark, data_dir, "grid_regions"), "market")
-    return stage(with_holiday_flag(located, read_holidays(spark, data_dir))), list(changes)
+    return stage(with_holiday_flag(located, read_holidays(spark, data_dir)))
 
 
-def _pooled_learner(changes: list[str], shape: list[str]) -> Pipeline:
+def _pooled_learner(shape: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
             OneHotEncoder(inputCol="market_slot", outputCol="market_vector", handleInvalid="keep"),
             VectorAssembler(inputCols=shape, outputCol="shape"),
             Interaction(inputCols=["market_vector", "shape"], outputCol="market_shape"),
-            VectorAssembler(inputCols=[*changes, "shape", "market_shape"], outputCol="features"),
+            VectorAssembler(inputCols=[*EARLIER_CHANGES, "shape", "market_shape"], outputCol="features"),
             LinearRegression(labelCol="change", regParam=1e-4, solver="normal"),
         ]
     )
