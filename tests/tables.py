@@ -15,13 +15,15 @@ from wattloom.sources.tables import SCHEMAS, WEATHER_TABLES, table_path
 START = datetime(2024, 2, 24)
 
 # Codes that differ only in case, padding or Unicode form, or that a folder name or a parser could mangle.
-ODD_CODES = ("", " ", "007", "7", "north", "NORTH ", "a/b=c%20", "\xc9", "É", "~41", "<b>", "__HIVE_DEFAULT_PARTITION__")
-BAD_TIMES = (None, "", "  ", "Datetime", "2024-02-30 00:00:00", "2024-03-01 24:00:00", "2024-03-01", "2024-03-01 01:00:00\n")
-BAD_NUMBERS = (None, "", " ", "N/A", "NaN", "inf", "1,204.5", "812 MW", "1e999", "1d", "\t5", "\N{FULLWIDTH DIGIT FIVE}")
+ODD_CODES = ("", " ", "007", "7", "north", "NORTH ", "a/b=c%20", "\xc9", "E\N{COMBINING ACUTE ACCENT}", "~41", "<b>")
+ODD_CODES += ("__HIVE_DEFAULT_PARTITION__",)
+
+BAD_TIMES = (None, "", "  ", "Datetime", "2024-02-30 00:00:00", "2024-03-01 24:00:00", "2024-03-01", f"{START}\n")
+BAD_NUMBERS = (None, "", " ", "N/A", "NaN", "inf", "1,204.5", "812 MW", "1e999", "1d", "\t5", "\N{THAI DIGIT FIVE}")
 ODD_NUMBERS = ("7.", ".5", "+1.2E+03", " 250 ", "-0", "0", "-35.5", "9e4")
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 
-HOLIDAYS = [("2024-02-26", "A", None), ("2024-02-26", "B", None), (" 2024-03-04 ", None, None), ("2024-03-13", "C", "x")]
+HOLIDAYS = [("2024-02-26", "A"), ("2024-02-26", "B"), (" 2024-03-04 ", None), ("2024-03-13", "C", "local")]
 
 _TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -57,8 +59,8 @@ def history_rows(hours: dict[str, list[float]], random: Random) -> list[list]:
     places = [(region, hour, 300.0 * size) for size, region in enumerate(hours, 1) for hour in hours[region]]
     random.shuffle(places)
     return [
-        [row_id, region, at(hour), demand(hour, level, random), *(round(random.gauss(mean, 4), 1) for mean in (3, 60, 9))]
-        for row_id, (region, hour, level) in enumerate(places)
+        [number, region, at(hour), demand(hour, level, random), *(round(random.gauss(m, 4), 1) for m in (3, 60, 9))]
+        for number, (region, hour, level) in enumerate(places)
     ]
 
 
@@ -79,7 +81,7 @@ def awkward_tables() -> dict[str, list]:
     """All tables, with one region that holds much of each, odd codes, ties, long gaps and unreadable values."""
     random = Random(7)
     listed = [("HOT", "East", 1), ("NORTH", "east", 1), ("FLAT", "unknown", 1), ("007", None, 2), ("7", "", 2)]
-    listed += [("", "East", None), ("\xc9", "East", 3), ("a/b=c%20", "West", 1), ("~41", None, 9), ("SILENT", "West", 1)]
+    listed += [("", "East", None), ("\xc9", "East", 3), ("a/b=c%20", "West", 1), ("~41", None, 9), ("MUTE", "West", 1)]
     return {
         "grid_regions": [(region, None, market, station) for region, market, station in listed],
         "holidays": [*HOLIDAYS, ("2024-02-30",), ("03/05/2024",), ("2024-03-06 00:00:00",), (None,)],
@@ -106,6 +108,10 @@ def _time_text(hour: float, random: Random) -> str | None:
     return _sometimes(random, 0.03, BAD_TIMES, random.choice([str(at(hour)), at(hour).isoformat(), f" {at(hour)} "]))
 
 
+def _number_text(value: float, odd_share: float, random: Random) -> str | None:
+    return _sometimes(random, odd_share, BAD_NUMBERS + ODD_NUMBERS, str(value))
+
+
 def _readings(random: Random) -> list[tuple]:
     hours = {
         "HOT": [*range(500), *(random.uniform(0, 500) for _ in range(900)), *[410] * 250],
@@ -120,7 +126,7 @@ def _readings(random: Random) -> list[tuple]:
             return random.choice(BAD_NUMBERS)
         if region == "FLAT" or region == "HOT" and 220 < hour < 320:
             return random.choice(["250.1", "250.10", "2.501e2"])
-        return _sometimes(random, 0.06, BAD_NUMBERS + ODD_NUMBERS, str(demand(hour, 900, random)))
+        return _number_text(demand(hour, 900, random), 0.06, random)
 
     delays = (0, 0, 0.1, 1, 24, 24.001, 48, 48.001, 200)
     rows = [
@@ -134,7 +140,7 @@ def _readings(random: Random) -> list[tuple]:
 def _weather(random: Random) -> list[tuple]:
     hours = [*random.sample(range(520), 300), *(random.uniform(0, 520) for _ in range(60)), 23, 23, 23]
     return [
-        (station, _time_text(hour, random), _sometimes(random, 0.1, BAD_NUMBERS + ODD_NUMBERS, f"{random.gauss(8, 6):.1f}"))
+        (station, _time_text(hour, random), _number_text(round(random.gauss(8, 6), 1), 0.1, random))
         for station in (1, 2, 5, None)
         for hour in hours
     ]
@@ -150,7 +156,7 @@ def _files() -> list[tuple]:
         "time\n" + "\n".join(lines),
         f"time;load\n{at(1)};5",
         f'"time,load"\n{at(1)},5',
-        "﻿\ntime,load\r\n" + "\r\n\r\n".join(lines),
+        "\N{ZERO WIDTH NO-BREAK SPACE}\ntime,load\r\n" + "\r\n\r\n".join(lines),
         "a,b,c\n" + "\n".join(f"{line}.5,extra" for line in reversed(lines)) + f"\na,b,c\n{at(201)},7\n2024-03-0",
         f',\n"{at(700)}","12.5"\n"x,""y""",3\n{at(701)},"1,204.5"\n{at(702)}\n,4\n \n{at(703)}, 8 ,',
     ]
@@ -191,7 +197,8 @@ def _corrections(random: Random) -> list[tuple]:
 
 
 def _forecasts(random: Random) -> list[tuple]:
-    hours = {"HOT": [*range(200, 900), *[700] * 100], "NORTH": range(300, 400), "FLAT": range(40), "007": [3], "NEW": [1]}
+    hot = [*range(200, 900), *[700] * 100]
+    hours = {"HOT": hot, "NORTH": range(300, 400), "FLAT": range(40), "007": [3], "NEW": [1]}
     rows = []
     for region in hours:
         for hour in hours[region]:

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, stated
+from tests.outputs import read_csv_folder
 from tests.tables import at, write_tables
 from wattloom.plans.correlations import sampled_correlation_heatmap
 from wattloom.plans.evaluation import approx_forecast_error_bands
 from wattloom.plans.profiles import approx_load_quantiles, load_density_curve, weather_scatter_sample
 from wattloom.plans.quality import approx_feed_cardinality
-from tests.outputs import read_csv_folder
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -88,7 +88,9 @@ def test_heatmap_correlates_the_sample_with_lags_of_the_full_series(cramped, dat
     loads = rows.groupby("region").load_mw
     lagged = rows.assign(lag_1h=loads.shift(1), lag_24h=loads.shift(24), lag_7d=loads.shift(168))
     lagged["rolling_mean_24h"] = loads.transform(lambda values: values.shift().rolling(24, min_periods=1).mean())
-    exact = lagged[lagged.row_id.isin(weather_scatter_sample(cramped, data_dir).toPandas().row_id)].corr(numeric_only=True)
+    sampled = weather_scatter_sample(cramped, data_dir).toPandas().row_id
+    exact = lagged[lagged.row_id.isin(sampled)].corr(numeric_only=True)
     heatmap = sampled_correlation_heatmap(cramped, data_dir).toPandas()
     assert len(heatmap) == 64
-    np.testing.assert_allclose(heatmap["corr"], [exact[a][b] for a, b in zip(heatmap.column_a, heatmap.column_b)], atol=1e-6)
+    expected = [exact[a][b] for a, b in zip(heatmap.column_a, heatmap.column_b)]
+    np.testing.assert_allclose(heatmap["corr"], expected, atol=1e-6)

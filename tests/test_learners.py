@@ -26,7 +26,8 @@ def problem():
 
 def moments_of(inputs, targets):
     values = np.column_stack([inputs, targets])
-    return {"count": len(values), "mean": values.mean(axis=0), "scatter": np.cov(values.T, ddof=0).ravel() * len(values)}
+    scatter = np.cov(values.T, ddof=0) * len(values)
+    return {"count": len(values), "mean": values.mean(axis=0), "scatter": scatter.ravel()}
 
 
 def depth_of(tree, node=0):
@@ -85,7 +86,8 @@ def test_a_forest_is_the_same_however_it_is_dealt(problem):
     inputs, targets = problem
     bins, spec = Bins(inputs), Forest(7, depth=3)
     dealt = [tree for part in range(3) for tree in grow(bins, targets, spec, part, 3)]
-    np.testing.assert_allclose(*(sum(tree_values(t, inputs) for t in trees) for trees in (dealt, grow(bins, targets, spec))))
+    whole = grow(bins, targets, spec)
+    np.testing.assert_allclose(*(sum(tree_values(tree, inputs) for tree in trees) for trees in (dealt, whole)))
 
 
 @pytest.mark.parametrize("network", [Network(lstm, gates=4, features=3), Network(gru, gates=3, features=3)])

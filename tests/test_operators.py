@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.tables import ODD_CODES, at
+from tests.comparison import assert_same_rows, stated
+from tests.tables import ODD_CODES, at, write_tables
 from wattloom.functions.numeric import finite, safe_round
 from wattloom.operators.columns import coerce_numeric, numeric_features, pick_target
 from wattloom.operators.fill import fill_backward, fill_forward
@@ -22,8 +22,6 @@ from wattloom.plans.profiles import daily_load_peaks
 from wattloom.sources.archive import region_list, standardise
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
 from wattloom.workspace import stage
-from tests.comparison import stated
-from tests.tables import write_tables
 
 
 def plan_of(rows) -> str:
@@ -39,9 +37,11 @@ def sparse(cramped):
 
 
 def test_a_cut_series_equals_one_window_over_all_of_it(sparse):
-    series = Series.of(sparse, ["time", "id"], margin=3).with_columns({"forward": F.col("value"), "backward": F.col("value")})
+    copies = {"forward": F.col("value"), "backward": F.col("value")}
+    series = Series.of(sparse, ["time", "id"], margin=3).with_columns(copies)
     computed = fill_backward(fill_forward(series, "forward"), "backward").with_running_sum("sum", F.col("id"))
-    computed = computed.with_totals({"most": F.max("value")}).with_columns({"earlier": F.lag("forward", 3).over(series.window)})
+    computed = computed.with_totals({"most": F.max("value")})
+    computed = computed.with_columns({"earlier": F.lag("forward", 3).over(series.window)})
 
     whole = Window.partitionBy("region")
     expected = sparse.withColumns(
@@ -80,19 +80,21 @@ def test_windows_end_a_horizon_before_their_target(spark, rows, windows):
 )
 def test_grid_options_for_gaps_and_repeats(spark, fill, on_repeat, loads):
     rows = [("A", at(0.25), 3.0), ("A", at(0.25), 1.0), ("A", at(1), 99.0), ("A", at(2.25), 5.0)]
-    grid, steps = complete_grid(spark.createDataFrame(rows, "region string, ts timestamp_ntz, load_mw double"), fill, on_repeat)
+    readings = spark.createDataFrame(rows, "region string, ts timestamp_ntz, load_mw double")
+    grid, steps = complete_grid(readings, fill, on_repeat)
     assert steps == 3 and [row.load_mw for row in grid.orderBy("ts", "load_mw").collect()] == loads
 
 
 def test_text_columns_become_numbers_only_if_they_hold_any(spark):
-    table = spark.createDataFrame([("7", "9.5", "a", 1), ("8", "x", "b", 2)], "region string, value string, note string, n int")
+    table = spark.createDataFrame([("7", "9.5", "a", 1), ("8", "x", "b", 2)], ["region", "value", "note", "n"])
     coerced = coerce_numeric(table, keep=["region"])
     assert coerced.orderBy("n").collect() == [("7", 9.5, "a", 1), ("8", None, "b", 2)]
     assert numeric_features(coerced, pick_target(coerced)) == ["n"]
 
 
 def test_target_is_the_first_present_of_its_usual_names(spark):
-    table = spark.createDataFrame([("A", str(at(0)), "1", "2"), ("A", "noon", "3", "4")], ["region", "timestamp", "value", "load_scaled"])
+    rows = [("A", str(at(0)), "1", "2"), ("A", "noon", "3", "4")]
+    table = spark.createDataFrame(rows, ["region", "timestamp", "value", "load_scaled"])
     assert standardise(table).select("ts", "load_mw").collect() == [(at(0), 2.0)]
     with pytest.raises(ValueError, match="no target column"):
         standardise(table.drop("value", "load_scaled"))

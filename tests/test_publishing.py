@@ -6,7 +6,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, folders_of, only_file, read_csv_folder
@@ -45,7 +44,7 @@ def test_command_line_builds_and_profiles_a_feature_table_from_csv_files(spark,
     first = read_partitioned(spark, str(table)).where("region = 'EAST'").orderBy("timestamp")
     assert first.select("load_mw", "lag_1h", "is_holiday").take(3) == [(100.0, None, 1), (0.0, 100.0, 1), (9.5, 0.0, 1)]
 
-    main(["eda_tables_job", "--archive", str(table), "--output", f"{tmp_path}/eda", "--result", f"{tmp_path}/all"], spark)
+    main(["eda_tables_job", f"--archive={table}", f"--output={tmp_path}/eda", f"--result={tmp_path}/all"], spark)
     assert "Rows: 402" in caplog.text and caplog.text.count("Row: ") == 5 and "lag_7d" in caplog.text
     assert len([only_file(folder, "*.csv") for folder in (tmp_path / "eda").glob("eda_*")]) == 7
     assert list(read_csv_folder(tmp_path / "eda/eda_hourly_pattern").hour) == list(range(24))
@@ -75,7 +74,8 @@ def test_holiday_date_column_is_chosen_by_preference(spark, tmp_path):
 
 
 def test_weather_files_may_be_long_or_wide(spark, empty, tmp_path):
-    write_text(tmp_path / "csv/temperature.csv", "station_id,datetime,degrees", f"1,{at(0)},2", f"1,{at(0.5)},4", f",{at(0)},9")
+    temperatures = (f"1,{at(0)},2", f"1,{at(0.5)},4", f",{at(0)},9")
+    write_text(tmp_path / "csv/temperature.csv", "station_id,datetime,degrees", *temperatures)
     write_text(tmp_path / "csv/humidity.csv", "timestamp,1,2", f"{at(0)},50,60")
     write_text(tmp_path / "csv/wind_speed.csv", "datetime,station_id,wind_speed,gust", f"{at(0)},2,calm,3")
     merged = ingest.weather_ingest(spark, empty, f"{tmp_path}/out", weather_csv=f"{tmp_path}/csv")
@@ -116,7 +116,8 @@ def test_refresh_rewrites_only_touched_folders_and_can_be_repeated(spark, tmp_pa
     update = readings(spark, (900, "A", 120, 30))
     table.merge(update, delivery=1)
     merged = table.rows().toArrow()
-    assert folders_of(data_files(tmp_path / "features") - published) == {f"region=A/year=2024/month={m}" for m in (2, 3)}
+    rewritten = folders_of(data_files(tmp_path / "features") - published)
+    assert rewritten == {"region=A/year=2024/month=2", "region=A/year=2024/month=3"}
     assert table.rows().where("lag_7d = 20").select("region", "timestamp").collect() == [("A", at(288))]
 
     table.merge(update, delivery=1)
@@ -144,11 +145,12 @@ def test_corrections_rewrite_only_touched_folders_and_survive_a_stop(spark, tmp_
 
 def test_every_chart_is_written_per_region(spark, steady, tmp_path):
     exploration.region_eda_job(spark, steady, str(tmp_path), regions=["MID", "FLAT"])
-    sizes = {chart.name: read_partitioned(spark, str(chart)).where("region = 'MID'").count() for chart in tmp_path.iterdir()}
+    charts = {chart.name: read_partitioned(spark, str(chart)).where("region = 'MID'") for chart in tmp_path.iterdir()}
+    sizes = {name: rows.count() for name, rows in charts.items()}
     scatters = {f"scatter_{measure}": 390 for measure in ("temperature", "humidity", "wind_speed")}
     tables = {"series": 390, "patterns": 24 + 7 + 2, "histogram": 50, "box_statistics": 3}
     assert sizes == {**scatters, **tables, "correlation_matrix": 324, "top_correlations": 10}
-    series = read_partitioned(spark, f"{tmp_path}/series").where(F.col("region") == "MID").orderBy("position").toPandas()
+    series = charts["series"].orderBy("position").toPandas()
     assert list(series.rolling_24) == pytest.approx(list(series.load_mw.rolling(24, min_periods=1).mean()))
 
 

@@ -17,6 +17,7 @@ from wattloom.operators.windows import TWO_WAY
 from wattloom.plans import regressors
 from wattloom.plans.serving import saved_model_scoring, score_saved
 from wattloom.settings import SERIES_ROWS, TREE_WINDOWS
+from wattloom.sources.archive import read_archive
 from wattloom.sources.partitioned import with_month, write_by_month
 from wattloom.sources.tables import read_table
 
@@ -47,6 +48,16 @@ def test_ridge_equals_brute_force(request, session, data, tmp_path):
     assert set(load_models(spark, f"{tmp_path}/models").toPandas().region) == {region for region, _, _ in parts}
 
 
+def test_a_longer_horizon_pairs_each_target_with_an_earlier_window(cramped, steady):
+    forecasts = regressors.direct_day_ahead_forecast(cramped, steady).toPandas().set_index("row_id")
+    expected = {}
+    for _, windows in flat_windows(steady).groupby("region"):
+        inputs, targets = list(windows.predictors)[:-23], windows.target_mw.iloc[23:]
+        if cut := 4 * len(targets) // 5:
+            expected |= zip(targets.index[cut:], ridge(inputs[:cut], targets.iloc[:cut])(inputs[cut:]))
+    assert len(expected) > 300 and forecasts.predicted_mw.to_dict() == pytest.approx(expected, abs=1e-3)
+
+
 def test_least_squares_reaches_the_optimum(spark, sample):
     forecasts = regressors.linear_forecast(spark, sample).toPandas()
     assert_beats_the_previous_load(forecasts[forecasts.split == "test"], sample)
@@ -61,7 +72,8 @@ def test_lasso_does_at_least_as_well_as_long_coordinate_descent(spark, steady):
     models = regressors.lasso_forecast(spark, steady).toPandas().set_index("region")
     for region, train, _ in trained_regions(steady):
         model, inputs, targets = models.loc[region], np.stack(list(train.predictors)), train.target_mw.to_numpy()
-        reached = np.mean((inputs @ model.weights + model.intercept - targets) ** 2) / 2 + 0.001 * np.abs(model.weights).sum()
+        misses = inputs @ model.weights + model.intercept - targets
+        reached = np.mean(misses**2) / 2 + 0.001 * np.abs(model.weights).sum()
         assert (model.train_windows, model.objective) == (len(train), pytest.approx(reached, abs=1e-6))
 
         columns, residual, weights = (inputs - inputs.mean(axis=0)).T.copy(), targets - targets.mean(), np.zeros(216)
@@ -86,8 +98,7 @@ def test_regions_too_large_for_a_task_are_trained_across_the_cluster(spark, stea
     session.conf.set(SERIES_ROWS.key, "400")
     session.conf.set(TREE_WINDOWS.key, "600")
     specs = {"dealt": Forest(20, depth=5), "forest": Forest(4, depth=5), "boosted": Boosted(4, rate=0.5, leaves=17)}
-    train, test = regressors.regression_examples(read_table(session, steady, "load_history").replace(
-        [np.nan, np.inf], None), steady).split(TWO_WAY)
+    train, test = regressors.regression_examples(read_archive(session, steady), steady).split(TWO_WAY)
     forecasts = forecast(test, fit_models(train, specs)).toPandas()
     for name in specs:
         assert_beats_the_previous_load(forecasts[forecasts.model_name == name], steady)
@@ -103,7 +114,7 @@ def test_search_forecasts_with_its_best_candidate(spark, steady, tmp_path):
 
 
 def test_search_starts_no_trees_once_its_time_is_up(spark, sample):
-    train, _ = regressors.regression_examples(read_table(spark, sample, "load_history").dropna(), sample).split(TWO_WAY)
+    train, _ = regressors.regression_examples(read_archive(spark, sample), sample).split(TWO_WAY)
     _, ranking = search_models(train, {"ridge": Linear(ridge=1.0), "trees": Boosted(2, rate=0.5, depth=2)}, seconds=0)
     assert set(ranking.toPandas().model_name) == {"ridge"}
 

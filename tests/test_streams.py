@@ -73,7 +73,8 @@ def test_live_forecasts_equal_brute_force(interrupted, awkward):
                 (expected[region, ts + HOUR],) = model([inputs])
     rows = interrupted["stream_next_hour_forecast"].result()[0].to_pylist()
     assert len(rows) == len(expected) > 100
-    assert {(row["region"], row["forecast_ts"]): row["predicted_mw"] for row in rows} == pytest.approx(expected, abs=1e-6)
+    actual = {(row["region"], row["forecast_ts"]): row["predicted_mw"] for row in rows}
+    assert actual == pytest.approx(expected, abs=1e-6)
 
 
 def test_rows_set_aside_are_written_once(spark, interrupted, awkward):
@@ -81,10 +82,13 @@ def test_rows_set_aside_are_written_once(spark, interrupted, awkward):
     quarantine = spark.read.parquet(f"{interrupted['stream_reading_ingest'].result()[1]}/quarantine").toPandas()
     assert sorted(quarantine.reading_id) == sorted(typed.reading_id[typed.ts.isna() | typed.load_mw.isna()])
     too_late = spark.read.parquet(f"{interrupted['stream_hourly_load'].result()[1]}/too_late").toPandas()
-    assert set(too_late.reading_id) == set(typed.reading_id[(typed.received_at - typed.ts > 48 * HOUR) & typed.load_mw.notna()])
+    is_too_late = (typed.received_at - typed.ts > 48 * HOUR) & typed.load_mw.notna()
+    assert set(too_late.reading_id) == set(typed.reading_id[is_too_late])
 
 
-@pytest.mark.parametrize(("stream", "table", "weeks"), [(stream_hourly_load, "hourly", 1), (stream_lag_features, "features", 2)])
+@pytest.mark.parametrize(
+    ("stream", "table", "weeks"), [(stream_hourly_load, "hourly", 1), (stream_lag_features, "features", 2)]
+)
 def test_a_revision_rewrites_only_the_weeks_that_it_reaches(spark, tmp_path, stream, table, weeks):
     data_dir, output = tmp_path / "data", tmp_path / "out"
     deliver(data_dir, "load_readings", [(hour, "A", at(hour), str(at(hour)), "10") for hour in range(0, 1200, 24)])

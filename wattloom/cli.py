@@ -50,6 +50,7 @@ _OPTIONS = {
     "weather_csv": {"help": "folder of temperature.csv, humidity.csv and wind_speed.csv"},
     "exports": {"help": "folder of CSV exports to read instead of load_files"},
     "models": {"required": True, "help": "folder of saved models"},
+    "horizon": {"type": int, "help": "how many rows after its window a target lies"},
     "epochs": {"type": int, "help": "most epochs to train"},
     "recent_rows": {"type": int, "help": "how many of each region's latest rows to use"},
 }

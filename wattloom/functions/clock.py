@@ -56,6 +56,11 @@ def hour_start(time: Column) -> Column:
     return _origin() + (time - _origin()).cast("interval hour")
 
 
+def past_the_hour(time: Column) -> Column:
+    """The interval since the start of a time's clock hour."""
+    return time - hour_start(time)
+
+
 def month_start(time: Column) -> Column:
     """The first day of a time's month, as a date."""
     return F.trunc(time.cast("date"), "month")

@@ -92,10 +92,11 @@ class Examples:
     def split(self, shares: dict[str, Fraction]) -> list["Examples"]:
         """Each region's leading shares of windows and then the rest, every part numbered from 1 again."""
         count, start, parts = F.col("windows"), F.lit(0), []
+        is_needed = (count > 0) & F.col("number").between(1 - self.shape.reach, count)
         for share in [*shares.values(), None]:
             size = count - start if share is None else share_of(count, share)
             part = self.rows.withColumns({"number": F.col("number") - start, "windows": size})
-            parts.append(replace(self, rows=part.where((count > 0) & F.col("number").between(1 - self.shape.reach, count))))
+            parts.append(replace(self, rows=part.where(is_needed)))
             start = start + size
         return parts
 
@@ -119,7 +120,8 @@ class Examples:
             found = task(inputs, targets) if len(inputs) else []
             return pa.Table.from_pylist([record | first_values(rows, keys) for record in found], arrow)
 
-        return fan_out(self.rows.drop(*self.labels), *keys, per_core=per_core).groupBy(*keys).applyInArrow(of_group, schema)
+        dealt = fan_out(self.rows.drop(*self.labels), *keys, per_core=per_core)
+        return dealt.groupBy(*keys).applyInArrow(of_group, schema)
 
     def per_block_with(
         self,

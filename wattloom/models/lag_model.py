@@ -3,7 +3,7 @@
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours, month_start, whole_hours
@@ -37,7 +37,11 @@ def lag_forecast(lagged: list[Column] | None = None) -> Column:
 
 def next_hour_forecasts(loads: DataFrame, models: DataFrame) -> DataFrame:
     """The ``predicted_mw`` for every ``forecast_ts`` whose three lags are among the loads, known itself or not."""
-    inputs = along_clock(loads, LAG_REACH, lambda window: {n: hours_earlier(window, back - 1) for n, back in LAGS.items()})
+
+    def lags_of_next_hour(window: WindowSpec) -> dict[str, Column]:
+        return {name: hours_earlier(window, back - 1) for name, back in LAGS.items()}
+
+    inputs = along_clock(loads, LAG_REACH, lags_of_next_hour)
     scored = lookup(inputs.dropna(), models.select("region", "intercept", "weights").dropna(), how="inner")
     return scored.select("region", (F.col("ts") + hours(1)).alias("forecast_ts"), lag_forecast().alias("predicted_mw"))
 
@@ -59,7 +63,8 @@ def roll_forward(loads: DataFrame, models: DataFrame, steps: int) -> DataFrame:
     ahead = F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), last_week, extended), LAG_REACH + 1, steps)
     listed = weeks.select("region", "last_ts", F.posexplode(ahead).alias("index", "predicted_mw"))
     step = F.col("index") + 1
-    return listed.select("region", step.alias("step"), (F.col("last_ts") + hours(step)).alias("forecast_ts"), "predicted_mw")
+    forecast_ts = F.col("last_ts") + hours(step)
+    return listed.select("region", step.alias("step"), forecast_ts.alias("forecast_ts"), "predicted_mw")
 
 
 def backtest_by_month(examples: DataFrame) -> DataFrame:

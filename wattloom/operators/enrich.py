@@ -29,7 +29,8 @@ def hourly_weather(observations: DataFrame) -> DataFrame:
 def with_hourly_weather(hourly: DataFrame, observations: DataFrame, register: DataFrame) -> DataFrame:
     """Add the mean weather of the clock hour ``ts`` at the region's station."""
     weather = hourly_weather(observations).drop("observations")
-    return with_region_facts(hourly, register, "station_id").join(weather, ["station_id", "ts"], "left").drop("station_id")
+    located = with_region_facts(hourly, register, "station_id")
+    return located.join(weather, ["station_id", "ts"], "left").drop("station_id")
 
 
 def with_latest_weather(rows: DataFrame, observations: DataFrame, register: DataFrame, max_hours: int = 3) -> DataFrame:

@@ -49,7 +49,8 @@ def regression_frame(archive: DataFrame, holidays: DataFrame | None, context: in
     table = coerce_numeric(archive.drop(*LAG_FEATURES, *_CALENDAR), keep=identifiers)
     measured = numeric_features(table, *identifiers, "load_mw")
     series = lagged_loads(as_numbers(table, measured).select(*identifiers, "load_mw", *measured), context)
-    filled = fill_with_constant(series, [*LAG_FEATURES, *measured]).with_columns(calendar_parts(F.col("ts"), *_CALENDAR))
+    calendar = calendar_parts(F.col("ts"), *_CALENDAR)
+    filled = fill_with_constant(series, [*LAG_FEATURES, *measured]).with_columns(calendar)
     frame = _with_holidays(filled, holidays)
     standard = [name for name in REGRESSION_FEATURES if name in frame.rows.columns]
     return frame, [*standard, *(name for name in measured if name not in standard)]
@@ -59,7 +60,8 @@ def sequence_frame(archive: DataFrame, holidays: DataFrame | None, context: int
     """The frame of the sequence models, with regional means for unknown features. Regions without loads drop out."""
     measured = [*WEATHER, *(["is_holiday"] if holidays is None else [])]
     table = archive.withColumns({name: F.lit(None) for name in measured if name not in archive.columns})
-    series = lagged_loads(as_numbers(table, measured).select("row_id", "region", "ts", "load_mw", *measured), context, "drop")
+    typed = as_numbers(table, measured).select("row_id", "region", "ts", "load_mw", *measured)
+    series = lagged_loads(typed, context, if_empty="drop")
     dated = _with_holidays(series, holidays).with_columns(calendar_parts(F.col("ts"), "hour", "dow", "is_weekend"))
     interactions = {
         "temp_x_weekend": F.col("temperature") * F.col("is_weekend"),

@@ -105,7 +105,8 @@ def interpolate_hours(readings: DataFrame, sized_by: DataFrame | None = None) ->
     first, last = whole_div(F.coalesce(since, at - 1) + HOUR_SECONDS, HOUR_SECONDS), whole_div(at, HOUR_SECONDS)
     segments = series.with_columns(before).done().where(first <= last)
     pieces = segments.withColumn("piece", F.explode(F.sequence(first, last, F.lit(_PIECE_STEPS))))
-    covered = pieces.withColumn("hour", F.explode(F.sequence("piece", F.least(F.col("piece") + _PIECE_STEPS - 1, last))))
+    piece_end = F.least(F.col("piece") + _PIECE_STEPS - 1, last)
+    covered = pieces.withColumn("hour", F.explode(F.sequence("piece", piece_end)))
 
     is_between = hour * HOUR_SECONDS != at
     on_line = F.col("from_load") + (F.col("load") - F.col("from_load")) * ((hour * HOUR_SECONDS - since) / (at - since))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import DAY_SECONDS, hour_number, hour_start, second_number
+from wattloom.functions.clock import DAY_SECONDS, hour_number, past_the_hour, second_number
 from wattloom.functions.numeric import whole_div
 from wattloom.operators.series import Series
 
@@ -47,7 +47,7 @@ def along_clock(points: DataFrame, reach: int, columns: Callable[[WindowSpec], M
     ``points`` has one row per region and ``ts``. Only times a whole number of hours apart share a window,
     so a block of hours holds a bounded number of rows whatever the data.
     """
-    clocked = points.withColumns({"_hour": hour_number(F.col("ts")), "_phase": F.col("ts") - hour_start(F.col("ts"))})
+    clocked = points.withColumns({"_hour": hour_number(F.col("ts")), "_phase": past_the_hour(F.col("ts"))})
     window = Window.partitionBy("region", "_phase", "_block").orderBy("_hour")
     computed = in_time_blocks(clocked, F.col("_hour"), _BLOCK_HOURS, reach).withColumns(dict(columns(window)))
     return computed.where("_own").drop("_hour", "_phase", "_block", "_own")

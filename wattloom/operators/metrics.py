@@ -30,7 +30,9 @@ def forecasts_with_actuals(log: DataFrame, loads: DataFrame) -> DataFrame:
     return final.join(actuals, ["region", "target_ts"]).select(*MODEL_KEY, "target_ts", "actual_mw", "predicted_mw")
 
 
-def evaluate(forecasts: DataFrame, by: Sequence[Column | str] = MODEL_KEY, measures: Sequence[str] = METRICS) -> DataFrame:
+def evaluate(
+    forecasts: DataFrame, by: Sequence[Column | str] = MODEL_KEY, measures: Sequence[str] = METRICS
+) -> DataFrame:
     """Per group, ``num_points`` and the chosen of ``bias``, ``mae``, ``rmse`` and ``r2``.
 
     Against constant actuals ``r2`` is 1 for an exact forecast and 0 for any other.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import whole_div
 from wattloom.operators.joins import lookup
+from wattloom.operators.tasks import fan_out
 from wattloom.settings import SERIES_ROWS
 from wattloom.workspace import stage
 
@@ -56,9 +57,10 @@ class Series:
         unknown = F.lit(None).cast("bigint")
         marks = {"_position": unknown, "_length": unknown, "_block": F.lit(WHOLE).cast("bigint"), "_own": F.lit(True)}
         if is_long is None:
-            arranged = rows.withColumns(marks)
+            arranged = fan_out(rows, *keys, per_core=2).withColumns(marks)
         else:
-            arranged = rows.where(~is_long).withColumns(marks).unionByName(series._cut(rows.where(is_long)))
+            blocks = rows.where(~is_long).withColumns(marks).unionByName(series._cut(rows.where(is_long)))
+            arranged = fan_out(blocks, *keys, "_block", per_core=2)
         return replace(series, rows=arranged).with_columns(
             {
                 "position": F.coalesce("_position", F.row_number().over(series.window)),

@@ -1,6 +1,7 @@
 -- uses: finite_history
 WITH filled AS (
-    SELECT * EXCLUDE (load_mw), load_mw IS NULL AS was_filled, count(load_mw) OVER (PARTITION BY region) > 0 AS has_loads,
+    SELECT * EXCLUDE (load_mw), load_mw IS NULL AS was_filled,
+        count(load_mw) OVER (PARTITION BY region) > 0 AS has_loads,
         coalesce(
             last_value(load_mw IGNORE NULLS) OVER (PARTITION BY region ORDER BY place),
             last_value(load_mw IGNORE NULLS) OVER (PARTITION BY region ORDER BY place DESC),

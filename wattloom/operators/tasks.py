@@ -18,6 +18,8 @@ import wattloom
 # Task functions travel with their job, so executors need NumPy and Arrow but no copy of this package.
 cloudpickle.register_pickle_by_value(wattloom)
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # The blocks of one key are first merged in this many separate groups.
 _MERGE_GROUPS = 1024
 
@@ -28,8 +30,8 @@ def fan_out(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
     Adaptive execution sizes tasks by bytes, and would pack such work onto a few cores.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, per_core * spark.sparkContext.defaultParallelism), *keys)
+    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return rows.repartition(max(int(configured), per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
 def result_type(rows: DataFrame, keys: Sequence[str], columns: str) -> tuple[StructType, pa.Schema]:

@@ -1,4 +1,4 @@
-"""Supervised examples from a series: sliding windows, chronological splits and standardisation."""
+"""Supervised examples from a series: sliding windows and chronological splits."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours
-from wattloom.functions.numeric import FLAT, whole_div
+from wattloom.functions.numeric import whole_div
 from wattloom.operators.lags import along_clock
 from wattloom.operators.series import Series
 
@@ -19,6 +19,8 @@ THREE_WAY = {"train": Fraction(7, 10), "validation": Fraction(3, 20)}
 REGRESSION_ROWS = 12
 SEQUENCE_ROWS = 24
 
+DAY_AHEAD_STEPS = 24
+
 
 def share_of(count: Column, share: Fraction) -> Column:
     """A share of a count, rounded down in integer arithmetic."""
@@ -90,44 +92,3 @@ def unbroken_windows(points: DataFrame, length: int, horizon: int) -> DataFrame:
         F.col("ts").alias("target_ts"),
         F.col("load_mw").alias("target_mw"),
     )
-
-
-def with_scaler(series: Series, features: Sequence[str], length: int, train_share: Fraction) -> Series:
-    """Add ``<name>_center`` and ``<name>_scale`` for the features and for ``target``, fitted on training windows.
-
-    They are the mean and the population deviation, or 1 for a constant. Weighting each row by the number of
-    training windows that hold it gives the statistics of the windows without building them. Series without
-    training windows drop out.
-    """
-    position, train = F.col("position"), share_of(window_count(length), train_share)
-    weighted = series.keep_series(train > 0).with_columns(
-        {
-            "target": F.col("load_mw"),
-            "_as_input": F.greatest(F.least(position, train) - F.greatest(position - length, F.lit(0)), F.lit(0))
-            / (train * length),
-            "_as_target": window_number(length).between(1, train).cast("int") / train,
-        }
-    )
-    weights = {"target": F.col("_as_target")} | {name: F.col("_as_input") for name in features}
-    # Sums are taken around a first estimate of the mean, so that they keep their precision.
-    rough = weighted.with_totals({f"{n}_rough": F.sum(weight * F.col(n)) for n, weight in weights.items()})
-    sums, fitted = {}, {}
-    for name, weight in weights.items():
-        offset = F.when(weight > 0, F.col(name) - F.col(f"{name}_rough"))
-        sums |= {f"{name}_offset": F.sum(weight * offset), f"{name}_square": F.sum(weight * offset * offset)}
-        mean_offset = F.col(f"{name}_offset")
-        deviation = F.sqrt(F.greatest(F.col(f"{name}_square") - mean_offset * mean_offset, F.lit(0.0)))
-        fitted[f"{name}_center"] = F.col(f"{name}_rough") + mean_offset
-        fitted[f"{name}_scale"] = F.when(deviation >= FLAT, deviation).otherwise(1.0)
-    helpers = ["_as_input", "_as_target", *sums, *(f"{name}_rough" for name in weights)]
-    return rough.with_totals(sums).with_columns(fitted).without(*helpers)
-
-
-def scaled(name: str) -> Column:
-    """A column standardised with the parameters of :func:`with_scaler`."""
-    return (F.col(name) - F.col(f"{name}_center")) / F.col(f"{name}_scale")
-
-
-def unscaled(value: Column, name: str = "target") -> Column:
-    """A standardised value back in the units of column ``name``."""
-    return value * F.col(f"{name}_scale") + F.col(f"{name}_center")

@@ -24,7 +24,7 @@ from wattloom.sources.archive import read_archive
 from wattloom.sources.feeds import read_holidays
 from wattloom.sources.sinks import publish, write_csv
 from wattloom.sources.tables import read_table
-from wattloom.workspace import output_folder, stage, together
+from wattloom.workspace import output_folder, stage
 
 # The largest markets get a daily shape of their own; the others, and unlisted regions, share the common one.
 _SHAPED_MARKETS = 8
@@ -46,14 +46,13 @@ def pooled_region_forecast(spark: SparkSession, data_dir: str, output: str | Non
     # A load that doesn't move was filled in or is stuck, and says nothing about demand.
     train, test = rows.where(is_train & (F.col("change") != 0)), rows.where(~is_train)
     if train.isEmpty():
-        scored, saves = test.withColumn("prediction", F.lit(0.0)), []
+        scored = test.withColumn("prediction", F.lit(0.0))
     else:
         model = _pooled_learner(list(shape)).fit(train)
-        scored, saves = model.transform(test), [lambda: model.write().overwrite().save(f"{folder}/model")]
+        model.write().overwrite().save(f"{folder}/model")
+        scored = model.transform(test)
     predicted = changed(F.col("last_mw"), F.col("prediction")).alias("predicted_mw")
-    forecasts, *_ = together(
-        spark, lambda: publish(scored.select("row_id", "region", "ts", "actual_mw", predicted), f"{folder}/forecasts"), *saves
-    )
+    forecasts = publish(scored.select("row_id", "region", "ts", "actual_mw", predicted), f"{folder}/forecasts")
     write_csv(evaluate(forecasts, ["region"]), f"{folder}/metrics")
     return forecasts
 
@@ -69,7 +68,8 @@ def stacked_forecast_blend(spark: SparkSession, data_dir: str, output: str | Non
     )
     expected = lookup(hours, suppliers.select("region", F.size("suppliers").alias("expected")))
     series = Series.of(expected.where(F.size("forecasts") == F.col("expected")), ["target_ts"], sized_by=forecasts)
-    examples = Examples.of(series, WindowShape(["forecasts"], horizon=0), "actual_mw", ["target_ts", "mean_forecast_mw"])
+    shape = WindowShape(["forecasts"], horizon=0)
+    examples = Examples.of(series, shape, "actual_mw", ["target_ts", "mean_forecast_mw"])
     train, test = examples.split(TWO_WAY)
     fitted = fit_models(train, {"blend": REGRESSORS["ridge"]}).join(suppliers, "region")
     blends = save_models(fitted, f"{output_folder(spark, output, 'stacked_forecast_blend')}/models", F.col("suppliers"))

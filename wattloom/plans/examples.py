@@ -7,20 +7,20 @@ from wattloom.operators.fill import fill_from_neighbours
 from wattloom.operators.frames import SEQUENCE_FEATURES, archive_series, lagged_loads, regression_frame, sequence_frame
 from wattloom.operators.lags import LAG_FEATURES
 from wattloom.operators.metrics import evaluate
+from wattloom.operators.scaling import apply_scaler, fit_scaler
 from wattloom.operators.series import Series
 from wattloom.operators.windows import (
+    DAY_AHEAD_STEPS,
     REGRESSION_ROWS,
     SEQUENCE_ROWS,
     THREE_WAY,
     TWO_WAY,
     predictor_names,
-    scaled,
     sliding_windows,
     split_label,
     unbroken_windows,
     window_number,
     window_split,
-    with_scaler,
 )
 from wattloom.plans.preparation import READING_ORDER
 from wattloom.sources.archive import holidays_for, latest_loads, read_archive
@@ -47,45 +47,24 @@ def flat_windows_12(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def scaled_sequences(archive: DataFrame, holidays: DataFrame | None) -> Series:
-    """The sequence frame with the scaler of each region's training windows on every row."""
-    frame = sequence_frame(archive, holidays, context=SEQUENCE_ROWS)
-    return with_scaler(frame, SEQUENCE_FEATURES, SEQUENCE_ROWS, THREE_WAY["train"])
-
-
-def scaler_table(frame: Series) -> DataFrame:
-    """The scalers of :func:`scaled_sequences` as ``region, position, name, mean, std``."""
-    parameters = (
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("name"),
-            F.col(f"{name}_center").alias("mean"),
-            F.col(f"{name}_scale").alias("std"),
-        )
-        for position, name in enumerate(["target", *SEQUENCE_FEATURES])
-    )
-    return frame.done().where(F.col("position") == 1).select("region", F.inline(F.array(*parameters)))
-
-
 def window_scaler_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save each region's standardisation: position 0 for the target, 1 to 13 for the features."""
-    archive = read_archive(spark, data_dir)
-    scalers = scaler_table(scaled_sequences(archive, holidays_for(archive, data_dir)))
-    return publish(scalers, f"{output_folder(spark, output, 'window_scaler_parameters')}/scaler").drop("name")
+    scaler = fit_scaler(_sequences(spark, data_dir), SEQUENCE_FEATURES, SEQUENCE_ROWS, THREE_WAY["train"])
+    return publish(scaler, f"{output_folder(spark, output, 'window_scaler_parameters')}/scaler").drop("name")
 
 
 def scaled_windows_24(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised 24-row sequences and targets for the sequence models, split 70/15/15 in time."""
-    archive = read_archive(spark, data_dir)
-    frame = scaled_sequences(archive, holidays_for(archive, data_dir))
-    return sliding_windows(frame, [scaled(name) for name in SEQUENCE_FEATURES], SEQUENCE_ROWS).select(
-        "row_id", window_split(SEQUENCE_ROWS, THREE_WAY).alias("split"), "inputs", scaled("target").alias("target_scaled")
-    )
+    frame = _sequences(spark, data_dir)
+    scaler = fit_scaler(frame, SEQUENCE_FEATURES, SEQUENCE_ROWS, THREE_WAY["train"])
+    windows = sliding_windows(apply_scaler(frame, scaler, SEQUENCE_FEATURES), SEQUENCE_FEATURES, SEQUENCE_ROWS)
+    split = window_split(SEQUENCE_ROWS, THREE_WAY)
+    return windows.select("row_id", split.alias("split"), "inputs", F.col("target").alias("target_scaled"))
 
 
 def day_ahead_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken day of hourly loads whose load 24 hours after its last hour is known."""
-    return unbroken_windows(latest_loads(read_archive(spark, data_dir)), length=24, horizon=24)
+    return unbroken_windows(latest_loads(read_archive(spark, data_dir)), SEQUENCE_ROWS, DAY_AHEAD_STEPS)
 
 
 def reading_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +113,10 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(forecasts.where(F.col("predicted_mw").isNotNull()))
 
 
+def _sequences(spark: SparkSession, data_dir: str) -> Series:
+    archive = read_archive(spark, data_dir)
+    return sequence_frame(archive, holidays_for(archive, data_dir), context=SEQUENCE_ROWS)
+
+
 def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, data_dir).select("row_id", "region", "ts", "load_mw")

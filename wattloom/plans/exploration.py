@@ -26,7 +26,9 @@ REGIONAL_BINS = 50
 TOP_CORRELATIONS = 10
 
 
-def eda_tables_job(spark: SparkSession, data_dir: str, output: str | None = None, *, archive: str | None = None) -> DataFrame:
+def eda_tables_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, archive: str | None = None
+) -> DataFrame:
     """Profile the whole archive and write seven CSV tables: summary, four patterns, histogram and missing values.
 
     ``archive`` names a partitioned table to profile instead of ``load_history``. Returns all seven tables as
@@ -35,17 +37,19 @@ def eda_tables_job(spark: SparkSession, data_dir: str, output: str | None = None
     table = open_archive(spark, data_dir, archive)
     _, reports = together(spark, lambda: log_overview(table), lambda: pooled_profile(table))
     folder = output_folder(spark, output, "eda_tables_job")
-    together(
-        spark,
-        *(partial(write_csv_file, report, f"{folder}/eda_{name}", report[0].asc_nulls_last()) for name, report in reports.items()),
-    )
+
+    def write(name: str) -> None:
+        write_csv_file(reports[name], f"{folder}/eda_{name}", reports[name][0].asc_nulls_last())
+
+    together(spark, *(partial(write, name) for name in reports))
     return reduce(DataFrame.unionByName, (_long_form(name, report) for name, report in reports.items()))
 
 
 def pooled_profile(table: DataFrame) -> dict[str, DataFrame]:
     """The seven profile tables by name, each with its item in the first column. The patterns share one scan."""
     rows = standardise(table)
-    sums = rows.groupBy(hour_start(F.col("ts")).alias("ts")).agg(F.sum("load_mw").alias("total"), F.count("load_mw").alias("n"))
+    by_hour = rows.groupBy(hour_start(F.col("ts")).alias("ts"))
+    sums = by_hour.agg(F.sum("load_mw").alias("total"), F.count("load_mw").alias("n"))
     floats = [name for name, kind in table.dtypes if kind in ("float", "double")]
     scans = (rows.groupBy("region").agg(*load_summary()), sums, missing_counts(as_numbers(table, floats)))
     summary, hourly, missing = together(table.sparkSession, *(partial(stage, scan) for scan in scans))
@@ -107,6 +111,6 @@ def region_eda_job(
 
 def _long_form(name: str, report: DataFrame) -> DataFrame:
     item, *measures = report.columns
-    values = (F.struct(F.lit(measure).alias("measure"), F.col(measure).cast("double").alias("value")) for measure in measures)
+    values = (F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures)
     label = F.coalesce(F.col(item).cast("string"), F.lit("null"))
     return report.select(F.lit(name).alias("report"), label.alias("item"), F.inline(F.array(*values)))

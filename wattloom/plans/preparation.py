@@ -85,7 +85,8 @@ def category_encoding(spark: SparkSession, data_dir: str, output: str | None = N
     categories = ("region", "market", "season")
     located = with_region_facts(read_archive(spark, data_dir), read_table(spark, data_dir, "grid_regions"), "market")
     rows = located.withColumn("season", season(F.col("ts")))
-    mappings = publish(fit_categories(rows, categories), f"{output_folder(spark, output, 'category_encoding')}/mappings")
+    folder = output_folder(spark, output, "category_encoding")
+    mappings = publish(fit_categories(rows, categories), f"{folder}/mappings")
     sizes = category_sizes(mappings, categories)
     return with_indexes(rows.select("row_id", *categories), mappings, sizes).select(
         "row_id",

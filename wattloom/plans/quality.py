@@ -63,7 +63,9 @@ def hourly_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     observed = stage(
         times.groupBy("region", month_start(time).alias("month_start")).agg(
-            *(value.alias(name) for name, value in counts.items()), F.min(time).alias("first"), F.max(time).alias("last")
+            *(value.alias(name) for name, value in counts.items()),
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
         )
     )
     span = observed.agg(hour_number(F.min("first")), hour_number(F.max("last"))).first()

@@ -1,6 +1,6 @@
 """Jobs that forecast beyond the archive's end, and the backtest that tells how far to trust them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours
@@ -10,13 +10,11 @@ from wattloom.models.lag_model import backtest_by_month, fit_lag_models, lag_exa
 from wattloom.models.search import fit_models
 from wattloom.models.specs import REGRESSORS
 from wattloom.operators.frames import regression_frame
-from wattloom.operators.windows import REGRESSION_ROWS, last_windows, predictor_names
+from wattloom.operators.windows import DAY_AHEAD_STEPS, REGRESSION_ROWS, last_windows, predictor_names
 from wattloom.plans.regressors import regression_examples
 from wattloom.sources.archive import holidays_for, latest_loads, read_archive
 from wattloom.workspace import output_folder, stage
 
-DAY_AHEAD_STEPS = 24
-
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model per region, then load it again to forecast the hour after the region's last row."""
@@ -25,7 +23,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     return score_saved(spark, data_dir, models=f"{folder}/models")
 
 
-def train_and_save(spark: SparkSession, data_dir: str, output: str | None = None, *, archive: str | None = None) -> DataFrame:
+def train_and_save(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, archive: str | None = None
+) -> DataFrame:
     """Fit each region's ridge regression on all its windows, and save it under ``models`` in place of an older one."""
     examples = regression_examples(read_archive(spark, data_dir, archive), data_dir)
     fitted = fit_models(examples, {"ridge": REGRESSORS["ridge"]})
@@ -42,8 +42,11 @@ def score_saved(spark: SparkSession, data_dir: str, *, models: str, archive: str
     frame, features = regression_frame(rows, holidays_for(rows, data_dir))
     names = F.lit(predictor_names(features, REGRESSION_ROWS))
     windows = last_windows(frame, features, REGRESSION_ROWS).withColumn("inputs", F.map_from_arrays(names, "inputs"))
-    absent = F.lit("The archive lacks the saved predictor ")
-    inputs = F.transform("predictors", lambda name: F.coalesce(F.col("inputs")[name], F.raise_error(F.concat(absent, name))))
+
+    def value_of(name: Column) -> Column:
+        return F.coalesce(F.col("inputs")[name], F.raise_error(F.concat(F.lit("The archive lacks predictor "), name)))
+
+    inputs = F.transform("predictors", value_of)
     return windows.join(load_models(spark, models), "region").select(
         "region",
         "train_windows",

@@ -5,6 +5,8 @@ WITH extremes AS (
     FROM valid_readings
     GROUP BY 1, 2
 ), means AS (
-    SELECT region, ts::DATE AS day, avg(load_mw) AS avg_mw, count(*)::INT AS covered_hours FROM hourly_loads GROUP BY 1, 2
+    SELECT region, ts::DATE AS day, avg(load_mw) AS avg_mw, count(*)::INT AS covered_hours
+    FROM hourly_loads
+    GROUP BY 1, 2
 )
 SELECT *, CASE WHEN peak_mw > 0 THEN avg_mw / peak_mw END AS load_factor FROM extremes JOIN means USING (region, day)

@@ -5,7 +5,8 @@ WITH loads AS (
     WHERE ts IS NOT NULL AND load_mw IS NOT NULL
 ), boxes AS (
     SELECT region, day_type, quantile_cont(load_mw, 0.25) AS q1, quantile_cont(load_mw, 0.5) AS median,
-        quantile_cont(load_mw, 0.75) AS q3, round(q1 - 1.5 * (q3 - q1), 6) AS low, round(q3 + 1.5 * (q3 - q1), 6) AS high
+        quantile_cont(load_mw, 0.75) AS q3,
+        round(q1 - 1.5 * (q3 - q1), 6) AS low, round(q3 + 1.5 * (q3 - q1), 6) AS high
     FROM loads
     GROUP BY 1, 2
 )

@@ -78,6 +78,8 @@ def read_partitioned(
 def _in_folders(table: DataFrame, wanted: DataFrame) -> DataFrame:
     label = F.concat_ws("/", *wanted.columns)
     labels = wanted.select(label).distinct().limit(_MAX_NAMED_FOLDERS + 1).collect()
-    if len(labels) > _MAX_NAMED_FOLDERS:
-        return table.join(wanted, wanted.columns, "left_semi")
-    return table.where(label.isin([row[0] for row in labels]))
+    if len(labels) <= _MAX_NAMED_FOLDERS:
+        return table.where(label.isin([row[0] for row in labels]))
+    # Too many regions to name still share few months, and those keep the scan off the rest of the history.
+    pruned = _in_folders(table, wanted.drop(wanted.columns[0])) if len(wanted.columns) > 1 else table
+    return pruned.join(wanted.distinct(), wanted.columns, "left_semi")

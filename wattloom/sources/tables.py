@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(columns))).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(columns))
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

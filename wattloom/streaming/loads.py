@@ -1,6 +1,6 @@
 """Streams that keep hourly tables and a summary of the live load feed up to date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_SECONDS, second_number, week_number
@@ -8,10 +8,11 @@ from wattloom.functions.numeric import whole_div
 from wattloom.operators.enrich import with_hourly_weather
 from wattloom.operators.grid import bounds, hourly_loads, on_the_hour, settled_loads
 from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
+from wattloom.operators.pooling import part_statistics, pool_parts
 from wattloom.sources.feeds import is_late, stack_weather, valid_readings, weather_observations
 from wattloom.sources.tables import WEATHER, WEATHER_TABLES, read_table
 from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import load_stream, read_stream, run_stream
+from wattloom.streaming.runner import load_stream, read_stream, run_stream, set_aside
 from wattloom.workspace import make_folder, output_folder, stage, together
 
 ACCEPTED_DELAY_HOURS = 48
@@ -30,7 +31,8 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, output: str | None =
     """Maintain each region's hourly mean and extremes in ``hourly``. Readings over 48 hours late go to ``too_late``."""
     folder = output_folder(spark, output, "stream_hourly_load")
     journal = reading_journal(spark, folder)
-    table = WeeklyTable(spark, f"{folder}/hourly", _hourly("avg_load", "min_load", "max_load") + ", num_readings bigint")
+    columns = _hourly("avg_load", "min_load", "max_load") + ", num_readings bigint"
+    table = WeeklyTable(spark, f"{folder}/hourly", columns)
 
     def count_in(readings: DataFrame, batch: int) -> None:
         weeks = journal.append(readings, batch)
@@ -39,8 +41,11 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, output: str | None =
 
     def handle(raw: DataFrame, batch: int) -> None:
         readings, too_late = stage(valid_readings(raw, "received_at")), is_late(ACCEPTED_DELAY_HOURS)
-        aside = readings.where(too_late).write.mode("overwrite")
-        together(spark, lambda: count_in(readings.where(~too_late), batch), lambda: aside.parquet(f"{folder}/too_late/batch={batch}"))
+        together(
+            spark,
+            lambda: count_in(readings.where(~too_late), batch),
+            lambda: set_aside(readings.where(too_late), f"{folder}/too_late", batch),
+        )
 
     run_stream(load_stream(spark, data_dir), folder, handle)
     return table.read()
@@ -108,28 +113,21 @@ def _hourly(*measures: str) -> str:
 
 def _week_status(readings: DataFrame) -> DataFrame:
     last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw"))
-    return readings.groupBy("region", week_number(F.col("ts"))).agg(
-        F.count("*").alias("count"),
-        F.avg("load_mw").alias("mean"),
-        F.var_pop("load_mw").alias("variance"),
-        F.min("load_mw").alias("least"),
-        F.max("load_mw").alias("greatest"),
-        *(last[name].alias(name) for name in ("ts", "load_mw")),
-    )
+    by_week = readings.groupBy("region", week_number(F.col("ts")))
+    return by_week.agg(*part_statistics("load_mw"), last["ts"].alias("ts"), last["load_mw"].alias("load_mw"))
 
 
 def _pooled_status(weeks: DataFrame) -> DataFrame:
-    count, mean, of_region = F.col("count"), F.col("mean"), Window.partitionBy("region")
     _, newest = bounds(weeks, second_number(F.col("ts")))
-    centred = weeks.withColumn("avg_load", F.sum(count * mean).over(of_region) / F.sum(count).over(of_region))
-    squares = F.sum(count * (F.col("variance") + (mean - F.col("avg_load")) ** 2))
-    return centred.groupBy("region").agg(
-        F.sum(count).alias("num_readings"),
-        F.min("avg_load").alias("avg_load"),
-        F.min("least").alias("min_load"),
-        F.max("greatest").alias("max_load"),
-        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_load"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("load_mw", "ts").alias("last_load_mw"),
-        whole_div(F.lit(newest) - second_number(F.max("ts")), HOUR_SECONDS).alias("silent_hours"),
+    count, last = F.col("count"), [F.max("ts").alias("last_ts"), F.max_by("load_mw", "ts").alias("last_load_mw")]
+    return pool_parts(weeks, ["region"], *last).select(
+        "region",
+        count.alias("num_readings"),
+        F.col("mean").alias("avg_load"),
+        F.col("least").alias("min_load"),
+        F.col("greatest").alias("max_load"),
+        F.sqrt(F.try_divide(F.col("variance") * count, count - 1)).alias("std_load"),
+        "last_ts",
+        "last_load_mw",
+        whole_div(F.lit(newest) - second_number(F.col("last_ts")), HOUR_SECONDS).alias("silent_hours"),
     )

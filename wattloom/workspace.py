@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -34,14 +38,24 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, uniquely named folder in the shared folder that is removed when the application ends."""
-    folder = output_folder(spark, None, "scratch")
+    """A new, uniquely named folder in the shared folder. It is removed with its scope, or when the application ends."""
+    folder = make_folder(spark, output_folder(spark, None, "scratch"))
     file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if (scope := _SCOPE.get(None)) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving the scratch folders made inside, so that a long-running application doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage, where they outlive any executor."""
     spark = rows.sparkSession
@@ -89,7 +103,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
