@@ -20,6 +20,9 @@ from wattloom.operators.tasks import fan_out, first_values, matrix, records, res
 from wattloom.operators.windows import predictor_names, share_of
 from wattloom.workspace import stage
 
+# Training a region takes long. Spread over this many times the usual tasks, two regions seldom hash to the same one.
+TRAINING_EFFORT = 16
+
 
 @dataclass(frozen=True)
 class WindowShape:
@@ -64,6 +67,7 @@ class Examples:
     shape: WindowShape
     labels: Sequence[str]
     is_cut: bool
+    tasks: int
 
     @classmethod
     def of(
@@ -79,7 +83,7 @@ class Examples:
             *labels,
             *shape.features,
         )
-        return cls(stage(rows.where(F.col("windows") > 0)), shape, labels, series.is_cut)
+        return cls(stage(rows.where(F.col("windows") > 0)), shape, labels, series.is_cut, series.tasks)
 
     def where(self, condition: Column) -> "Examples":
         """The examples of the regions or blocks for which ``condition`` holds."""
@@ -109,9 +113,12 @@ class Examples:
         task: Callable[[np.ndarray, pa.Table], list[dict]],
         columns: str,
         by: Sequence[str] = ("block",),
-        per_core: int = 1,
+        effort: int = 1,
     ) -> DataFrame:
-        """Run ``task(inputs, target rows)`` on the windows of each region and ``by``, which must bound their number."""
+        """Run ``task(inputs, target rows)`` on the windows of each region and ``by``, which must bound their number.
+
+        Work that takes long per window asks for ``effort`` times the usual number of Spark tasks.
+        """
         keys, shape = ["region", *by], self.shape
         schema, arrow = result_type(self.rows, keys, columns)
 
@@ -120,7 +127,7 @@ class Examples:
             found = task(inputs, targets) if len(inputs) else []
             return pa.Table.from_pylist([record | first_values(rows, keys) for record in found], arrow)
 
-        dealt = fan_out(self.rows.drop(*self.labels), *keys, per_core=per_core)
+        dealt = fan_out(self.rows.drop(*self.labels), *keys, tasks=self.tasks * effort)
         return dealt.groupBy(*keys).applyInArrow(of_group, schema)
 
     def per_block_with(
@@ -147,5 +154,5 @@ class Examples:
             blocks = self.rows.where(F.col("block") != WHOLE).select(*keys).distinct()
             of_cut_regions = facts.join(blocks.select("region").distinct(), "region", "left_semi")
             copies = copies.unionByName(salted_join(blocks, of_cut_regions, ["region"]))
-        left, right = (fan_out(side, *keys).groupBy(*keys) for side in (self.rows, copies))
+        left, right = (fan_out(side, *keys, tasks=self.tasks).groupBy(*keys) for side in (self.rows, copies))
         return left.cogroup(right).applyInArrow(of_block, schema)

@@ -35,6 +35,7 @@ class Series:
     order: tuple[str, ...]
     margin: int
     block_rows: int | None
+    tasks: int
 
     @classmethod
     def of(
@@ -52,15 +53,17 @@ class Series:
         such as the raw feed, as long as no series has more than ``added_rows`` rows beyond its count there.
         """
         limit = SERIES_ROWS.of(rows.sparkSession)
-        is_long = _long_series(rows if sized_by is None else sized_by, keys[0], limit - added_rows)
-        series = cls(rows, tuple(keys), tuple(order), margin, None if is_long is None else max(limit // 4, margin, 1))
+        block_rows = max(limit // 4, margin, 1)
+        total, is_long = _measure(rows if sized_by is None else sized_by, keys[0], limit, added_rows)
+        tasks = total // block_rows + 1
+        series = cls(rows, tuple(keys), tuple(order), margin, None if is_long is None else block_rows, tasks)
         unknown = F.lit(None).cast("bigint")
         marks = {"_position": unknown, "_length": unknown, "_block": F.lit(WHOLE).cast("bigint"), "_own": F.lit(True)}
         if is_long is None:
-            arranged = fan_out(rows, *keys, per_core=2).withColumns(marks)
+            arranged = fan_out(rows, *keys, tasks=tasks).withColumns(marks)
         else:
             blocks = rows.where(~is_long).withColumns(marks).unionByName(series._cut(rows.where(is_long)))
-            arranged = fan_out(blocks, *keys, "_block", per_core=2)
+            arranged = fan_out(blocks, *keys, "_block", tasks=tasks)
         return replace(series, rows=arranged).with_columns(
             {
                 "position": F.coalesce("_position", F.row_number().over(series.window)),
@@ -175,14 +178,15 @@ class Series:
         return copied.withColumn("_own", F.col("_block") == own_block)
 
 
-def _long_series(rows: DataFrame, key: str, limit: int) -> Column | None:
-    """A condition that holds at least for the keys with over ``limit`` rows; None if there are none."""
-    known = F.col(key).isNotNull()
-    sizes = rows.where(known).groupBy(key).agg(F.count("*").alias("_rows"))
-    found = sizes.where(F.col("_rows") > limit).limit(_MAX_NAMED_SERIES + 1).collect()
-    if not found:
-        return None
-    return known if len(found) > _MAX_NAMED_SERIES else known & F.col(key).isin([row[key] for row in found])
+def _measure(rows: DataFrame, key: str, limit: int, added_rows: int) -> tuple[int, Column | None]:
+    """The number of rows, and a condition that holds at least for the keys with over ``limit``; None without any."""
+    known, size = F.col(key).isNotNull(), F.col("_rows")
+    sizes = rows.where(known).groupBy(key).agg((F.count("*") + added_rows).alias("_rows"))
+    with_total = sizes.rollup(key).agg(F.sum(size).alias("_rows")).where(~known | (size > limit))
+    (_, total), *long = with_total.orderBy(F.asc_nulls_first(key)).take(_MAX_NAMED_SERIES + 2) or [(None, 0)]
+    if not long:
+        return total, None
+    return total, known if len(long) > _MAX_NAMED_SERIES else known & F.col(key).isin([row[key] for row in long])
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -19,19 +19,23 @@ import wattloom
 cloudpickle.register_pickle_by_value(wattloom)
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MAX_TASKS_PER_CORE = 12
 
 # The blocks of one key are first merged in this many separate groups.
 _MERGE_GROUPS = 1024
 
 
-def fan_out(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Hash rows to a fixed number of tasks ahead of work that is heavy for its size.
 
-    Adaptive execution sizes tasks by bytes, and would pack such work onto a few cores.
+    Adaptive execution sizes tasks by bytes, and would pack such work onto a few cores. ``tasks`` is how many the
+    work is worth, if that is known; the session's partitions and the cluster's cores set the upper limit.
     """
     spark = rows.sparkSession
-    configured = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    return rows.repartition(max(int(configured), per_core * spark.sparkContext.defaultParallelism), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(configured, cores) if tasks is None else tasks
+    return rows.repartition(min(wanted, max(configured, _MAX_TASKS_PER_CORE * cores)), *keys)
 
 
 def result_type(rows: DataFrame, keys: Sequence[str], columns: str) -> tuple[StructType, pa.Schema]:
