@@ -18,7 +18,9 @@ from wattloom.operators.lags import with_row_lags
 from wattloom.operators.series import Series
 from wattloom.operators.windows import sliding_windows
 from wattloom.plans.correlations import neighbour_region_correlation
-from wattloom.plans.profiles import daily_load_peaks
+from wattloom.plans.preparation import load_fill_forward_backward
+from wattloom.plans.profiles import daily_load_peaks, load_box_statistics
+from wattloom.plans.quality import load_gap_runs, load_outlier_readings
 from wattloom.sources.archive import region_list, standardise
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
 from wattloom.workspace import stage
@@ -131,6 +133,22 @@ def test_only_the_requested_folders_are_read(spark, tmp_path):
     assert sorted(loaded.select("region", "ts").collect()) == sorted((code, at(0)) for code in ODD_CODES)
 
 
+def test_too_many_folders_to_name_are_still_narrowed_by_month(spark, tmp_path):
+    places = [("0", at(0)), ("other", at(0)), ("0", at(500))]
+    rows = with_month(spark.createDataFrame(places, "region string, ts timestamp_ntz"), "ts")
+    write_by_month(rows, str(tmp_path), ["ts"])
+    # The damage is made up for the test: reading this file would fail.
+    next(tmp_path.glob("region=0/*/month=3/*.parquet")).write_text("not Parquet")
+    wanted = spark.range(20_000).selectExpr("string(id) AS region", "2024 AS year", "2 AS month")
+    assert read_partitioned(spark, str(tmp_path), rows.schema, only=wanted).collect() == [("0", at(0), 2024, 2)]
+
+
+@pytest.mark.parametrize("job", [load_gap_runs, load_fill_forward_backward, load_outlier_readings, load_box_statistics])
+def test_short_regions_are_shuffled_and_sorted_once(spark, sample, job):
+    plan = plan_of(job(spark, sample))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_the_feeds_bulky_remarks_are_not_read(spark, sample):
     assert "remark" not in plan_of(daily_load_peaks(spark, sample))
 

@@ -58,14 +58,22 @@ def test_a_longer_horizon_pairs_each_target_with_an_earlier_window(cramped, stea
     assert len(expected) > 300 and forecasts.predicted_mw.to_dict() == pytest.approx(expected, abs=1e-3)
 
 
-def test_least_squares_reaches_the_optimum(spark, sample):
-    forecasts = regressors.linear_forecast(spark, sample).toPandas()
-    assert_beats_the_previous_load(forecasts[forecasts.split == "test"], sample)
-    fitted = forecasts[forecasts.split == "train"].set_index("row_id").predicted_mw
-    for _, train, _ in trained_regions(sample):
-        best = ridge(train.predictors, train.target_mw, penalty=0.0)(train.predictors)
-        errors = [np.sqrt(np.mean((values - train.target_mw) ** 2)) for values in (fitted[train.index], best)]
-        assert errors[0] == pytest.approx(errors[1], rel=1e-4, abs=1e-4)
+def test_least_squares_equals_brute_force(spark, sample):
+    """Of all optimal weights, both take the smallest on standardised inputs, so they agree on test windows too."""
+    forecasts = regressors.linear_forecast(spark, sample).toPandas().set_index("row_id")
+    parts = list(trained_regions(sample))
+    assert len(forecasts) == sum(len(train) + len(test) for _, train, test in parts)
+    for _, train, test in parts:
+        deviations = np.stack(list(train.predictors)).std(axis=0)
+        scale = np.where(deviations > 1e-9, deviations, np.inf)
+        best = ridge([inputs / scale for inputs in train.predictors], train.target_mw, penalty=0.0)
+        for windows in (train, test):
+            expected = best([inputs / scale for inputs in windows.predictors])
+            np.testing.assert_allclose(forecasts.predicted_mw[windows.index], expected, atol=1e-3)
+            assert list(forecasts.split[windows.index]) == list(windows.split)
+        if len(train) >= 300 and test.target_mw.nunique() > 1:
+            miss = (forecasts.predicted_mw[test.index] - test.target_mw).abs().sum()
+            assert miss < (test.last_mw - test.target_mw).abs().sum()
 
 
 def test_lasso_does_at_least_as_well_as_long_coordinate_descent(spark, steady):
@@ -143,7 +151,8 @@ def test_regional_job_publishes_all_models_and_reports_what_it_skips(spark, tmp_
     assert f"{best} (best)" in only_file(output / "reports/html/region=LONG", "*.htm").read_text()
     first = read_csv_folder(output / "first_forecasts/region=LONG")
     assert first.groupby("model_name").step.agg(list).to_dict() == dict.fromkeys({best, "search"}, list(range(1, 201)))
-    assert len(list(output.glob("models/region=LONG/model_name=*"))) == 8
+    saved = load_models(spark, f"{output}/models").where("region = 'LONG' AND term = 0")
+    assert sorted(row.model_name for row in saved.select("model_name").collect()) == sorted(long.index)
 
 
 def test_saved_models_score_the_next_hour_without_training_again(spark, steady, tmp_path):

@@ -1,5 +1,6 @@
 """The streams under shuffled arrival, several batches, a restart and a batch that is done twice."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -12,7 +13,7 @@ from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, folders_of
 from tests.tables import as_table, at, awkward_tables
 from wattloom.cli import jobs
-from wattloom.settings import STREAM_FILES
+from wattloom.settings import STREAM_FILES, STREAM_SECONDS
 from wattloom.sources.tables import table_path
 from wattloom.streaming.landing import stream_reading_ingest
 from wattloom.streaming.loads import stream_hourly_load, stream_lag_features
@@ -24,7 +25,8 @@ STATIC = ("grid_regions", "load_history")
 def deliver(data_dir: Path, table: str, rows: list) -> None:
     folder = Path(table_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(as_table(table, rows), folder / ".incomplete")
+    (folder / ".incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def forget_last_commit(output: Path) -> None:
@@ -99,6 +101,23 @@ def test_a_revision_rewrites_only_the_weeks_that_it_reaches(spark, tmp_path, str
     assert len(folders_of(before)) == 8 and len(folders_of(data_files(output / table) - before)) == weeks
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch(spark, tmp_path):
+    session, data_dir, output = spark.newSession(), tmp_path / "data", tmp_path / "out"
+    session.conf.set(STREAM_SECONDS.key, "1")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("wattloom/scratch-*"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_reading_ingest, session, str(data_dir), str(output))
+        for batch in range(2):
+            deliver(data_dir, "load_readings", [(n, "A", at(0), str(at(n)), "10") for n in range(batch + 1)])
+            while not (running.done() or (output / f"checkpoint/commits/{batch}").exists()):
+                time.sleep(0.1)
+        (query,) = session.streams.active
+        query.stop()
+    assert sorted(row.reading_id for row in running.result().collect()) == [0, 1]
+    assert set(shared.glob("wattloom/scratch-*")) == scratch
+
+
 def test_files_of_a_stopped_append_never_land(spark, tmp_path):
     """A task had finished when the job stopped, so its file still waits in the table's temporary folder."""
     data_dir, first, second = tmp_path / "data", tmp_path / "first", tmp_path / "second"

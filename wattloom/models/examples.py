@@ -83,7 +83,7 @@ class Examples:
             *labels,
             *shape.features,
         )
-        return cls(stage(rows.where(F.col("windows") > 0)), shape, labels, series.is_cut, series.tasks)
+        return cls(stage(rows.where(F.col("windows") > 0)), shape, labels, series.is_cut, series.rows.tasks)
 
     def where(self, condition: Column) -> "Examples":
         """The examples of the regions or blocks for which ``condition`` holds."""
@@ -124,8 +124,8 @@ class Examples:
 
         def of_group(rows: pa.Table) -> pa.Table:
             inputs, targets = shape.cut(rows)
-            found = task(inputs, targets) if len(inputs) else []
-            return pa.Table.from_pylist([record | first_values(rows, keys) for record in found], arrow)
+            key, found = first_values(rows, keys), task(inputs, targets) if len(inputs) else []
+            return pa.Table.from_pylist([record | key for record in found], arrow)
 
         dealt = fan_out(self.rows.drop(*self.labels), *keys, tasks=self.tasks * effort)
         return dealt.groupBy(*keys).applyInArrow(of_group, schema)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from wattloom.models.examples import Examples
 from wattloom.models.growing import tree_values
-from wattloom.sources.partitioned import read_partitioned
-from wattloom.sources.sinks import by_region
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +38,12 @@ def attempt(name: str, fit: Callable[[], Iterable[dict]]) -> list[dict]:
 
 
 def save_models(models: DataFrame, path: str, predictors: list[str] | Column) -> DataFrame:
-    """Replace the models at ``path`` with a folder per region and name, report failures, and return them as stored."""
+    """Replace the models at ``path``, report those that failed, and return them as stored.
+
+    Each model name has a folder, in which rows are keyed by region. A file per region would be tiny and slow to list.
+    """
     described = models.withColumn("predictors", F.when(F.col("term") == 0, F.lit(predictors)))
-    by_region(described, "model_name", "term").partitionBy("region", "model_name").parquet(path)
+    described.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("model_name").parquet(path)
     stored = load_models(models.sparkSession, path)
     for failed in stored.select("model_name", "region", "failure").dropna().take(_LOGGED_FAILURES):
         log.warning("Model %s of region %s failed: %s", *failed)
@@ -51,7 +52,7 @@ def save_models(models: DataFrame, path: str, predictors: list[str] | Column) ->
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """Saved models. Term 0 names the ``predictors`` in the order that weights and trees count them."""
-    return read_partitioned(spark, path, f"region string, {TERMS}, predictors array<string>")
+    return spark.read.schema(f"region string, {TERMS}, predictors array<string>").parquet(path)
 
 
 def predictions(

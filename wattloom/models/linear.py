@@ -60,14 +60,17 @@ def _terms(moments: dict, spec: Linear) -> list[dict]:
 
 def _lasso(problem: Standardised, penalty: np.ndarray, iterations: int) -> np.ndarray:
     """The alternating direction method (Boyd et al., 2011). Coordinate descent crawls on inputs this collinear."""
-    variances, directions = np.linalg.eigh(problem.gram)
     sparse = price = best = np.zeros(len(penalty))
+    if (np.abs(problem.goal) <= penalty).all():
+        return best
+    variances, directions = np.linalg.eigh(problem.gram)
 
     def objective(solution: np.ndarray) -> float:
         return solution @ (problem.gram @ solution / 2 - problem.goal) + penalty @ np.abs(solution)
 
-    # The best coupling depends on the penalty's size, so the steps sweep all that could matter.
-    for coupling in np.geomspace(1.0, 1e-7, iterations - 1):
+    # A good coupling is near the penalty's size over the weights'. The steps sweep the range around that.
+    typical = max(np.median(penalty) / np.abs(problem.goal).max(), _REDUNDANT)
+    for coupling in np.geomspace(100 * typical, typical / 10, iterations - 1):
         dense = directions @ ((problem.goal + coupling * sparse - price) @ directions / (variances + coupling))
         moved = dense + price / coupling
         sparse = np.sign(moved) * np.maximum(np.abs(moved) - penalty / coupling, 0.0)

@@ -52,7 +52,7 @@ def regression_frame(archive: DataFrame, holidays: DataFrame | None, context: in
     calendar = calendar_parts(F.col("ts"), *_CALENDAR)
     filled = fill_with_constant(series, [*LAG_FEATURES, *measured]).with_columns(calendar)
     frame = _with_holidays(filled, holidays)
-    standard = [name for name in REGRESSION_FEATURES if name in frame.rows.columns]
+    standard = [name for name in REGRESSION_FEATURES if name in frame.columns]
     return frame, [*standard, *(name for name in measured if name not in standard)]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_SECONDS, at_hour, at_second, hour_number, hour_start, second_number
 from wattloom.functions.numeric import whole_div
+from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.profile import first_rows
 from wattloom.operators.series import Series
 from wattloom.operators.tasks import fan_out
@@ -95,10 +96,11 @@ def complete_grid(readings: DataFrame, fill: float | None = 0.0, on_repeat: str
     return grid.withColumn("load_mw", F.coalesce("load_mw", F.lit(fill))), steps
 
 
-def interpolate_hours(readings: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def interpolate_hours(readings: KeyedRows) -> DataFrame:
     """The load at every clock hour within a region's history, on the line between the points around it."""
-    points = readings.groupBy("region", second_number(F.col("ts")).alias("at")).agg(F.avg("load_mw").alias("load"))
-    series = Series.of(points, ["at"], margin=1, sized_by=sized_by)
+    second = second_number(F.col("ts")).alias("at")
+    points = readings.map(lambda rows: rows.groupBy("region", second).agg(F.avg("load_mw").alias("load")))
+    series = Series.of(points, ["at"], margin=1)
     before = {"from": F.lag("at").over(series.window), "from_load": F.lag("load").over(series.window)}
     at, since, hour = F.col("at"), F.col("from"), F.col("hour")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_SECONDS, hour_number, past_the_hour, second_number
 from wattloom.functions.numeric import whole_div
+from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.series import Series
 
 # The lag features and how many steps each looks back, and the length of the rolling mean.
@@ -68,25 +69,41 @@ def with_clock_lags(points: DataFrame) -> DataFrame:
     return along_clock(points, LAG_REACH, clock_lags)
 
 
-def trailing_day_means(readings: DataFrame, name: str) -> DataFrame:
-    """Per region and ``ts``, the mean of the readings from 24 hours earlier up to but excluding ``ts``.
+def with_trailing_day_mean(readings: KeyedRows, name: str) -> KeyedRows:
+    """Add the mean of the region's readings from 24 hours before ``ts`` up to but excluding ``ts``.
 
-    A sliding range frame would add up each frame anew, which is quadratic for dense telemetry. The 24 hours
-    are instead today up to this time of day plus yesterday from this time on: two running sums over at most
-    two days of seconds, and no subtraction that a spike could spoil.
+    A long region is first reduced to one row per second, which bounds its days however dense its readings are.
     """
-    points = readings.groupBy("region", "ts").agg(F.sum("load_mw").alias("total"), F.count("load_mw").alias("count"))
-    second = second_number(F.col("ts"))
-    days = in_time_blocks(points, second, DAY_SECONDS, DAY_SECONDS).withColumn("_clock", second % DAY_SECONDS)
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return _trailing_day_mean(rows, name, F.col("load_mw"), F.lit(1))
+
+    def by_seconds(rows: DataFrame) -> DataFrame:
+        points = rows.groupBy("region", "ts").agg(F.sum("load_mw").alias("total"), F.count("*").alias("count"))
+        means = _trailing_day_mean(points, name, F.col("total"), F.col("count"))
+        return rows.join(means.select("region", "ts", name), ["region", "ts"])
+
+    return readings.map(directly, by_seconds)
+
+
+def _trailing_day_mean(rows: DataFrame, name: str, total: Column, count: Column) -> DataFrame:
+    """A sliding range frame would add up each frame anew, which is quadratic for dense telemetry.
+
+    The 24 hours are instead today up to this time of day plus yesterday from this time on: two running sums over
+    two days, and no subtraction that a spike could spoil.
+    """
+    second = F.col("_second")
+    days = in_time_blocks(rows.withColumn("_second", second_number(F.col("ts"))), second, DAY_SECONDS, DAY_SECONDS)
     day = Window.partitionBy("region", "_block")
     sides = {
-        True: day.orderBy("_clock", F.desc("_own")).rowsBetween(Window.unboundedPreceding, -1),
-        False: day.orderBy(F.desc("_clock"), "_own").rowsBetween(Window.unboundedPreceding, -1),
+        True: day.orderBy("_clock").rangeBetween(Window.unboundedPreceding, -1),
+        False: day.orderBy(F.desc("_clock")).rangeBetween(Window.unboundedPreceding, 0),
     }
 
-    def trailing(column: str) -> Column:
-        parts = (F.sum(F.when(F.col("_own") == today, F.col(column))).over(side) for today, side in sides.items())
+    def trailing(value: Column) -> Column:
+        parts = (F.sum(F.when(F.col("_own") == today, value)).over(side) for today, side in sides.items())
         return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
-    means = days.withColumn(name, F.try_divide(trailing("total"), trailing("count")))
-    return means.where("_own").select("region", "ts", name)
+    clocked = days.withColumn("_clock", second % DAY_SECONDS)
+    means = clocked.withColumn(name, F.try_divide(trailing(total), trailing(count)))
+    return means.where("_own").select(*rows.columns, name)

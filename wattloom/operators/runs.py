@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours, whole_hours
+from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.series import Series
 
 
-def gap_runs(hourly: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def gap_runs(hourly: KeyedRows) -> DataFrame:
     """One row per run of missing hours between two rows of a region, with the loads on either side."""
-    series = Series.of(hourly.select("region", "ts", "load_mw"), ["ts"], margin=1, sized_by=sized_by)
+    series = Series.of(hourly, ["ts"], margin=1)
     before = {"ts_before": F.lag("ts").over(series.window), "load_before_mw": F.lag("load_mw").over(series.window)}
     steps = series.with_columns(before).done()
     gaps = steps.select(
@@ -23,9 +24,9 @@ def gap_runs(hourly: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     return gaps.where(F.col("missing_hours") > 0)
 
 
-def flat_runs(readings: DataFrame, min_length: int, sized_by: DataFrame | None = None) -> DataFrame:
+def flat_runs(readings: KeyedRows, min_length: int) -> DataFrame:
     """One row per maximal run of at least ``min_length`` consecutive readings with the same load."""
-    series = Series.of(readings, ["ts", "reading_id"], margin=1, sized_by=sized_by)
+    series = Series.of(readings, ["ts", "reading_id"], margin=1)
     load = F.col("load_mw")
     # The last row of a block doesn't see its successor, so it is never known to end a run.
     edges = {

@@ -15,136 +15,110 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import whole_div
 from wattloom.operators.joins import lookup
-from wattloom.operators.tasks import fan_out
+from wattloom.operators.keyed import KeyedRows, Step
 from wattloom.settings import SERIES_ROWS
 from wattloom.workspace import stage
 
 # The block number of a series that is short enough to stay in one piece.
 WHOLE = -1
 
-# Up to this many long series are singled out by name; with more, all series are cut.
-_MAX_NAMED_SERIES = 1000
-
 
 @dataclass(frozen=True)
 class Series:
     """Rows arranged for window functions, with their ``position`` from 1 and the ``series_rows`` of their series."""
 
-    rows: DataFrame
+    rows: KeyedRows
     keys: tuple[str, ...]
     order: tuple[str, ...]
     margin: int
-    block_rows: int | None
-    tasks: int
+    block_rows: int
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        order: Sequence[str],
-        keys: Sequence[str] = ("region",),
-        margin: int = 0,
-        sized_by: DataFrame | None = None,
-        added_rows: int = 0,
+        cls, rows: DataFrame | KeyedRows, order: Sequence[str], keys: Sequence[str] = ("region",), margin: int = 0
     ) -> "Series":
-        """Arrange ``rows`` for window functions that look at most ``margin`` rows back.
-
-        Series are sized by counting rows per first key. ``sized_by`` may name a table that is cheaper to count,
-        such as the raw feed, as long as no series has more than ``added_rows`` rows beyond its count there.
-        """
-        limit = SERIES_ROWS.of(rows.sparkSession)
-        block_rows = max(limit // 4, margin, 1)
-        total, is_long = _measure(rows if sized_by is None else sized_by, keys[0], limit, added_rows)
-        tasks = total // block_rows + 1
-        series = cls(rows, tuple(keys), tuple(order), margin, None if is_long is None else block_rows, tasks)
-        unknown = F.lit(None).cast("bigint")
-        marks = {"_position": unknown, "_length": unknown, "_block": F.lit(WHOLE).cast("bigint"), "_own": F.lit(True)}
-        if is_long is None:
-            arranged = fan_out(rows, *keys, tasks=tasks).withColumns(marks)
-        else:
-            blocks = rows.where(~is_long).withColumns(marks).unionByName(series._cut(rows.where(is_long)))
-            arranged = fan_out(blocks, *keys, "_block", tasks=tasks)
-        return replace(series, rows=arranged).with_columns(
-            {
-                "position": F.coalesce("_position", F.row_number().over(series.window)),
-                "series_rows": F.coalesce("_length", F.count("*").over(series._entire_block)),
-            }
-        )
+        """Arrange ``rows`` for window functions that look at most ``margin`` rows back. The first key sizes them."""
+        keyed = rows if isinstance(rows, KeyedRows) else KeyedRows.of(rows, keys[0])
+        block_rows = max(SERIES_ROWS.of(keyed.short.sparkSession) // 4, margin, 1)
+        series = cls(keyed, tuple(keys), tuple(order), margin, block_rows)
+        return series.map_rows(series._whole, series._cut)
 
     @property
     def is_cut(self) -> bool:
-        return self.block_rows is not None
+        return self.rows.long is not None
+
+    @property
+    def columns(self) -> list[str]:
+        return self.rows.short.columns
 
     @property
     def window(self) -> WindowSpec:
         """The ordered window of a block. Frames may reach ``margin`` rows back."""
-        if self.is_cut:
-            return Window.partitionBy(*self.keys, "_block").orderBy("_position", *self.order)
-        return Window.partitionBy(*self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order, "_tie")
 
-    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+    def map_rows(self, step: Step, if_cut: Step | None = None) -> "Series":
+        """Apply a step that keeps all rows of the series that it keeps, such as a lookup."""
+        return replace(self, rows=self.rows.map(step, if_cut))
 
-    def map_rows(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
-        """Apply a step that treats each row on its own and keeps them all, such as a lookup."""
-        return replace(self, rows=step(self.rows))
+    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
+        return self.map_rows(lambda rows: rows.withColumns(dict(columns)))
 
     def without(self, *columns: str) -> "Series":
-        return replace(self, rows=self.rows.drop(*columns))
+        return self.map_rows(lambda rows: rows.drop(*columns))
 
     def keep_series(self, condition: Column) -> "Series":
         """Keep the series for which ``condition`` holds. It must be the same on all rows of a series."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.map_rows(lambda rows: rows.where(condition))
 
     def with_totals(self, aggregates: Mapping[str, Column]) -> "Series":
-        """Add plain aggregate functions, taken over the row's whole series."""
-        in_block = {name: aggregate.over(self._entire_block) for name, aggregate in aggregates.items()}
-        if not self.is_cut:
-            return self.with_columns(in_block)
-        totals = self._long_rows.groupBy(*self.keys).agg(*(a.alias(f"_{name}") for name, a in aggregates.items()))
-        is_whole = F.col("_block") == WHOLE
-        merged = {name: F.when(is_whole, value).otherwise(F.col(f"_{name}")) for name, value in in_block.items()}
-        joined = lookup(self.rows, totals, self.keys).withColumns(merged)
-        return replace(self, rows=joined.drop(*(f"_{name}" for name in aggregates)))
+        """Add new columns of plain aggregate functions, taken over the row's whole series."""
+
+        def over_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: total.over(self._entire_block) for name, total in aggregates.items()})
+
+        def over_blocks(rows: DataFrame) -> DataFrame:
+            named = (total.alias(name) for name, total in aggregates.items())
+            return lookup(rows, rows.where("_own").groupBy(*self.keys).agg(*named), self.keys)
+
+        return self.map_rows(over_window, over_blocks)
 
     def with_running_sum(self, name: str, value: Column) -> "Series":
         """Add the sum of ``value`` from the series' first row to this one. Later windows may not look back at it."""
+
+        def of_earlier_blocks(own: DataFrame) -> DataFrame:
+            sums = own.groupBy(*self.keys, "_block").agg(F.sum(value).alias("_carry"))
+            earlier = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+            return sums.withColumn("_carry", F.sum("_carry").over(earlier))
+
         in_block = F.sum(F.when(F.col("_own"), value)).over(self._block_so_far)
-        if not self.is_cut:
-            return self.with_columns({name: in_block})
-        sums = self._long_rows.groupBy(*self.keys, "_block").agg(F.sum(value).alias("_carry"))
-        earlier = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        carried = sums.withColumn("_carry", F.sum("_carry").over(earlier))
-        return self._with_carry(carried, name, in_block + F.coalesce("_carry", F.lit(0)))
+        return self._with_carry(name, in_block, of_earlier_blocks, in_block + F.coalesce("_carry", F.lit(0)))
 
     def with_last_known(self, name: str, value: Column) -> "Series":
         """Add the nearest non-null ``value`` at or before the row, however far back it lies."""
         in_block = F.last(value, ignorenulls=True).over(self._block_so_far)
-        if not self.is_cut:
-            return self.with_columns({name: in_block})
-        first_block_beyond = whole_div(F.col("_position") - 1 + self.margin, self.block_rows) + 1
-        latest = F.max_by(value, F.when(value.isNotNull(), F.col("_position")))
+        first_block_beyond = whole_div(F.col("position") - 1 + self.margin, self.block_rows) + 1
+        latest = F.max_by(value, F.when(value.isNotNull(), F.col("position")))
         return self._with_nearest(name, in_block, first_block_beyond, latest, F.asc("_block"))
 
     def with_next_known(self, name: str, value: Column) -> "Series":
         """Add the nearest non-null ``value`` at or after the row, however far ahead it lies."""
         backwards = self.window.orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
         in_block = F.last(value, ignorenulls=True).over(backwards)
-        if not self.is_cut:
-            return self.with_columns({name: in_block})
-        earliest = F.min_by(value, F.when(value.isNotNull(), F.col("_position")))
+        earliest = F.min_by(value, F.when(value.isNotNull(), F.col("position")))
         return self._with_nearest(name, in_block, F.col("_block") - 1, earliest, F.desc("_block"))
 
     def done(self) -> DataFrame:
         """Every input row once, with the added columns."""
-        return self.rows.where("_own").drop("_position", "_length", "_block", "_own")
+        return self.by_key().union()
+
+    def by_key(self) -> KeyedRows:
+        """Like :meth:`done`, for further steps that profit from the short series being together."""
+        return self.rows.map(lambda rows: rows.where("_own").drop("_block", "_tie", "_own"))
 
     def blocks(self, context: int) -> DataFrame:
         """The rows with their ``block``. A block after the first begins with ``context`` rows of the one before."""
-        kept = self.rows
-        if self.is_cut:
-            kept = kept.where(F.col("position") > F.col("_block") * self.block_rows - context)
-        return kept.withColumnRenamed("_block", "block").drop("_position", "_length", "_own")
+        kept = self.rows.union().where(F.col("position") > F.col("_block") * self.block_rows - context)
+        return kept.withColumnRenamed("_block", "block").drop("_tie", "_own")
 
     @property
     def _block_so_far(self) -> WindowSpec:
@@ -154,43 +128,41 @@ class Series:
     def _entire_block(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    @property
-    def _long_rows(self) -> DataFrame:
-        return self.rows.where((F.col("_block") != WHOLE) & F.col("_own"))
-
     def _with_nearest(self, name: str, in_block: Column, receiver: Column, pick: Column, direction: Column) -> "Series":
         """Offer each row's value to the ``receiver`` block, and pass it on until a nearer one replaces it."""
-        offers = self._long_rows.withColumn("_block", receiver).groupBy(*self.keys, "_block").agg(pick.alias("_carry"))
-        passed_on = F.last("_carry", ignorenulls=True).over(Window.partitionBy(*self.keys).orderBy(direction))
-        return self._with_carry(offers.withColumn("_carry", passed_on), name, F.coalesce(in_block, "_carry"))
 
-    def _with_carry(self, carried: DataFrame, name: str, value: Column) -> "Series":
-        joined = self.rows.join(carried, [*self.keys, "_block"], "left")
-        return replace(self, rows=joined.withColumn(name, value).drop("_carry"))
+        def passed_on(own: DataFrame) -> DataFrame:
+            offers = own.withColumn("_block", receiver).groupBy(*self.keys, "_block").agg(pick.alias("_carry"))
+            blocks = Window.partitionBy(*self.keys).orderBy(direction)
+            return offers.withColumn("_carry", F.last("_carry", ignorenulls=True).over(blocks))
 
-    def _cut(self, rows: DataFrame) -> DataFrame:
-        position = F.col("_position")
-        own_block = whole_div(position - 1, self.block_rows)
-        last_borrower = whole_div(F.least(position + self.margin, F.col("_length")) - 1, self.block_rows)
-        copied = _numbered(rows, self.keys, self.order).withColumn(
-            "_block", F.explode(F.sequence(own_block, last_borrower))
-        )
-        return copied.withColumn("_own", F.col("_block") == own_block)
+        return self._with_carry(name, in_block, passed_on, F.coalesce(in_block, "_carry"))
 
+    def _with_carry(
+        self, name: str, in_block: Column, carried: Callable[[DataFrame], DataFrame], with_carry: Column
+    ) -> "Series":
+        def over_blocks(rows: DataFrame) -> DataFrame:
+            joined = rows.join(carried(rows.where("_own")), [*self.keys, "_block"], "left")
+            return joined.withColumn(name, with_carry).drop("_carry")
+
+        return self.map_rows(lambda rows: rows.withColumn(name, in_block), over_blocks)
+
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        marked = rows.withColumns({"_block": F.lit(WHOLE).cast("bigint"), "_tie": F.lit(0), "_own": F.lit(True)})
+        position, length = F.row_number().over(self.window), F.count("*").over(self._entire_block)
+        return marked.withColumns({"position": position.cast("bigint"), "series_rows": length})
 
-def _measure(rows: DataFrame, key: str, limit: int, added_rows: int) -> tuple[int, Column | None]:
-    """The number of rows, and a condition that holds at least for the keys with over ``limit``; None without any."""
-    known, size = F.col(key).isNotNull(), F.col("_rows")
-    sizes = rows.where(known).groupBy(key).agg((F.count("*") + added_rows).alias("_rows"))
-    with_total = sizes.rollup(key).agg(F.sum(size).alias("_rows")).where(~known | (size > limit))
-    (_, total), *long = with_total.orderBy(F.asc_nulls_first(key)).take(_MAX_NAMED_SERIES + 2) or [(None, 0)]
-    if not long:
-        return total, None
-    return total, known if len(long) > _MAX_NAMED_SERIES else known & F.col(key).isin([row[key] for row in long])
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        position = F.col("position")
+        own_block = whole_div(position - 1, self.block_rows)
+        last_borrower = whole_div(F.least(position + self.margin, F.col("series_rows")) - 1, self.block_rows)
+        numbered = _numbered(rows, self.keys, self.order)
+        copied = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
+        return copied.withColumns({"_tie": position, "_own": F.col("_block") == own_block})
 
 
 def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_position`` and ``_length`` without bringing a series into one task.
+    """Add ``position`` and ``series_rows`` without bringing a series into one task.
 
     Range boundaries are sampled and differ between runs, so the sorted slices are stored before they are
     both counted and read again.
@@ -203,7 +175,7 @@ def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         *keys,
         "_slice",
         (F.sum("_rows").over(of_series.orderBy("_slice")) - F.col("_last")).alias("_shift"),
-        F.sum("_rows").over(of_series).alias("_length"),
+        F.sum("_rows").over(of_series).alias("series_rows"),
     )
     shifted = lookup(sliced, shifts, [*keys, "_slice"], "inner")
-    return shifted.withColumn("_position", F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")
+    return shifted.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")

@@ -16,6 +16,7 @@ from wattloom.operators.enrich import with_holiday_flag, with_region_facts
 from wattloom.operators.fill import fill_from_neighbours
 from wattloom.operators.frames import archive_series
 from wattloom.operators.joins import lookup
+from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.metrics import MODEL_KEY, evaluate
 from wattloom.operators.series import Series
 from wattloom.operators.windows import REGRESSION_ROWS, TWO_WAY, window_number, window_split
@@ -62,12 +63,16 @@ def stacked_forecast_blend(spark: SparkSession, data_dir: str, output: str | Non
     forecasts = stage(scored_forecasts(spark, data_dir))
     suppliers = forecasts.select(*MODEL_KEY).distinct().groupBy("region")
     suppliers = stage(suppliers.agg(F.sort_array(F.collect_list("model_name")).alias("suppliers")))
-    hours = forecasts.groupBy("region", "target_ts", "actual_mw").agg(
-        F.sort_array(F.collect_list(F.struct("model_name", "predicted_mw")))["predicted_mw"].alias("forecasts"),
-        F.avg("predicted_mw").alias("mean_forecast_mw"),
-    )
-    expected = lookup(hours, suppliers.select("region", F.size("suppliers").alias("expected")))
-    series = Series.of(expected.where(F.size("forecasts") == F.col("expected")), ["target_ts"], sized_by=forecasts)
+
+    def complete_hours(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("region", "target_ts", "actual_mw").agg(
+            F.sort_array(F.collect_list(F.struct("model_name", "predicted_mw")))["predicted_mw"].alias("forecasts"),
+            F.avg("predicted_mw").alias("mean_forecast_mw"),
+        )
+        counted = lookup(hours, suppliers.select("region", F.size("suppliers").alias("expected")))
+        return counted.where(F.size("forecasts") == F.col("expected"))
+
+    series = Series.of(KeyedRows.of(forecasts).map(complete_hours), ["target_ts"])
     shape = WindowShape(["forecasts"], horizon=0)
     examples = Examples.of(series, shape, "actual_mw", ["target_ts", "mean_forecast_mw"])
     train, test = examples.split(TWO_WAY)

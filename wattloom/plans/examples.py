@@ -22,11 +22,9 @@ from wattloom.operators.windows import (
     window_number,
     window_split,
 )
-from wattloom.plans.preparation import READING_ORDER
 from wattloom.sources.archive import holidays_for, latest_loads, read_archive
-from wattloom.sources.feeds import valid_readings
+from wattloom.sources.feeds import READING_ORDER, feed_by_region, valid_readings
 from wattloom.sources.sinks import publish, write_csv_file
-from wattloom.sources.tables import read_table
 from wattloom.workspace import output_folder
 
 
@@ -69,8 +67,7 @@ def day_ahead_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's position in its region, and its part in the exact 80/20 and 70/15/15 splits."""
-    raw = read_table(spark, data_dir, "load_readings")
-    numbered = Series.of(valid_readings(raw).drop("load_mw"), READING_ORDER, sized_by=raw).done()
+    numbered = Series.of(feed_by_region(spark, data_dir).map(valid_readings), READING_ORDER).done()
     position, count = F.col("position"), F.col("series_rows")
     return numbered.select(
         "reading_id",

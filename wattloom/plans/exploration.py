@@ -12,6 +12,7 @@ from wattloom.operators.columns import as_numbers
 from wattloom.operators.correlation import correlation_matrix, strongest
 from wattloom.operators.distribution import bin_index, day_type_box_statistics, histogram
 from wattloom.operators.frames import regression_frame
+from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.lags import ROLLING_STEPS, rolling
 from wattloom.operators.profile import load_patterns, load_summary, log_overview, missing_counts
 from wattloom.sources.archive import holidays_for, open_archive, read_archive, standardise
@@ -93,18 +94,17 @@ def region_eda_job(
         write("correlation_matrix", correlations, "column_a", "column_b")
         write("top_correlations", strongest(correlations, "load_mw", TOP_CORRELATIONS), "corr_rank")
 
+    def write_points(name: str, *columns: str) -> None:
+        by_region(frame.select("region", *columns), columns[0], is_summary=False).parquet(f"{folder}/{name}")
+
     patterns, *_ = together(
         spark,
         write_patterns,
         write_correlations,
-        lambda: write("series", frame.select("region", "position", "ts", "load_mw", "rolling_24"), "position"),
         lambda: write("histogram", histogram(frame, "load_mw", REGIONAL_BINS, ["region"]), "bin"),
-        lambda: write("box_statistics", day_type_box_statistics(frame, "load_mw", sized_by=frame), "day_type"),
-        *(
-            partial(write, f"scatter_{measure}", frame.select("region", measure, "load_mw"))
-            for measure in WEATHER
-            if measure in features
-        ),
+        lambda: write("box_statistics", day_type_box_statistics(KeyedRows.of(frame), "load_mw"), "day_type"),
+        lambda: write_points("series", "position", "ts", "load_mw", "rolling_24"),
+        *(partial(write_points, f"scatter_{name}", name, "load_mw") for name in WEATHER if name in features),
     )
     return patterns
 

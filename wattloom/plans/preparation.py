@@ -11,33 +11,39 @@ from wattloom.operators.enrich import with_holiday_flag, with_latest_weather, wi
 from wattloom.operators.fill import fill_from_neighbours, fill_with_means
 from wattloom.operators.frames import SEQUENCE_FEATURES, archive_series, regression_frame, sequence_frame
 from wattloom.operators.grid import interpolate_hours
-from wattloom.operators.lags import ROLLING_STEPS, rolling, trailing_day_means
+from wattloom.operators.lags import ROLLING_STEPS, rolling, with_trailing_day_mean
 from wattloom.operators.profile import most_recent
 from wattloom.operators.series import Series
 from wattloom.operators.windows import THREE_WAY, share_of
 from wattloom.sources.archive import holidays_for, read_archive
-from wattloom.sources.feeds import read_holidays, read_weather, timed_readings, valid_readings, weather_observations
+from wattloom.sources.feeds import (
+    READING_ORDER,
+    feed_by_region,
+    read_feed,
+    read_holidays,
+    read_weather,
+    timed_readings,
+    valid_readings,
+    weather_observations,
+)
 from wattloom.sources.sinks import publish
 from wattloom.sources.tables import WEATHER, read_table
 from wattloom.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
-READING_ORDER = ("ts", "reading_id")
 RECENT_READINGS = 100_000
 
 
 def load_fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed reading with a load: its own, else the last known one, else the next, else 0."""
-    raw = read_table(spark, data_dir, "load_readings")
-    filled = fill_from_neighbours(Series.of(timed_readings(raw), READING_ORDER, sized_by=raw))
+    filled = fill_from_neighbours(Series.of(feed_by_region(spark, data_dir).map(timed_readings), READING_ORDER))
     return filled.done().select("reading_id", "region", "ts", "load_mw", "filled_by")
 
 
 def load_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's load at every clock hour of its history, interpolated in time where nothing was measured."""
-    raw = read_table(spark, data_dir, "load_readings")
-    return interpolate_hours(valid_readings(raw), sized_by=raw)
+    return interpolate_hours(feed_by_region(spark, data_dir).map(valid_readings))
 
 
 def weather_mean_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +60,7 @@ def weather_mean_imputation(spark: SparkSession, data_dir: str, output: str | No
 def weather_asof_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed reading with the latest weather at its station, if that is at most three hours old."""
     return with_latest_weather(
-        stage(timed_readings(read_table(spark, data_dir, "load_readings"))),
+        stage(timed_readings(read_feed(spark, data_dir))),
         weather_observations(read_weather(spark, data_dir)),
         read_table(spark, data_dir, "grid_regions"),
     )
@@ -62,7 +68,7 @@ def weather_asof_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts, season, holiday flag and cyclic encodings for every timed reading."""
-    readings = timed_readings(read_table(spark, data_dir, "load_readings"))
+    readings = timed_readings(read_feed(spark, data_dir))
     dated = with_holiday_flag(readings, read_holidays(spark, data_dir)).withColumns(calendar_parts(F.col("ts")))
     parts = ("day", "hour", "dow", "dayofweek", "week", "month", "year", "season", "is_weekend", "is_holiday")
     return dated.select("reading_id", "ts", *parts, *CYCLIC)
@@ -70,14 +76,14 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: the mean of the last 24 readings, the deviation of the 24 before it and the last day's mean."""
-    readings = stage(valid_readings(read_table(spark, data_dir, "load_readings")))
+    readings = with_trailing_day_mean(feed_by_region(spark, data_dir).map(valid_readings), "clock_mean_24h")
     series = Series.of(readings, READING_ORDER, margin=ROLLING_STEPS)
     by_rows = {
         "rolling_24": rolling(series, F.avg("load_mw"), 1 - ROLLING_STEPS, 0),
         "rolling_std_24": rolling(series, F.stddev_samp("load_mw"), -ROLLING_STEPS, -1),
     }
-    joined = series.with_columns(by_rows).done().join(trailing_day_means(readings, "clock_mean_24h"), ["region", "ts"])
-    return joined.select(*readings.columns, *by_rows, "clock_mean_24h")
+    computed = series.with_columns(by_rows).done()
+    return computed.select("reading_id", "region", "ts", "load_mw", *by_rows, "clock_mean_24h")
 
 
 def category_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,5 +118,4 @@ def model_frame_mean_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_readings_per_region(spark: SparkSession, data_dir: str, *, recent_rows: int = RECENT_READINGS) -> DataFrame:
     """Each region's most recent readings, by default 100,000, as its training slice."""
-    raw = read_table(spark, data_dir, "load_readings")
-    return most_recent(Series.of(timed_readings(raw), READING_ORDER, sized_by=raw), recent_rows)
+    return most_recent(Series.of(feed_by_region(spark, data_dir).map(timed_readings), READING_ORDER), recent_rows)

@@ -10,7 +10,7 @@ from wattloom.operators.columns import probe_text_columns
 from wattloom.operators.distribution import outliers
 from wattloom.operators.grid import bounds, common_span, complete_hours, hourly_loads, own_spans
 from wattloom.operators.runs import flat_runs, gap_runs
-from wattloom.sources.feeds import is_late, type_readings, valid_readings
+from wattloom.sources.feeds import feed_by_region, is_late, read_feed, type_readings, valid_readings
 from wattloom.sources.tables import WEATHER_TABLES, read_table, spread, table_path
 from wattloom.workspace import stage
 
@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 def duplicate_readings_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the readings of one region and time into their first, last and mean load, by order of arrival."""
-    readings = valid_readings(read_table(spark, data_dir, "load_readings"), "received_at")
+    readings = valid_readings(read_feed(spark, data_dir), "received_at")
     version = F.struct("received_at", "reading_id", "load_mw")
     return readings.groupBy("region", "ts").agg(
         F.min(version)["load_mw"].alias("first_load_mw"),
@@ -35,11 +35,11 @@ def duplicate_readings_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region at every clock hour of the feed, each hour 'observed', a 'gap' or 'outside' its history."""
-    raw = read_table(spark, data_dir, "load_readings")
-    hourly = stage(hourly_loads(valid_readings(raw)))
+    hourly = stage(hourly_loads(valid_readings(read_feed(spark, data_dir))))
     hour = hour_number(F.col("ts"))
     histories = own_spans(hourly).toDF("region", "first_hour", "last_hour")
-    spans = common_span(raw, *bounds(hourly, hour)).join(histories, "region", "left")
+    regions = read_table(spark, data_dir, "load_readings").select("region")
+    spans = common_span(regions, *bounds(hourly, hour)).join(histories, "region", "left")
     status = (
         F.when(F.col("num_readings").isNotNull(), "observed")
         .when(hour.between(F.col("first_hour"), F.col("last_hour")), "gap")
@@ -52,22 +52,7 @@ def hourly_grid_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and month: the hours expected and covered, and the repeated, off-hour and late readings."""
-    readings = valid_readings(read_table(spark, data_dir, "load_readings"), "received_at")
-    time, count = F.col("ts"), F.col("readings")
-    times = readings.groupBy("region", "ts").agg(F.count("*").alias("readings"), F.count_if(is_late()).alias("late"))
-    counts = {
-        "covered_hours": F.count_distinct(hour_start(time)),
-        "repeated_times": F.count_if(count > 1),
-        "off_hour_readings": F.sum(F.when(time != hour_start(time), count)),
-        "late_readings": F.sum("late"),
-    }
-    observed = stage(
-        times.groupBy("region", month_start(time).alias("month_start")).agg(
-            *(value.alias(name) for name, value in counts.items()),
-            F.min(time).alias("first"),
-            F.max(time).alias("last"),
-        )
-    )
+    observed = stage(feed_by_region(spark, data_dir).map(_monthly_counts).union())
     span = observed.agg(hour_number(F.min("first")), hour_number(F.max("last"))).first()
     first, last = (F.lit(hour).cast("bigint") for hour in span)
     months = F.sequence(month_start(at_hour(first)), month_start(at_hour(last)), F.expr("INTERVAL 1 MONTH"))
@@ -77,7 +62,7 @@ def hourly_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     expected_hours = F.least(closing, last + 1) - F.greatest(opening, first)
     return (
         expected.join(observed, ["region", "month_start"], "left")
-        .fillna(0, list(counts))
+        .fillna(0)
         .select(
             "region",
             "month_start",
@@ -93,20 +78,17 @@ def hourly_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage in a region's feed: the hours that gap filling would have to invent."""
-    raw = read_table(spark, data_dir, "load_readings")
-    return gap_runs(hourly_loads(valid_readings(raw)), sized_by=raw)
+    return gap_runs(feed_by_region(spark, data_dir).map(valid_readings).map(hourly_loads))
 
 
 def flat_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck meters and runs of zeros: six or more equal readings in a row, which flatter any forecast."""
-    raw = read_table(spark, data_dir, "load_readings")
-    return flat_runs(valid_readings(raw), STUCK_READINGS, sized_by=raw)
+    return flat_runs(feed_by_region(spark, data_dir).map(valid_readings), STUCK_READINGS)
 
 
 def load_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings beyond their region's box-plot fences, with their standard scores."""
-    raw = read_table(spark, data_dir, "load_readings")
-    return outliers(valid_readings(raw), sized_by=raw)
+    return outliers(feed_by_region(spark, data_dir).map(valid_readings))
 
 
 def numeric_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +114,17 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("num_rows"),
         *(F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS)).alias(name) for name, value in counted.items()),
     )
+
+
+def _monthly_counts(raw: DataFrame) -> DataFrame:
+    readings = valid_readings(raw, "received_at")
+    times = readings.groupBy("region", "ts").agg(F.count("*").alias("readings"), F.count_if(is_late()).alias("late"))
+    time, count = F.col("ts"), F.col("readings")
+    return times.groupBy("region", month_start(time).alias("month_start")).agg(
+        F.count_distinct(hour_start(time)).alias("covered_hours"),
+        F.count_if(count > 1).alias("repeated_times"),
+        F.sum(F.when(time != hour_start(time), count)).alias("off_hour_readings"),
+        F.sum("late").alias("late_readings"),
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+    )

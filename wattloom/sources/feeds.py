@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours
 from wattloom.functions.text import is_blank, readable_date, readable_number, readable_time
+from wattloom.operators.keyed import KeyedRows
 from wattloom.sources.tables import WEATHER_TABLES, read_table, spread
 
+READING_ORDER = ("ts", "reading_id")
 LATE_AFTER_HOURS = 24
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw load feed, on enough tasks to be parsed by all cores."""
+    return spread(read_table(spark, data_dir, "load_readings"), "reading_id")
+
+
+def feed_by_region(spark: SparkSession, data_dir: str) -> KeyedRows:
+    """The raw load feed, for jobs that group or order it by region several times."""
+    return KeyedRows.of(read_table(spark, data_dir, "load_readings"))
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters refer to.
 
@@ -43,7 +55,7 @@ def timed_readings(raw: DataFrame, *extra: str) -> DataFrame:
 
     Redelivered rows are equal in all columns, so ``distinct`` drops them, on the map side where it can.
     """
-    typed = type_readings(spread(raw, "reading_id")).where(F.col("ts").isNotNull())
+    typed = type_readings(raw).where(F.col("ts").isNotNull())
     return typed.select("reading_id", "region", "ts", "load_mw", *extra).distinct()
 
 

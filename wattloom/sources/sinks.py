@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from wattloom.operators.tasks import fan_out
 from wattloom.sources.partitioned import folder_name
 
 
@@ -22,9 +23,14 @@ def write_csv_file(summary: DataFrame, path: str, *order: Column | str) -> None:
     write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
 
 
-def by_region(rows: DataFrame, *order: Column | str) -> DataFrameWriter:
-    """A writer that puts each region's rows, in ``order``, into a folder ``region=<code>``."""
-    arranged = rows.hint("rebalance", "region").withColumn("region", folder_name(F.col("region")))
+def by_region(rows: DataFrame, *order: Column | str, is_summary: bool = True) -> DataFrameWriter:
+    """A writer that puts each region's rows, in ``order``, into a folder ``region=<code>``.
+
+    A summary has a bounded number of rows per region and costs by its files, so regions are dealt evenly. Other
+    tables are dealt by size, which splits a large region over several tasks.
+    """
+    dealt = fan_out(rows, "region") if is_summary else rows.hint("rebalance", "region")
+    arranged = dealt.withColumn("region", folder_name(F.col("region")))
     writer = arranged.sortWithinPartitions("region", *order).write.partitionBy("region")
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 

@@ -9,10 +9,9 @@ from wattloom.operators.grid import on_the_hour, settled_loads
 from wattloom.operators.lags import LAGS
 from wattloom.operators.metrics import MODEL_KEY, evaluate, forecasts_with_actuals, usable_forecasts
 from wattloom.sources.archive import latest_loads, read_archive
-from wattloom.sources.feeds import valid_readings
 from wattloom.sources.tables import SCHEMAS
 from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import load_stream, read_stream, run_stream
+from wattloom.streaming.runner import arrived_readings, load_stream, read_stream, run_stream
 from wattloom.workspace import once, output_folder
 
 _DAILY_METRICS = "region string, model_name string, day date, num_points bigint, bias double, mae double, rmse double"
@@ -36,7 +35,7 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
     models = load_models(spark, f"{folder}/models")
 
     def handle(raw: DataFrame, batch: int) -> None:
-        affected = around(journal.append(on_the_hour(valid_readings(raw, "received_at")), batch), after=1)
+        affected = around(journal.append(on_the_hour(arrived_readings(raw)), batch), after=1)
         table.replace(affected, next_hour_forecasts(settled_loads(journal.read(around(affected, before=1))), models))
 
     run_stream(load_stream(spark, data_dir), folder, handle)

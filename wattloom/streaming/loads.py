@@ -9,10 +9,10 @@ from wattloom.operators.enrich import with_hourly_weather
 from wattloom.operators.grid import bounds, hourly_loads, on_the_hour, settled_loads
 from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
 from wattloom.operators.pooling import part_statistics, pool_parts
-from wattloom.sources.feeds import is_late, stack_weather, valid_readings, weather_observations
+from wattloom.sources.feeds import is_late, stack_weather, weather_observations
 from wattloom.sources.tables import WEATHER, WEATHER_TABLES, read_table
 from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import load_stream, read_stream, run_stream, set_aside
+from wattloom.streaming.runner import arrived_readings, load_stream, read_stream, run_stream, set_aside
 from wattloom.workspace import make_folder, output_folder, stage, together
 
 ACCEPTED_DELAY_HOURS = 48
@@ -40,7 +40,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, output: str | None =
         table.replace(weeks, hourly_loads(journal.distinct(weeks), *extremes).withColumnRenamed("load_mw", "avg_load"))
 
     def handle(raw: DataFrame, batch: int) -> None:
-        readings, too_late = stage(valid_readings(raw, "received_at")), is_late(ACCEPTED_DELAY_HOURS)
+        readings, too_late = stage(arrived_readings(raw)), is_late(ACCEPTED_DELAY_HOURS)
         together(
             spark,
             lambda: count_in(readings.where(~too_late), batch),
@@ -58,7 +58,7 @@ def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None =
     table = WeeklyTable(spark, f"{folder}/features", _hourly("load_mw", *LAG_FEATURES))
 
     def handle(raw: DataFrame, batch: int) -> None:
-        affected = around(journal.append(on_the_hour(valid_readings(raw, "received_at")), batch), after=1)
+        affected = around(journal.append(on_the_hour(arrived_readings(raw)), batch), after=1)
         table.replace(affected, with_clock_lags(settled_loads(journal.read(around(affected, before=1)))))
 
     run_stream(load_stream(spark, data_dir), folder, handle)
@@ -80,7 +80,7 @@ def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None =
         is_load = F.col("measure").isNull()
         of_loads, of_weather = together(
             spark,
-            lambda: loads.append(valid_readings(raw.where(is_load), "received_at"), batch),
+            lambda: loads.append(arrived_readings(raw.where(is_load)), batch),
             lambda: weather.append(weather_observations(raw.where(~is_load)), batch),
         )
         weeks = of_loads | of_weather
@@ -99,7 +99,7 @@ def stream_region_status(spark: SparkSession, data_dir: str, output: str | None
     status = make_folder(spark, f"{folder}/status")
 
     def handle(raw: DataFrame, batch: int) -> None:
-        weeks = journal.append(valid_readings(raw, "received_at"), batch)
+        weeks = journal.append(arrived_readings(raw), batch)
         weekly.replace(weeks, _week_status(journal.distinct(weeks)))
         _pooled_status(weekly.read()).write.mode("overwrite").parquet(status)
 
