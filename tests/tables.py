@@ -114,7 +114,7 @@ def _number_text(value: float, odd_share: float, random: Random) -> str | None:
 
 def _readings(random: Random) -> list[tuple]:
     hours = {
-        "HOT": [*range(500), *(random.uniform(0, 500) for _ in range(900)), *[410] * 250],
+        "HOT": [*range(500), *(random.uniform(0, 500) for _ in range(900)), *[410] * 450],
         "NORTH": [*range(20, 200), *range(260, 480), 100, 100.5],
         "FLAT": range(100, 130),
         "BLANK": range(5),

@@ -13,7 +13,7 @@ from wattloom.functions.numeric import finite, safe_round
 from wattloom.operators.columns import coerce_numeric, numeric_features, pick_target
 from wattloom.operators.fill import fill_backward, fill_forward
 from wattloom.operators.grid import complete_grid
-from wattloom.operators.joins import lookup
+from wattloom.operators.joins import lookup, salt_hot_groups
 from wattloom.operators.lags import with_row_lags
 from wattloom.operators.series import Series
 from wattloom.operators.windows import sliding_windows
@@ -124,6 +124,14 @@ def test_a_lookup_is_broadcast_only_below_its_limit(cramped):
         assert joined.agg(F.count("*"), F.count("fact")).first() == (100, 20 * count)
 
 
+def test_only_hot_groups_are_salted(cramped):
+    rows = cramped.range(3000).selectExpr("id", "CASE WHEN id < 10 THEN 'calm' WHEN id < 2010 THEN 'hot' END AS region")
+    dealt, copied = salt_hot_groups(rows, region_list(cramped, ["calm", "hot", "idle"]), ["region"])
+    assert dict(copied.groupBy("region").count().collect()) == {"calm": 1, "hot": 5, "idle": 1}
+    assert dealt.groupBy("region", "_salt").count().agg(F.max("count")).first()[0] < 500
+    assert dealt.join(copied, ["region", "_salt"]).count() == 2010
+
+
 def test_only_the_requested_folders_are_read(spark, tmp_path):
     rows = spark.createDataFrame([(code, at(0)) for code in (*ODD_CODES, "BROKEN")], "region string, ts timestamp_ntz")
     write_by_month(with_month(rows, "ts"), str(tmp_path), ["ts"])

@@ -64,11 +64,11 @@ def test_least_squares_equals_brute_force(spark, sample):
     parts = list(trained_regions(sample))
     assert len(forecasts) == sum(len(train) + len(test) for _, train, test in parts)
     for _, train, test in parts:
-        deviations = np.stack(list(train.predictors)).std(axis=0)
-        scale = np.where(deviations > 1e-9, deviations, np.inf)
-        best = ridge([inputs / scale for inputs in train.predictors], train.target_mw, penalty=0.0)
+        known = np.stack(list(train.predictors))
+        centre, scale = known.mean(axis=0), np.where(known.std(axis=0) > 1e-9, known.std(axis=0), np.inf)
+        best = ridge([(inputs - centre) / scale for inputs in train.predictors], train.target_mw, penalty=0.0)
         for windows in (train, test):
-            expected = best([inputs / scale for inputs in windows.predictors])
+            expected = best([(inputs - centre) / scale for inputs in windows.predictors])
             np.testing.assert_allclose(forecasts.predicted_mw[windows.index], expected, atol=1e-3)
             assert list(forecasts.split[windows.index]) == list(windows.split)
         if len(train) >= 300 and test.target_mw.nunique() > 1:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_SECONDS, HOUR_SECONDS, hour_start, second_number
-from wattloom.operators.joins import lookup
+from wattloom.functions.numeric import whole_div
+from wattloom.operators.joins import lookup, salt_hot_groups
 from wattloom.operators.lags import in_time_blocks
 from wattloom.sources.tables import WEATHER
 
@@ -36,27 +37,27 @@ def with_hourly_weather(hourly: DataFrame, observations: DataFrame, register: Da
 def with_latest_weather(rows: DataFrame, observations: DataFrame, register: DataFrame, max_hours: int = 3) -> DataFrame:
     """Add, per measure, the latest value at the region's station that is at most ``max_hours`` old at ``ts``.
 
-    The distinct times asked for are merged into each station's observations, and values are carried forward
-    within day-long blocks. The work is linear in both inputs, where a range join would multiply them.
+    The rows are merged into their station's observations, and values are carried forward within day-long blocks.
+    The work is linear in both inputs, where a range join would multiply them.
     """
+    second, max_age = F.col("_second"), max_hours * HOUR_SECONDS
     located = with_region_facts(rows, register, "station_id")
-    asked = located.where(F.col("station_id").isNotNull()).select("station_id", "ts")
-    timeline = (
-        observations.unionByName(asked, allowMissingColumns=True)
-        .groupBy("station_id", "ts")
-        .agg(*_measure_means(), F.bool_or(F.col("measure").isNull()).alias("is_asked"))
-        .withColumn("second", second_number(F.col("ts")))
+    points = observations.groupBy("station_id", "ts").agg(*_measure_means())
+    located, points = (table.withColumn("_second", second_number(F.col("ts"))) for table in (located, points))
+    asked, offered = salt_hot_groups(
+        located.withColumns({"_block": whole_div(second, DAY_SECONDS), "_is_asked": F.lit(True)}),
+        in_time_blocks(points, second, DAY_SECONDS, max_age),
+        ["station_id", "_block"],
     )
-    second, max_age = F.col("second"), max_hours * HOUR_SECONDS
-    so_far = Window.partitionBy("station_id", "_block").orderBy(second).rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy("station_id", "_block", "_salt")
+    so_far = block.orderBy(second, F.asc_nulls_first("_is_asked")).rowsBetween(Window.unboundedPreceding, 0)
 
     def latest(measure: str) -> Column:
         observed_at = F.max(F.when(F.col(measure).isNotNull(), second)).over(so_far)
         return F.when(second - observed_at <= max_age, F.last(measure, ignorenulls=True).over(so_far))
 
-    carried = in_time_blocks(timeline, second, DAY_SECONDS, max_age).withColumns({m: latest(m) for m in WEATHER})
-    answers = carried.where(F.col("_own") & F.col("is_asked")).select("station_id", "ts", *WEATHER)
-    return located.join(answers, ["station_id", "ts"], "left").select(*rows.columns, *WEATHER)
+    carried = asked.unionByName(offered, allowMissingColumns=True).withColumns({m: latest(m) for m in WEATHER})
+    return carried.where("_is_asked").select(*rows.columns, *WEATHER)
 
 
 def _measure_means() -> list[Column]:

@@ -1,11 +1,14 @@
 """Joining per-key facts to rows when one key may hold a large share of those rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.settings import BROADCAST_ROWS
+from wattloom.operators.columns import quoted
+from wattloom.settings import BROADCAST_ROWS, SERIES_ROWS
 from wattloom.workspace import stage
 
 SALTS = 64
@@ -17,17 +20,43 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ("region",),
     The table is computed once and counted. It is broadcast if it is small, and joined with salt otherwise.
     """
     facts = stage(facts)
-    if facts.count() <= BROADCAST_ROWS.of(rows.sparkSession):
-        return rows.join(F.broadcast(facts), list(keys), how)
-    return salted_join(rows, facts, keys, how)
+    return _join_counted(rows, facts, facts.count(), keys, how)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join that deals each key's rows to many tasks and copies its facts to all of them.
 
-    The salt is a hash of the row, so a retried task sends every row where the first attempt did. Both sides
-    are plain shuffles, which lets adaptive execution split whatever is still too large.
+    Both sides are plain shuffles, which lets adaptive execution split whatever is still too large.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*(rows[index] for index in range(len(rows.columns)))), SALTS))
+    dealt = rows.withColumn("_salt", F.pmod(_row_hash(rows), SALTS))
     copied = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt_hot_groups(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Give two large tables a ``_salt`` that, with the keys, bounds the ``rows`` that meet a group's ``facts``.
+
+    Each group is counted and gets as many salts as it needs, so only the facts of hot groups are copied. Rows with
+    a null key meet no facts and are scattered.
+    """
+    needed = F.ceil(F.count("*") / SERIES_ROWS.of(rows.sparkSession))
+    hot = stage(rows.groupBy(*keys).agg(needed.alias("_salts")).where(F.col("_salts") > 1))
+    count, salts = hot.count(), F.coalesce("_salts", F.lit(1))
+    dealt, copied = (_join_counted(table, hot, count, keys, "left") for table in (rows, facts))
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    salt = F.when(has_key, F.pmod(_row_hash(rows), salts)).otherwise(_row_hash(rows))
+    return (
+        dealt.withColumn("_salt", salt).drop("_salts"),
+        copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"),
+    )
+
+
+def _join_counted(rows: DataFrame, facts: DataFrame, count: int, keys: Sequence[str], how: str) -> DataFrame:
+    if count <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return salted_join(rows, facts, keys, how)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Salts come from a hash of the row, so a retried task sends every row where the first attempt did."""
+    return F.hash(*map(quoted, rows.columns))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_SECONDS, hour_number, past_the_hour, second_number
 from wattloom.functions.numeric import whole_div
+from wattloom.operators.joins import salt_hot_groups
 from wattloom.operators.keyed import KeyedRows
 from wattloom.operators.series import Series
+from wattloom.workspace import stage
 
 # The lag features and how many steps each looks back, and the length of the rolling mean.
 LAGS = {"lag_1h": 1, "lag_24h": 24, "lag_7d": 168}
@@ -79,9 +81,12 @@ def with_trailing_day_mean(readings: KeyedRows, name: str) -> KeyedRows:
         return _trailing_day_mean(rows, name, F.col("load_mw"), F.lit(1))
 
     def by_seconds(rows: DataFrame) -> DataFrame:
-        points = rows.groupBy("region", "ts").agg(F.sum("load_mw").alias("total"), F.count("*").alias("count"))
+        keys = ["region", "_day", "ts"]
+        dated = stage(rows).withColumn("_day", F.col("ts").cast("date"))
+        points = dated.groupBy(*keys).agg(F.sum("load_mw").alias("total"), F.count("*").alias("count"))
         means = _trailing_day_mean(points, name, F.col("total"), F.col("count"))
-        return rows.join(means.select("region", "ts", name), ["region", "ts"])
+        dealt, copied = salt_hot_groups(dated, means.select(*keys, name), ["region", "_day"])
+        return dealt.join(copied, [*keys, "_salt"]).select(*rows.columns, name)
 
     return readings.map(directly, by_seconds)
 
