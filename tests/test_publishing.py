@@ -124,6 +124,22 @@ def test_refresh_rewrites_only_touched_folders_and_can_be_repeated(spark, tmp_pa
     assert_same_rows(table.rows(), merged)
 
 
+def test_a_later_refresh_catches_up_with_the_feed_and_with_a_stopped_one(spark, tmp_path, monkeypatch):
+    feed = [(hour, "A", at(hour), str(at(hour)), str(hour)) for hour in range(1500)]
+    feed.insert(700, (9000, "A", at(700), str(at(5)), "77"))
+
+    def refresh(arrived: int):
+        data_dir = write_tables(tmp_path / "data", load_readings=feed[:arrived])
+        return feature_tables.feature_table_refresh(spark, data_dir, f"{tmp_path}/out")
+
+    refresh(400)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(RefreshableFeatures, "_rebuild", lambda *_: 1 / 0)
+        refresh(900)
+    table = refresh(len(feed))
+    assert_same_rows(table.drop("change"), stated("feature_table_refresh", tmp_path / "data").drop(["change"]))
+
+
 def test_corrections_rewrite_only_touched_folders_and_survive_a_stop(spark, tmp_path, monkeypatch):
     history = [(1, "A", at(0), 1.0), (2, "A", at(1), 2.0), (3, "A", at(500), 3.0), (4, "B", at(0), 4.0)]
     changes = as_frame(spark, "load_corrections", [(1, "A", at(0), at(900), "set", 9.0)])

@@ -11,7 +11,7 @@ from wattloom.operators.distribution import outliers
 from wattloom.operators.grid import bounds, common_span, complete_hours, hourly_loads, own_spans
 from wattloom.operators.runs import flat_runs, gap_runs
 from wattloom.sources.feeds import feed_by_region, is_late, read_feed, type_readings, valid_readings
-from wattloom.sources.tables import WEATHER_TABLES, read_table, spread, table_path
+from wattloom.sources.tables import WEATHER_TABLES, read_table, table_path
 from wattloom.workspace import stage
 
 STUCK_READINGS = 6
@@ -102,8 +102,7 @@ def numeric_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of distinct readings, times and loads per region and month, to spot repeats and frozen feeds."""
-    raw = spread(read_table(spark, data_dir, "load_readings"), "time_text")
-    timed = type_readings(raw).where(F.col("ts").isNotNull())
+    timed = type_readings(read_feed(spark, data_dir)).where(F.col("ts").isNotNull())
     load = F.col("load_mw")
     counted = {
         "distinct_readings": F.col("reading_id"),

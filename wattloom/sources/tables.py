@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +43,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int:
+    """A number that changes whenever a file of the named tables is added, removed or written again."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def empty_table(spark: SparkSession, columns: str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(columns))
