@@ -65,6 +65,12 @@ def test_no_block_outgrows_its_size_even_where_times_are_equal(sparse):
     assert len(sizes) == 31 and sizes["count"].max() == series.block_rows + 3 == 103
 
 
+def test_a_filtered_series_can_be_numbered_again(sparse):
+    known = Series.of(sparse, ["id"]).by_key().map(lambda rows: rows.dropna(subset="value"))
+    numbered = Series.of(known, ["id"]).done().select("id", "position", "series_rows")
+    assert sorted(numbered.collect()) == [(1, 1, 1), (700, 1, 3), (701, 2, 3), (2100, 3, 3)]
+
+
 def test_looking_beyond_the_margin_is_refused(sparse):
     with pytest.raises(ValueError, match="margin"):
         with_row_lags(Series.of(sparse, ["id"], margin=3), "value")

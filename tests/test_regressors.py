@@ -104,7 +104,7 @@ def test_trees_beat_the_previous_load(spark, steady, tmp_path, name):
 def test_regions_too_large_for_a_task_are_trained_across_the_cluster(spark, steady):
     session = spark.newSession()
     session.conf.set(SERIES_ROWS.key, "400")
-    session.conf.set(TREE_WINDOWS.key, "600")
+    session.conf.set(TREE_WINDOWS.key, "250")
     specs = {"dealt": Forest(20, depth=5), "forest": Forest(4, depth=5), "boosted": Boosted(4, rate=0.5, leaves=17)}
     train, test = regressors.regression_examples(read_archive(session, steady), steady).split(TWO_WAY)
     forecasts = forecast(test, fit_models(train, specs)).toPandas()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.operators.joins import salted_join
 from wattloom.operators.series import WHOLE, Series
 from wattloom.operators.tasks import fan_out, first_values, matrix, records, result_type
-from wattloom.operators.windows import predictor_names, share_of
+from wattloom.operators.windows import predictor_names, share_of, split_label
 from wattloom.workspace import stage
 
 # Training a region takes long. Spread over this many times the usual tasks, two regions seldom hash to the same one.
@@ -104,6 +104,11 @@ class Examples:
             start = start + size
         return parts
 
+    def leading(self, shares: dict[str, Fraction]) -> "Examples":
+        """The leading shares of :meth:`split` together, with a column ``split`` that names them."""
+        label = split_label(F.col("number"), F.col("windows"), shares)
+        return replace(self, rows=self.rows.withColumn("split", label).where(F.col("split").isin(*shares)))
+
     def sizes(self, name: str = "windows") -> DataFrame:
         """One row per region, with its number of windows."""
         return self.rows.where(F.col("number") == 1).select("region", F.col("windows").alias(name)).distinct()

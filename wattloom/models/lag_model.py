@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import hours, month_start, whole_hours
-from wattloom.models.linear import fit_linear, solve
+from wattloom.models.fitted import TERMS
+from wattloom.models.linear import linear_terms, solve
 from wattloom.models.moments import column_moments, pooled
 from wattloom.models.specs import REGRESSORS
 from wattloom.operators.joins import lookup
 from wattloom.operators.lags import LAG_REACH, LAGS, along_clock, hours_earlier, with_clock_lags
 from wattloom.operators.metrics import forecast_error
-from wattloom.operators.tasks import records, result_type
+from wattloom.operators.tasks import map_records, records, result_type
 
 MIN_EXAMPLES = 100
 
@@ -26,7 +27,8 @@ def lag_examples(loads: DataFrame) -> DataFrame:
 def fit_lag_models(examples: DataFrame) -> DataFrame:
     """One model per region that has enough examples."""
     moments = examples.groupBy("region").agg(*column_moments([*LAGS, "load_mw"]))
-    return fit_linear(moments.where(F.col("count") >= MIN_EXAMPLES), {"ridge": REGRESSORS["ridge"]})
+    specs = {"ridge": REGRESSORS["ridge"]}
+    return map_records(moments.where(F.col("count") >= MIN_EXAMPLES), lambda record: linear_terms(record, specs), TERMS)
 
 
 def lag_forecast(lagged: list[Column] | None = None) -> Column:

@@ -1,28 +1,30 @@
 """Least squares, ridge and lasso for every region, solved from its moments."""
 
 from collections.abc import Mapping
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wattloom.functions.numeric import FLAT
+from wattloom.models.examples import Examples
 from wattloom.models.fitted import TERMS, attempt
-from wattloom.models.moments import covariance
+from wattloom.models.moments import covariance, from_moments
 from wattloom.models.specs import Linear
-from wattloom.operators.tasks import map_records
 
 # Lagged inputs repeat each other. Directions with less than this share of the greatest variance are such repeats.
 _REDUNDANT = 1e-12
 
 
-def fit_linear(moments: DataFrame, specs: Mapping[str, Linear]) -> DataFrame:
-    """Fit the named models on each region's moments."""
+def fit_linear(examples: Examples, specs: Mapping[str, Linear]) -> DataFrame:
+    """Fit the named models for every region, all from one pass over the examples."""
+    return from_moments(examples, lambda moments: linear_terms(moments["all"], specs), TERMS, {"all": Fraction(1)})
 
-    def of_region(record: dict) -> list[dict]:
-        return [term for name, spec in specs.items() for term in attempt(name, partial(_terms, record, spec))]
 
-    return map_records(moments, of_region, TERMS)
+def linear_terms(moments: dict, specs: Mapping[str, Linear]) -> list[dict]:
+    """The named models of one region, as rows of a model table."""
+    return [term for name, spec in specs.items() for term in attempt(name, partial(_terms, moments, spec))]
 
 
 def solve(moments: dict, spec: Linear) -> dict:

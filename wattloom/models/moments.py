@@ -4,21 +4,24 @@ Moments of separate blocks merge exactly, so a region of any length is reduced i
 The target comes last in ``mean``, and ``scatter`` is the matrix of cross products, row by row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.models.examples import Examples
 from wattloom.operators.series import WHOLE
-from wattloom.operators.tasks import merge_blocks
+from wattloom.operators.tasks import first_values, merge_blocks, records, result_type
 
-MOMENTS = "count bigint, mean array<double>, scatter array<double>"
+_MOMENTS = "split string, count bigint, mean array<double>, scatter array<double>"
 
 # Windows are copied out of their view this many at a time.
-_CHUNK = 4096
+_CHUNK = 1024
 
 
 def column_moments(columns: Sequence[str]) -> list[Column]:
@@ -31,23 +34,33 @@ def column_moments(columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def window_moments(examples: Examples) -> DataFrame:
-    """The moments of each region's windows."""
+def from_moments(
+    examples: Examples, step: Callable[[dict[str, dict]], list[dict]], columns: str, shares: dict[str, Fraction]
+) -> DataFrame:
+    """Run ``step`` on each region's moments: those of the leading ``shares`` of its windows, by their names.
+
+    A region in one block is reduced and solved in the same task, so its moments never leave it.
+    """
+    schema, arrow = result_type(examples.rows, ["region"], columns)
 
     def of_block(inputs: np.ndarray, targets: pa.Table) -> list[dict]:
-        target = np.asarray(targets["target"])
-        mean = np.append(inputs.mean(axis=0), target.mean())
-        scatter = np.zeros((len(mean), len(mean)))
-        for start in range(0, len(target), _CHUNK):
-            centred = np.column_stack([inputs[start : start + _CHUNK], target[start : start + _CHUNK]]) - mean
-            scatter += centred.T @ centred
-        return [{"count": len(target), "mean": mean, "scatter": scatter.ravel()}]
-
-    is_whole = F.col("block") == WHOLE
-    moments = examples.where(is_whole).per_task(of_block, MOMENTS).drop("block")
+        wanted, runs = np.asarray(targets["target"]), pc.run_end_encode(targets["split"].combine_chunks())
+        parts = zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()]))
+        return [{"split": name, **_of_windows(inputs[start:end], wanted[start:end])} for name, (start, end) in parts]
+
+    def finish(parts: list[dict]) -> list[dict]:
+        return step({part["split"]: part for part in parts})
+
+    def of_region(parts: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([row | first_values(parts, ["region"]) for row in finish(records(parts))], arrow)
+
+    marked, is_whole = examples.leading(shares), F.col("block") == WHOLE
+    solved = marked.where(is_whole).per_task(lambda *block: finish(of_block(*block)), columns, by=[])
     if not examples.is_cut:
-        return moments
-    return moments.unionByName(merge_blocks(examples.where(~is_whole).per_task(of_block, MOMENTS), ["region"], pooled))
+        return solved
+    per_block = marked.where(~is_whole).per_task(of_block, _MOMENTS)
+    merged = merge_blocks(per_block, ["region", "split"], pooled)
+    return solved.unionByName(merged.groupBy("region").applyInArrow(of_region, schema))
 
 
 def pooled(a: dict, b: dict) -> dict:
@@ -67,3 +80,12 @@ def mean_squared_error(moments: dict, model: dict) -> float:
     residual = np.append(model["weights"], -1.0)
     bias = residual @ moments["mean"] + model["intercept"]
     return max(residual @ covariance(moments) @ residual, 0.0) + bias**2
+
+
+def _of_windows(inputs: np.ndarray, targets: np.ndarray) -> dict:
+    mean = np.append(inputs.mean(axis=0), targets.mean())
+    scatter = np.zeros((len(mean), len(mean)))
+    for start in range(0, len(targets), _CHUNK):
+        centred = np.column_stack([inputs[start : start + _CHUNK], targets[start : start + _CHUNK]]) - mean
+        scatter += centred.T @ centred
+    return {"count": len(targets), "mean": mean, "scatter": scatter.ravel()}

@@ -156,7 +156,7 @@ class Series:
         position = F.col("position")
         own_block = whole_div(position - 1, self.block_rows)
         last_borrower = whole_div(F.least(position + self.margin, F.col("series_rows")) - 1, self.block_rows)
-        numbered = _numbered(rows, self.keys, self.order)
+        numbered = _numbered(rows.drop("position", "series_rows"), self.keys, self.order)
         copied = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
         return copied.withColumns({"_tie": position, "_own": F.col("_block") == own_block})
 
