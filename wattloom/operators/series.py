@@ -9,6 +9,7 @@ running sums, totals) is carried between blocks in tables with one row per block
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class Series:
     def columns(self) -> list[str]:
         return self.rows.short.columns
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The ordered window of a block. Frames may reach ``margin`` rows back."""
         return Window.partitionBy(*self.keys, "_block").orderBy(*self.order, "_tie")
@@ -120,11 +121,11 @@ class Series:
         kept = self.rows.union().where(F.col("position") > F.col("_block") * self.block_rows - context)
         return kept.withColumnRenamed("_block", "block").drop("_tie", "_own")
 
-    @property
+    @cached_property
     def _block_so_far(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, 0)
 
-    @property
+    @cached_property
     def _entire_block(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.clock import week_number
 from wattloom.sources.tables import empty_table
-from wattloom.workspace import children, stage
+from wattloom.workspace import numbers_in
 
 
 @dataclass(frozen=True)
@@ -30,17 +30,18 @@ class WeeklyTable:
 
     def read(self, weeks: Collection[int] | None = None) -> DataFrame:
         """The rows of the given weeks, or of all. The files of other weeks are not even listed."""
-        stored = {name for name in children(self.spark, self.path) if name.startswith("week=")}
-        chosen = stored if weeks is None else stored & {f"week={week}" for week in weeks}
+        stored = numbers_in(self.spark, f"{self.path}/week=*")
+        chosen = stored if weeks is None else stored.intersection(weeks)
         schema = ", ".join([self.schema, *(f"{name} bigint" for name in self.folders)])
         if not chosen:
             return empty_table(self.spark, schema).drop("week")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(chosen))).drop("week")
+        return reader.parquet(*(f"{self.path}/week={week}" for week in sorted(chosen))).drop("week")
 
     def write(self, rows: DataFrame) -> None:
         """Replace every folder that ``rows`` has rows for."""
-        by_week = rows.withColumn("week", self._week).select(*self._columns, *self.folders).hint("rebalance", "week")
+        columns = [*StructType.fromDDL(self.schema).names, *self.folders]
+        by_week = rows.withColumn("week", self._week).select(columns).hint("rebalance", "week")
         writer = by_week.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).parquet(self.path)
 
@@ -53,10 +54,6 @@ class WeeklyTable:
     def _week(self) -> Column:
         return week_number(F.col(self.time).cast("timestamp_ntz"))
 
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
 
 class Journal(WeeklyTable):
     """Everything received so far, by week and by the ``batch`` that brought it."""
@@ -65,9 +62,8 @@ class Journal(WeeklyTable):
 
     def append(self, rows: DataFrame, batch: int) -> set[int]:
         """Record a batch, replacing an earlier attempt at it, and return the weeks that it touches."""
-        kept = stage(rows.select(*self._columns))
-        self.write(kept.withColumn("batch", F.lit(batch)))
-        return {row[0] for row in kept.select(self._week).distinct().collect()}
+        self.write(rows.withColumn("batch", F.lit(batch)))
+        return numbers_in(self.spark, f"{self.path}/week=*/batch={batch}")
 
     def distinct(self, weeks: Collection[int]) -> DataFrame:
         """The rows of the given weeks, each once however many batches brought it."""

@@ -1,5 +1,6 @@
 """Shared storage for intermediate tables, and the few file-system checks that resumable jobs need."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -94,10 +95,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it doesn't exist."""
-    file_system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+def numbers_in(spark: SparkSession, pattern: str) -> set[int]:
+    """The numbers that existing files or folders have in place of the pattern's one ``*``."""
+    file_system, path = _locate(spark, pattern)
+    number = re.compile(rf"(-?[0-9]+){re.escape(pattern.rpartition('*')[2])}\Z")
+    return {int(number.search(entry.getPath().toString())[1]) for entry in file_system.globStatus(path) or ()}
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
