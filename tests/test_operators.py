@@ -2,6 +2,7 @@
 
 import math
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -23,7 +24,7 @@ from wattloom.plans.profiles import daily_load_peaks, load_box_statistics
 from wattloom.plans.quality import load_gap_runs, load_outlier_readings
 from wattloom.sources.archive import region_list, standardise
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
-from wattloom.workspace import stage
+from wattloom.workspace import shared_folder, stage
 
 
 def plan_of(rows) -> str:
@@ -169,3 +170,10 @@ def test_the_feeds_bulky_remarks_are_not_read(spark, sample):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stage(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    """The session stands in for one on a cluster, and is made up for the test."""
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)

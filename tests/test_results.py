@@ -1,7 +1,9 @@
 """Every job against its SQL statement: on the sample, on awkward tables with low size limits, and on no rows at all."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,35 +16,52 @@ UNSTATED = [name for name in jobs() if name not in (*STATED, "score_saved")]
 
 SESSIONS = {"sample": "spark", "awkward": "cramped", "empty": "spark"}
 
+# Tables that jobs write beside their result, with the rows that each should have given that result.
+SIDE_TABLES = {
+    "weather_feature_table_build": ("features", len),
+    "file_backfill_merge": ("series", len),
+    "window_scaler_parameters": ("scaler", len),
+    "weather_mean_imputation": ("means", lambda result: result.region.nunique()),
+    "reading_validation": ("quarantine", lambda result: result.num_rows[result.verdict != "ok"].sum()),
+}
+
 
 @pytest.fixture(scope="module")
-def outcomes(request):
+def outcomes(request, tmp_path_factory):
     """The selected cases, started side by side: on tables this small one job keeps only one core busy."""
 
-    def run(name, spark, data_dir):
-        result = jobs()[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    def run(job, output, spark, data_dir):
+        result = job(spark, data_dir, *([str(output)] if "output" in signature(job).parameters else []))
+        rows = result.toArrow()
+        return SimpleNamespace(rows=rows, output=output, plan=result._jdf.queryExecution().executedPlan().toString())
+
+    def start(name, data):
+        inputs = map(request.getfixturevalue, (SESSIONS[data], data))
+        return pool.submit(run, jobs()[name], tmp_path_factory.mktemp(name), *inputs)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (name, data): pool.submit(run, name, *map(request.getfixturevalue, (SESSIONS[data], data)))
-        for name, data in ((case["name"], case["data"]) for case in cases)
-    }
+    yield {case: start(*case) for case in dict.fromkeys((test["name"], test["data"]) for test in selected)}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", SESSIONS)
 def test_result_equals_its_statement(request, outcomes, name, data):
-    rows, plan = outcomes[name, data].result()
-    assert_same_rows(rows, stated(name, request.getfixturevalue(data)))
-    assert rows.num_rows > 0 or data == "empty"
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    outcome = outcomes[name, data].result()
+    assert_same_rows(outcome.rows, stated(name, request.getfixturevalue(data)))
+    assert outcome.rows.num_rows > 0 or data == "empty"
+    assert not any(step in outcome.plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
 @pytest.mark.parametrize("data", ["empty"])
 def test_estimate_or_model_accepts_empty_tables(outcomes, name, data):
-    rows, _ = outcomes[name, data].result()
-    assert rows.num_rows == (64 if name == "sampled_correlation_heatmap" else 0)
+    assert outcomes[name, data].result().rows.num_rows == (64 if name == "sampled_correlation_heatmap" else 0)
+
+
+@pytest.mark.parametrize("name", SIDE_TABLES)
+@pytest.mark.parametrize("data", ["awkward"])
+def test_side_table_agrees_with_the_result(spark, outcomes, name, data):
+    outcome, (table, expected_rows) = outcomes[name, data].result(), SIDE_TABLES[name]
+    assert spark.read.parquet(f"{outcome.output}/{table}").count() == expected_rows(outcome.rows.to_pandas())

@@ -141,6 +141,7 @@ class Examples:
         task: Callable[[np.ndarray, pa.Table, list[dict]], list[dict]],
         columns: str,
         kept: Sequence[str],
+        effort: int = 1,
     ) -> DataFrame:
         """Run ``task(inputs, target rows, its region's facts)`` on every block of the regions that have facts.
 
@@ -159,5 +160,5 @@ class Examples:
             blocks = self.rows.where(F.col("block") != WHOLE).select(*keys).distinct()
             of_cut_regions = facts.join(blocks.select("region").distinct(), "region", "left_semi")
             copies = copies.unionByName(salted_join(blocks, of_cut_regions, ["region"]))
-        left, right = (fan_out(side, *keys, tasks=self.tasks).groupBy(*keys) for side in (self.rows, copies))
+        left, right = (fan_out(side, *keys, tasks=self.tasks * effort).groupBy(*keys) for side in (self.rows, copies))
         return left.cogroup(right).applyInArrow(of_block, schema)

@@ -76,10 +76,11 @@ def read_partitioned(
 
 
 def _in_folders(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    label = F.concat_ws("/", *wanted.columns)
-    labels = wanted.select(label).distinct().limit(_MAX_NAMED_FOLDERS + 1).collect()
+    # In hex the labels need no quoting, so thousands of them can be handed to Spark as one expression.
+    label = f"hex(concat_ws('/', {', '.join(wanted.columns)}))"
+    labels = [row[0] for row in wanted.selectExpr(label).distinct().take(_MAX_NAMED_FOLDERS + 1)]
     if len(labels) <= _MAX_NAMED_FOLDERS:
-        return table.where(label.isin([row[0] for row in labels]))
+        return table.where(f"{label} IN ({', '.join(map(repr, labels))})" if labels else "false")
     # Too many regions to name still share few months, and those keep the scan off the rest of the history.
     pruned = _in_folders(table, wanted.drop(wanted.columns[0])) if len(wanted.columns) > 1 else table
     return pruned.join(wanted.distinct(), wanted.columns, "left_semi")
