@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.columns import quoted
-from wattloom.settings import BROADCAST_ROWS, SERIES_ROWS
+from wattloom.settings import BROADCAST_ROWS, SERIES_ROWS, shuffle_partitions
 from wattloom.workspace import stage
 
-SALTS = 64
+# A key with no more rows than this is never worth salting.
+_MIN_SALT_ROWS = 100
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ("region",), how: str = "left") -> DataFrame:
@@ -23,13 +24,28 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str] = ("region",),
     return _join_counted(rows, facts, facts.count(), keys, how)
 
 
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """Count a narrow stored table, and mark it for a broadcast if it is small and for a shuffle otherwise."""
+    return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS.of(facts.sparkSession) else facts.hint("merge")
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join that deals each key's rows to many tasks and copies its facts to all of them.
+    """Inner or left join that deals the rows of hot keys to several tasks, and copies only those keys' facts.
 
-    Both sides are plain shuffles, which lets adaptive execution split whatever is still too large.
+    A key is hot if it holds more than one shuffle partition's share of the rows. The list of hot keys is therefore
+    shorter than the number of partitions, and safe to broadcast. Counting reads the keys of ``rows`` beforehand.
     """
-    dealt = rows.withColumn("_salt", F.pmod(_row_hash(rows), SALTS))
-    copied = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    key = F.xxhash64(*keys).alias("_key")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    share = max((total or 0) / shuffle_partitions(rows.sparkSession), _MIN_SALT_ROWS)
+    if not total or largest <= share:
+        return rows.join(facts, list(keys), how)
+    hot = sizes.where(F.col("_rows") > share).select("_key", F.ceil(F.col("_rows") / share).alias("_salts"))
+    dealt, copied = (table.select("*", key).join(F.broadcast(hot), "_key", "left") for table in (rows, facts))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = dealt.withColumn("_salt", F.pmod(_row_hash(rows), salts)).drop("_key", "_salts")
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -14,11 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import wattloom
+from wattloom.settings import shuffle_partitions
 
 # Task functions travel with their job, so executors need NumPy and Arrow but no copy of this package.
 cloudpickle.register_pickle_by_value(wattloom)
 
-_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MAX_TASKS_PER_CORE = 12
 
 # The blocks of one key are first merged in this many separate groups.
@@ -33,7 +33,7 @@ def fan_out(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = shuffle_partitions(spark)
     wanted = max(configured, cores) if tasks is None else tasks
     return rows.repartition(min(wanted, max(configured, _MAX_TASKS_PER_CORE * cores)), *keys)
 

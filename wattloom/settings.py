@@ -30,3 +30,9 @@ STREAM_FILES = Limit("spark.wattloom.stream.maxFiles", 1000)
 
 # A stream looks for new files this often and runs until it is stopped. With 0 it ends once no file is waiting.
 STREAM_SECONDS = Limit("spark.wattloom.stream.triggerSeconds", 0)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
