@@ -29,14 +29,17 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     return F.broadcast(facts) if facts.count() <= BROADCAST_ROWS.of(facts.sparkSession) else facts.hint("merge")
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
     """Inner or left join that deals the rows of hot keys to several tasks, and copies only those keys' facts.
 
     A key is hot if it holds more than one shuffle partition's share of the rows. The list of hot keys is therefore
-    shorter than the number of partitions, and safe to broadcast. Counting reads the keys of ``rows`` beforehand.
+    shorter than the number of partitions, and safe to broadcast. The keys of ``rows`` are counted beforehand, unless
+    ``counted_in`` names a column of the facts that already holds those counts.
     """
     key = F.xxhash64(*keys).alias("_key")
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    sizes = (facts.select(key, counted_in) if counted_in else rows.groupBy(key).count()).toDF("_key", "_rows")
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     share = max((total or 0) / shuffle_partitions(rows.sparkSession), _MIN_SALT_ROWS)
     if not total or largest <= share:
