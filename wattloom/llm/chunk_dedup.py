@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.texts import GOLDEN, offsets_of, over_all_cores, text_function
+from wattloom.llm.texts import GOLDEN, binary_cells, offsets_of, over_all_cores, text_function
 from wattloom.operators.joins import salted_join
 from wattloom.workspace import stage
 
@@ -40,8 +40,7 @@ def content_chunks(text: Column | str, mean_bytes: int = 1024) -> Column:
                 if mark - cuts[-1] >= (1 if mark == end else shortest):
                     cuts.append(mark)
             firsts.append(len(cuts) - 1)
-        buffers = [None, pa.py_buffer(np.array(cuts, np.int32)), pa.py_buffer(joined)]
-        return pa.ListArray.from_arrays(firsts, pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+        return pa.ListArray.from_arrays(firsts, binary_cells(np.frombuffer(joined, np.uint8), cuts))
 
     return text_function(of_piece, "array<binary>")(text)
 

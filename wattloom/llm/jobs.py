@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from wattloom.llm import personal_data, secret_scan
 from wattloom.llm.boilerplate import strip_boilerplate
 from wattloom.llm.chunk_dedup import find_copies
+from wattloom.llm.decontamination import report_contamination
 from wattloom.llm.language import identify_languages, learn_languages
 from wattloom.llm.mixing import plan_mix
+from wattloom.llm.near_duplicates import jaccard_components
+from wattloom.llm.quality import score_quality, train_quality
 from wattloom.llm.spans import Rule, of_kinds, spelled_out
-from wattloom.llm.tables import is_held_out, read_documents
+from wattloom.llm.tables import is_held_out, read_benchmark, read_documents, read_training_labels
 from wattloom.llm.texts import text_or_empty
+from wattloom.llm.toxicity import score_toxicity, train_toxicity
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with filters learned from the documents that are not held out."""
     docs = read_documents(spark, data_dir)
-    found = identify_languages(docs, learn_languages(docs.where(~is_held_out())))
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return _with_held_out(identify_languages(docs, learn_languages(docs.where(~is_held_out()))))
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
@@ -27,6 +30,11 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
     return _span_report(secret_scan.scan_versions(read_documents(spark, data_dir), ledger), secret_scan.BASE_RULES)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of at least 0.9 between their 3-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir), width=3, threshold=0.9)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often each document enters a mix in which the sources weigh 1, 2 and 3 in turn."""
     return plan_mix(read_documents(spark, data_dir))
@@ -35,8 +43,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays among those with the very same text."""
     checksum = F.sha2(text_or_empty(), 256).alias("text_sha256")
-    copies = find_copies(read_documents(spark, data_dir), carried=[checksum])
-    return copies.withColumn("n_chunks", F.size("recipe").cast("long")).drop("recipe")
+    return find_copies(read_documents(spark, data_dir), carried=[checksum]).drop("recipe")
 
 
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,27 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(personal_data.find_personal_data(read_documents(spark, data_dir)), personal_data.BASE_RULES)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a network trained on the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    return _with_held_out(score_toxicity(docs, train_toxicity(docs, read_training_labels(spark, data_dir, "toxic"))))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with rules fitted to the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    return _with_held_out(score_quality(docs, train_quality(docs, read_training_labels(spark, data_dir, "quality"))))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document which benchmark items it copies or paraphrases."""
+    return report_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def _with_held_out(predictions: DataFrame) -> DataFrame:
+    return predictions.select("doc_id", is_held_out().alias("held_out"), *predictions.columns[1:])
+
+
 def _span_report(found: DataFrame, base_rules: Sequence[Rule]) -> DataFrame:
     """A count for each base rule, a checksum of those rules' spans, and all spans as text."""
     kinds = [rule.kind for rule in base_rules]

@@ -33,6 +33,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def row_key() -> Column:
+    """A hash that tells documents apart even where an id is null or repeated."""
+    return F.xxhash64("doc_id", text_or_empty()).alias("row_key")
+
+
 def over_all_cores(docs: DataFrame) -> DataFrame:
     """Deal out documents that come in too few splits to keep the cores busy. Large tables stay as they are."""
     return spread(docs, "doc_id")
@@ -71,6 +76,12 @@ def map_pieces(
     return rows.withColumn("text", text_or_empty().cast("binary")).mapInArrow(of_task, schema)
 
 
+def binary_cells(values: np.ndarray, offsets: Sequence[int] | np.ndarray) -> pa.Array:
+    """The bytes of the values between consecutive offsets as one cell each, which Spark moves without unpacking."""
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int32) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that any of their bits can serve as a hash."""
     values = values ^ (values >> 30)
