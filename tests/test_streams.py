@@ -7,16 +7,19 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import HOUR, LAG_HOURS, lag_models, loads_by_region
 from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, folders_of
 from tests.tables import as_table, at, awkward_tables
+from wattloom import workspace
 from wattloom.cli import jobs
-from wattloom.settings import STREAM_FILES, STREAM_SECONDS
+from wattloom.settings import CELL_BUCKETS, CELL_DAYS, STREAM_FILES, STREAM_SECONDS
+from wattloom.sources.cells import Layout
 from wattloom.sources.tables import table_path
 from wattloom.streaming.landing import stream_reading_ingest
-from wattloom.streaming.loads import stream_hourly_load, stream_lag_features
+from wattloom.streaming.loads import read_status, stream_hourly_load, stream_lag_features, stream_region_status
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 STATIC = ("grid_regions", "load_history")
@@ -85,20 +88,51 @@ def test_rows_set_aside_are_written_once(spark, interrupted, awkward):
     assert sorted(quarantine.reading_id) == sorted(typed.reading_id[typed.ts.isna() | typed.load_mw.isna()])
     too_late = spark.read.parquet(f"{interrupted['stream_hourly_load'].result()[1]}/too_late").toPandas()
     is_too_late = (typed.received_at - typed.ts > 48 * HOUR) & typed.load_mw.notna()
-    assert set(too_late.reading_id) == set(typed.reading_id[is_too_late])
+    assert sorted(too_late.reading_id) == sorted(set(typed.reading_id[is_too_late]))
 
 
 @pytest.mark.parametrize(
-    ("stream", "table", "weeks"), [(stream_hourly_load, "hourly", 1), (stream_lag_features, "features", 2)]
+    ("stream", "table", "days", "cells"),
+    [
+        (stream_hourly_load, "hourly", 1, 1),
+        (stream_lag_features, "features", 1, 3),
+        (stream_lag_features, "features", 7, 2),
+    ],
 )
-def test_a_revision_rewrites_only_the_weeks_that_it_reaches(spark, tmp_path, stream, table, weeks):
-    data_dir, output = tmp_path / "data", tmp_path / "out"
-    deliver(data_dir, "load_readings", [(hour, "A", at(hour), str(at(hour)), "10") for hour in range(0, 1200, 24)])
-    stream(spark, str(data_dir), str(output))
-    before = data_files(output / table)
+def test_a_late_reading_rewrites_only_the_cells_that_it_reaches(spark, tmp_path, stream, table, days, cells):
+    session, data_dir, output = spark.newSession(), tmp_path / "data", tmp_path / "out"
+    session.conf.set(CELL_DAYS.key, days)
+    session.conf.set(CELL_BUCKETS.key, 64)
+    places = enumerate((region, at(hour)) for region in "ABC" for hour in range(0, 480, 12))
+    deliver(data_dir, "load_readings", [(number, region, ts, str(ts), "10") for number, (region, ts) in places])
+    stream(session, str(data_dir), str(output))
+    before, journal = data_files(output / table), data_files(output / "readings")
+
     deliver(data_dir, "load_readings", [(5000, "A", at(241), str(at(240)), "99")])
-    stream(spark, str(data_dir), str(output))
-    assert len(folders_of(before)) == 8 and len(folders_of(data_files(output / table) - before)) == weeks
+    revised = stream(spark, str(data_dir), str(output))
+    rewritten = folders_of(data_files(output / table) ^ before)
+    assert len(folders_of(before)) == 3 * {1: 20, 7: 4}[days]
+    assert len(rewritten) == cells and len({Path(folder).name for folder in rewritten}) == 1
+    assert len(data_files(output / "readings") - journal) == len(journal - data_files(output / "readings")) == 1
+    assert_same_rows(revised, stream(spark, str(data_dir)))
+
+
+def test_a_feed_of_many_regions_gets_daily_cells_of_a_few_regions_each(spark, tmp_path):
+    layout = Layout.of(spark, str(tmp_path), lambda: spark.range(3200).selectExpr("string(id) AS region"))
+    assert layout.days == 1 and layout.buckets == pytest.approx(100, rel=0.15)
+
+
+def test_a_stop_while_publishing_leaves_the_previous_status(spark, tmp_path, monkeypatch):
+    data_dir, output = tmp_path / "data", str(tmp_path / "out")
+    deliver(data_dir, "load_readings", [(1, "A", at(0), str(at(0)), "10")])
+    first = stream_region_status(spark, str(data_dir), output).collect()
+    deliver(data_dir, "load_readings", [(1, "A", at(0), str(at(0)), "10"), (2, "A", at(1), str(at(1)), "30")])
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+        stopped.setattr(workspace, "touch", lambda *_: 1 / 0)
+        stream_region_status(spark, str(data_dir), output)
+    assert read_status(spark, output).collect() == first
+    resumed = stream_region_status(spark, str(data_dir), output)
+    assert resumed.select("num_readings", "avg_load").collect() == [(2, 20.0)]
 
 
 def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch(spark, tmp_path):

@@ -7,8 +7,6 @@ around its clock changes. Counting intervals from a fixed origin gives the same
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.functions.numeric import whole_div
-
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_HOURS = 7 * 24
@@ -37,11 +35,6 @@ def hour_number(time: Column) -> Column:
     return whole_hours(time - _origin())
 
 
-def week_number(time: Column) -> Column:
-    """A running count of weeks that begin on Monday."""
-    return whole_div(hour_number(time), WEEK_HOURS).cast("int")
-
-
 def at_second(number: Column) -> Column:
     """The inverse of :func:`second_number`."""
     return _origin() + number.cast("interval second")

@@ -22,8 +22,12 @@ SERIES_ROWS = Limit("spark.wattloom.series.maxRows", 100_000)
 # A lookup table with more rows is joined through a salted shuffle instead of being broadcast.
 BROADCAST_ROWS = Limit("spark.wattloom.broadcast.maxRows", 200_000)
 
-# A task grows trees on at most about this many windows of a series that was cut into blocks.
-TREE_WINDOWS = Limit("spark.wattloom.trees.maxTaskWindows", 250_000)
+# One task trains on a cut series of at most this many windows. Beyond it, Spark adds up the sums of its blocks.
+TASK_WINDOWS = Limit("spark.wattloom.training.maxTaskWindows", 250_000)
+
+# Incremental tables have a folder for every so many days and bucket of regions. With 0 the first run chooses.
+CELL_DAYS = Limit("spark.wattloom.cells.days", 0)
+CELL_BUCKETS = Limit("spark.wattloom.cells.buckets", 0)
 
 # A stream takes at most this many new files of each table into one batch.
 STREAM_FILES = Limit("spark.wattloom.stream.maxFiles", 1000)

@@ -1,21 +1,29 @@
 """Parquet tables in ``region=/year=/month=`` folders."""
 
+import re
 import secrets
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wattloom.sources.tables import empty_table
+from wattloom.workspace import existing
+
 MONTH_FOLDERS = ("region", "year", "month")
 
-# Up to this many wanted folders are named in a partition filter; more are selected with a join.
+# Up to this many wanted folders are opened by name; more are selected with a join.
 _MAX_NAMED_FOLDERS = 10_000
 
 # Codes that survive as folder names everywhere: printable ASCII, not empty and not Spark's name for null.
 _PLAIN_CODE = r"\A(?!~|__HIVE_DEFAULT_PARTITION__\z)[ -~]+\z"
 _ENCODED_CODE = r"\A~(?:[0-9A-F]{2})*+\z"
 
+# The characters that Spark writes as %XX in a partition folder's name.
+_SPARK_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 def folder_name(region: Column) -> Column:
     """A region's code, or ``~`` and its bytes in hex if a file system or Spark would alter it."""
@@ -65,22 +73,38 @@ def publish_by_month(rows: DataFrame, path: str, order: Sequence[str]) -> DataFr
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str | None = None, only: DataFrame | None = None
 ) -> DataFrame:
-    """Read a partitioned table. ``only`` holds values of folder columns and keeps the scan to those folders."""
+    """Read a partitioned table. ``only`` holds values of the leading folder columns; no other folder is listed."""
+    folders, is_exact = ([], True) if only is None else _wanted_folders(spark, path, only)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if only is not None and not folders and schema:
+        return empty_table(spark, schema.toDDL())
+    reader = spark.read.option("basePath", path) if folders else spark.read
     if schema is None:
-        found = spark.read.parquet(path).schema
+        found = reader.parquet(*folders or [path]).schema
         schema = StructType([StructField("region", StringType()) if f.name == "region" else f for f in found])
-    elif isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    table = spark.read.schema(schema).parquet(path).withColumn("region", region_code(F.col("region")))
-    return (table if only is None else _in_folders(table, only)).select(*(f"`{name}`" for name in schema.names))
-
-
-def _in_folders(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    # In hex the labels need no quoting, so thousands of them can be handed to Spark as one expression.
-    label = f"hex(concat_ws('/', {', '.join(wanted.columns)}))"
-    labels = [row[0] for row in wanted.selectExpr(label).distinct().take(_MAX_NAMED_FOLDERS + 1)]
-    if len(labels) <= _MAX_NAMED_FOLDERS:
-        return table.where(f"{label} IN ({', '.join(map(repr, labels))})" if labels else "false")
-    # Too many regions to name still share few months, and those keep the scan off the rest of the history.
-    pruned = _in_folders(table, wanted.drop(wanted.columns[0])) if len(wanted.columns) > 1 else table
-    return pruned.join(wanted.distinct(), wanted.columns, "left_semi")
+    table = reader.schema(schema).parquet(*folders or [path]).withColumn("region", region_code(F.col("region")))
+    if only is not None and not (folders and is_exact):
+        table = table.join(only.distinct(), only.columns, "left_semi")
+    return table.select(*(f"`{name}`" for name in schema.names))
+
+
+def _wanted_folders(spark: SparkSession, path: str, wanted: DataFrame) -> tuple[list[str], bool]:
+    """The wanted folders that exist, and whether they are exactly those.
+
+    Too many regions to name still share few months, and those keep the listing off the rest of the history.
+    """
+    below = F.concat(F.lit(""), *(F.format_string(f"/{name}=%d", name) for name in wanted.columns[1:]))
+    folders = wanted.dropna().select("region", folder_name(F.col("region")), below).distinct()
+    if len(named := folders.take(_MAX_NAMED_FOLDERS + 1)) > _MAX_NAMED_FOLDERS:
+        months = wanted.dropna().select(below).distinct().collect()
+        return existing(spark, path, [f"region=*{rest}" for (rest,) in months]), False
+    patterns = {f"region={name}{rest}" for code, folder, rest in named for name in _spellings(code, folder)}
+    return existing(spark, path, sorted(patterns)), True
+
+
+def _spellings(code: str, folder: str) -> set[str]:
+    """Glob patterns for a region's folder as this library names it, and as plain Spark or Arrow would."""
+    names = {folder, code} if code and not code.startswith(("~", "__")) else {folder}
+    escaped = {_SPARK_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name) for name in names}
+    return {name.replace("}", r"\}") for name in escaped} | {quote(name, safe="") for name in names}

@@ -1,10 +1,43 @@
 """Writers for result tables. Each replaces what an earlier run left at its path."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.tasks import fan_out
 from wattloom.sources.partitioned import folder_name
+from wattloom.workspace import has_content, touch
+
+
+@dataclass(frozen=True)
+class Replacement:
+    """Replaces folders of a table with rows computed from those very folders, safely against a stop.
+
+    The rows are written aside in full to ``pending`` before ``write`` puts them in place. A marker is set while it
+    does, so the next run can finish from that copy.
+    """
+
+    spark: SparkSession
+    pending: str
+    schema: str
+    write: Callable[[DataFrame], None]
+
+    def apply(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self.pending)
+        touch(self.spark, self._marker, b"waiting")
+        self.finish()
+
+    def finish(self) -> None:
+        """Complete a replacement that was begun. Call this before reading the table for the next."""
+        if has_content(self.spark, self._marker):
+            self.write(self.spark.read.schema(self.schema).parquet(self.pending))
+            touch(self.spark, self._marker)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.pending}/_STATE"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

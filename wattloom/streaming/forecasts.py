@@ -9,9 +9,16 @@ from wattloom.operators.grid import on_the_hour, settled_loads
 from wattloom.operators.lags import LAGS
 from wattloom.operators.metrics import MODEL_KEY, evaluate, forecasts_with_actuals, usable_forecasts
 from wattloom.sources.archive import latest_loads, read_archive
+from wattloom.sources.cells import CellTable, Journal, reading_journal
 from wattloom.sources.tables import SCHEMAS
-from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import arrived_readings, load_stream, read_stream, run_stream
+from wattloom.streaming.runner import (
+    arrived_readings,
+    lagged_cells,
+    load_stream,
+    read_stream,
+    run_stream,
+    stream_layout,
+)
 from wattloom.workspace import once, output_folder
 
 _DAILY_METRICS = "region string, model_name string, day date, num_points bigint, bias double, mae double, rmse double"
@@ -23,9 +30,9 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
     The models are saved before the stream first starts, and a resumed stream keeps using them.
     """
     folder = output_folder(spark, output, "stream_next_hour_forecast")
-    journal = reading_journal(spark, folder)
+    journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
     columns = "region string, forecast_ts timestamp_ntz, predicted_mw double"
-    table = WeeklyTable(spark, f"{folder}/forecasts", columns, time="forecast_ts")
+    table = CellTable(spark, f"{folder}/forecasts", columns, journal.layout, time="forecast_ts")
 
     def train() -> None:
         examples = lag_examples(latest_loads(read_archive(spark, data_dir)))
@@ -35,8 +42,8 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
     models = load_models(spark, f"{folder}/models")
 
     def handle(raw: DataFrame, batch: int) -> None:
-        affected = around(journal.append(on_the_hour(arrived_readings(raw)), batch), after=1)
-        table.replace(affected, next_hour_forecasts(settled_loads(journal.read(around(affected, before=1))), models))
+        affected, inputs = lagged_cells(journal.layout, journal.append(on_the_hour(arrived_readings(raw)), batch))
+        table.write(next_hour_forecasts(settled_loads(journal.read(inputs)), models), affected)
 
     run_stream(load_stream(spark, data_dir), folder, handle)
     return table.read()
@@ -45,16 +52,17 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
 def stream_forecast_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each model's daily errors per region in ``daily_metrics``. A reissued forecast replaces the earlier one."""
     folder = output_folder(spark, output, "stream_forecast_monitor")
-    journal = Journal(spark, f"{folder}/forecasts", SCHEMAS["forecast_log"], time="target_ts")
-    actuals = WeeklyTable(spark, f"{folder}/actuals", "region string, ts timestamp_ntz, load_mw double")
-    table = WeeklyTable(spark, f"{folder}/daily_metrics", _DAILY_METRICS, time="day")
+    layout = stream_layout(spark, data_dir, folder, "load_history")
+    journal = Journal(spark, f"{folder}/forecasts", f"{SCHEMAS['forecast_log']}, batch bigint", layout, "target_ts")
+    actuals = CellTable(spark, f"{folder}/actuals", "region string, ts timestamp_ntz, load_mw double", layout)
+    table = CellTable(spark, f"{folder}/daily_metrics", _DAILY_METRICS, layout, time="day")
     once(spark, f"{folder}/_ARRANGED", lambda: actuals.write(latest_loads(read_archive(spark, data_dir))))
 
     def handle(log: DataFrame, batch: int) -> None:
-        weeks = journal.append(usable_forecasts(log), batch)
-        scored = forecasts_with_actuals(journal.read(weeks), actuals.read(weeks))
+        cells = journal.append(usable_forecasts(log), batch)
+        scored = forecasts_with_actuals(journal.read(cells), actuals.read(cells))
         day = F.col("target_ts").cast("date").alias("day")
-        table.replace(weeks, evaluate(scored, [*MODEL_KEY, day], ["bias", "mae", "rmse"]))
+        table.write(evaluate(scored, [*MODEL_KEY, day], ["bias", "mae", "rmse"]))
 
     run_stream(read_stream(spark, data_dir, "forecast_log"), folder, handle)
     return table.read()

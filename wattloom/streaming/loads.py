@@ -3,63 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import HOUR_SECONDS, second_number, week_number
+from wattloom.functions.clock import HOUR_SECONDS, second_number
 from wattloom.functions.numeric import whole_div
-from wattloom.operators.enrich import with_hourly_weather
+from wattloom.operators.enrich import with_hourly_weather, with_region_facts
 from wattloom.operators.grid import bounds, hourly_loads, on_the_hour, settled_loads
 from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
 from wattloom.operators.pooling import part_statistics, pool_parts
+from wattloom.sources.cells import CellTable, Journal, reading_journal
 from wattloom.sources.feeds import is_late, stack_weather, weather_observations
-from wattloom.sources.tables import WEATHER, WEATHER_TABLES, read_table
-from wattloom.sources.weekly import Journal, WeeklyTable, around, reading_journal
-from wattloom.streaming.runner import arrived_readings, load_stream, read_stream, run_stream, set_aside
-from wattloom.workspace import make_folder, output_folder, stage, together
+from wattloom.sources.tables import WEATHER, WEATHER_TABLES, empty_table, read_table
+from wattloom.streaming.runner import (
+    arrived_readings,
+    lagged_cells,
+    load_stream,
+    read_stream,
+    run_stream,
+    set_aside,
+    stream_layout,
+)
+from wattloom.workspace import numbers_in, once, output_folder, together
 
 ACCEPTED_DELAY_HOURS = 48
 
-_STATUS = (
-    "region string, num_readings bigint, avg_load double, min_load double, max_load double, std_load double, "
-    "last_ts timestamp_ntz, last_load_mw double, silent_hours bigint"
-)
-_WEEK_STATUS = (
+_TOTALS = (
     "region string, count bigint, mean double, variance double, least double, greatest double, "
-    "ts timestamp_ntz, load_mw double"
+    "last struct<ts: timestamp_ntz, received_at: timestamp_ntz, reading_id: bigint, load_mw: double>"
 )
 
 
 def stream_hourly_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain each region's hourly mean and extremes in ``hourly``. Readings over 48 hours late go to ``too_late``."""
+    """Maintain each region's hourly mean and extremes in ``hourly``.
+
+    Readings over 48 hours late go to ``too_late``, each once however often it is delivered.
+    """
     folder = output_folder(spark, output, "stream_hourly_load")
-    journal = reading_journal(spark, folder)
+    journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
     columns = _hourly("avg_load", "min_load", "max_load") + ", num_readings bigint"
-    table = WeeklyTable(spark, f"{folder}/hourly", columns)
-
-    def count_in(readings: DataFrame, batch: int) -> None:
-        weeks = journal.append(readings, batch)
-        extremes = F.min("load_mw").alias("min_load"), F.max("load_mw").alias("max_load")
-        table.replace(weeks, hourly_loads(journal.distinct(weeks), *extremes).withColumnRenamed("load_mw", "avg_load"))
+    table = CellTable(spark, f"{folder}/hourly", columns, journal.layout)
 
     def handle(raw: DataFrame, batch: int) -> None:
-        readings, too_late = stage(arrived_readings(raw)), is_late(ACCEPTED_DELAY_HOURS)
-        together(
-            spark,
-            lambda: count_in(readings.where(~too_late), batch),
-            lambda: set_aside(readings.where(too_late), f"{folder}/too_late", batch),
-        )
+        readings, too_late = journal.read(journal.append(arrived_readings(raw), batch)), is_late(ACCEPTED_DELAY_HOURS)
+        extremes = F.min("load_mw").alias("min_load"), F.max("load_mw").alias("max_load")
+        hourly = hourly_loads(readings.where(~too_late), *extremes).withColumnRenamed("load_mw", "avg_load")
+        refused = readings.where(too_late & (F.col("batch") == batch)).drop("batch")
+        together(spark, lambda: table.write(hourly), lambda: set_aside(refused, f"{folder}/too_late", batch))
 
     run_stream(load_stream(spark, data_dir), folder, handle)
     return table.read()
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the lag features in ``features`` current. A late or revised load also revises the week that follows it."""
+    """Keep the lag features in ``features`` current. A late or revised load revises the hours that look back on it."""
     folder = output_folder(spark, output, "stream_lag_features")
-    journal = reading_journal(spark, folder)
-    table = WeeklyTable(spark, f"{folder}/features", _hourly("load_mw", *LAG_FEATURES))
+    journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
+    table = CellTable(spark, f"{folder}/features", _hourly("load_mw", *LAG_FEATURES), journal.layout)
 
     def handle(raw: DataFrame, batch: int) -> None:
-        affected = around(journal.append(on_the_hour(arrived_readings(raw)), batch), after=1)
-        table.replace(affected, with_clock_lags(settled_loads(journal.read(around(affected, before=1)))))
+        affected, inputs = lagged_cells(journal.layout, journal.append(on_the_hour(arrived_readings(raw)), batch))
+        table.write(with_clock_lags(settled_loads(journal.read(inputs))), affected)
 
     run_stream(load_stream(spark, data_dir), folder, handle)
     return table.read()
@@ -71,9 +72,10 @@ def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None =
     The four feeds run as one query, so they share a checkpoint and never write the table at the same time.
     """
     folder = output_folder(spark, output, "stream_weather_join")
-    loads = reading_journal(spark, folder)
-    weather = Journal(spark, f"{folder}/weather", "measure string, station_id bigint, ts timestamp_ntz, value double")
-    table = WeeklyTable(spark, f"{folder}/joined", _hourly("load_mw", *WEATHER))
+    loads = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
+    observed = "measure string, station_id bigint, ts timestamp_ntz, value double, batch bigint"
+    weather = Journal(spark, f"{folder}/weather", observed, loads.layout, key="station_id", repeats_count=True)
+    table = CellTable(spark, f"{folder}/joined", _hourly("load_mw", *WEATHER), loads.layout)
     register = read_table(spark, data_dir, "grid_regions")
 
     def handle(raw: DataFrame, batch: int) -> None:
@@ -83,8 +85,10 @@ def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None =
             lambda: loads.append(arrived_readings(raw.where(is_load)), batch),
             lambda: weather.append(weather_observations(raw.where(~is_load)), batch),
         )
-        weeks = of_loads | of_weather
-        table.replace(weeks, with_hourly_weather(hourly_loads(loads.distinct(weeks)), weather.read(weeks), register))
+        news = weather.read(of_weather).where(F.col("batch") == batch).select("station_id", F.col("ts").cast("date"))
+        readings = loads.read(of_loads | loads.cells_of(news.distinct().join(register, "station_id")))
+        observations = weather.read(weather.cells_of(with_region_facts(readings, register, "station_id")))
+        table.write(with_hourly_weather(hourly_loads(readings), observations, register))
 
     stations = stack_weather({measure: read_stream(spark, data_dir, name) for measure, name in WEATHER_TABLES.items()})
     run_stream(load_stream(spark, data_dir).unionByName(stations, allowMissingColumns=True), folder, handle)
@@ -92,42 +96,54 @@ def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_region_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish after each batch, in ``status``, every region's load statistics, latest reading and hours of silence."""
+    """Publish after each batch every region's load statistics, latest reading and hours of silence.
+
+    A batch adds its new readings to the previous totals. It writes to the one of two slots under ``status`` that is
+    not in use, and marks it only when it is complete, so ``read_status`` always finds a whole summary.
+    """
     folder = output_folder(spark, output, "stream_region_status")
-    journal = reading_journal(spark, folder)
-    weekly = WeeklyTable(spark, f"{folder}/weekly", _WEEK_STATUS)
-    status = make_folder(spark, f"{folder}/status")
+    journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
+
+    def publish(raw: DataFrame, batch: int) -> None:
+        new = journal.read(journal.append(arrived_readings(raw), batch)).where(F.col("batch") == batch)
+        last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw")).alias("last")
+        parts = _totals(spark, folder).unionByName(new.groupBy("region").agg(*part_statistics("load_mw"), last))
+        totals = pool_parts(parts, ["region"], F.max("last").alias("last")).select(parts.columns)
+        totals.write.mode("overwrite").parquet(_slot(folder, batch))
 
     def handle(raw: DataFrame, batch: int) -> None:
-        weeks = journal.append(arrived_readings(raw), batch)
-        weekly.replace(weeks, _week_status(journal.distinct(weeks)))
-        _pooled_status(weekly.read()).write.mode("overwrite").parquet(status)
+        once(spark, f"{_slot(folder, batch)}/_batch_{batch}", lambda: publish(raw, batch))
 
     run_stream(load_stream(spark, data_dir), folder, handle)
-    return spark.read.schema(_STATUS).parquet(status)
-
+    return read_status(spark, folder)
 
-def _hourly(*measures: str) -> str:
-    return ", ".join(["region string", "ts timestamp_ntz", *(f"{name} double" for name in measures)])
-
-
-def _week_status(readings: DataFrame) -> DataFrame:
-    last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw"))
-    by_week = readings.groupBy("region", week_number(F.col("ts")))
-    return by_week.agg(*part_statistics("load_mw"), last["ts"].alias("ts"), last["load_mw"].alias("load_mw"))
 
-
-def _pooled_status(weeks: DataFrame) -> DataFrame:
-    _, newest = bounds(weeks, second_number(F.col("ts")))
-    count, last = F.col("count"), [F.max("ts").alias("last_ts"), F.max_by("load_mw", "ts").alias("last_load_mw")]
-    return pool_parts(weeks, ["region"], *last).select(
+def read_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete summary in the output folder of ``stream_region_status``."""
+    totals, count = _totals(spark, folder), F.col("count")
+    _, newest = bounds(totals, second_number(F.col("last.ts")))
+    return totals.select(
         "region",
         count.alias("num_readings"),
         F.col("mean").alias("avg_load"),
         F.col("least").alias("min_load"),
         F.col("greatest").alias("max_load"),
         F.sqrt(F.try_divide(F.col("variance") * count, count - 1)).alias("std_load"),
-        "last_ts",
-        "last_load_mw",
-        whole_div(F.lit(newest) - second_number(F.col("last_ts")), HOUR_SECONDS).alias("silent_hours"),
+        F.col("last.ts").alias("last_ts"),
+        F.col("last.load_mw").alias("last_load_mw"),
+        whole_div(F.lit(newest) - second_number(F.col("last.ts")), HOUR_SECONDS).alias("silent_hours"),
     )
+
+
+def _hourly(*measures: str) -> str:
+    return ", ".join(["region string", "ts timestamp_ntz", *(f"{name} double" for name in measures)])
+
+
+def _slot(folder: str, batch: int) -> str:
+    return f"{folder}/status/slot_{batch % 2}"
+
+
+def _totals(spark: SparkSession, folder: str) -> DataFrame:
+    if published := numbers_in(spark, f"{folder}/status/slot_*/_batch_*"):
+        return spark.read.schema(_TOTALS).parquet(_slot(folder, max(published)))
+    return empty_table(spark, _TOTALS)

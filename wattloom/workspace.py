@@ -3,10 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import compress
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of its iterations in the shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """Where a job publishes: the caller's folder, else a new one in the shared folder."""
     return output.rstrip("/") if output else f"{shared_folder(spark)}/wattloom/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, uniquely named folder in the shared folder. It is removed with its scope, or when the application ends."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
+    """A new, uniquely named folder in the shared folder.
+
+    It is removed with the current scope if it is ``scoped`` and there is one, and otherwise when the application ends.
+    """
     folder = make_folder(spark, output_folder(spark, None, "scratch"))
     file_system, path = _locate(spark, folder)
-    if (scope := _SCOPE.get(None)) is None:
+    if not scoped or (scope := _SCOPE.get(None)) is None:
         file_system.deleteOnExit(path)
     else:
         scope.callback(file_system.delete, path, True)
@@ -57,28 +54,52 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, scoped: bool = True) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage, where they outlive any executor."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(spark, scoped)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply ``step`` to its own stored result until it gives None, and return the last result.
+
+    What a step has stored is removed once the next one is done, so neither lineage nor storage grows with the steps.
+    """
+    state, kept = stage(start), ExitStack()
+    while True:
+        with kept, ExitStack() as scope:
+            context = copy_context()
+            context.run(_SCOPE.set, scope)
+            if (following := context.run(step, state)) is None:
+                return stage(state)
+            state, kept = context.run(stage, following), scope.pop_all()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def existing(spark: SparkSession, root: str, patterns: Sequence[str]) -> list[str]:
+    """The paths of those glob patterns below ``root`` that match anything. A plain name is looked up, not listed."""
+    (file_system, _), as_path = _locate(spark, root), spark._jvm.org.apache.hadoop.fs.Path
+    paths = [f"{root}/{pattern}" for pattern in patterns]
+    with ThreadPoolExecutor(min(len(paths) // 100 + 1, 32)) as pool:
+        return list(compress(paths, pool.map(lambda path: bool(file_system.globStatus(as_path(path))), paths)))
+
+
+def touch(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create or replace a small marker file, and its folder if need be."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as file:
+        file.write(content)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty marker file, and its folder if need be."""
+def has_content(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
-    file_system.create(path, True).close()
+    return file_system.exists(path) and file_system.getFileStatus(path).getLen() > 0
 
 
 def once(spark: SparkSession, marker: str, action: Callable[[], object]) -> None:
@@ -96,7 +117,7 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 
 
 def numbers_in(spark: SparkSession, pattern: str) -> set[int]:
-    """The numbers that existing files or folders have in place of the pattern's one ``*``."""
+    """The numbers that existing files or folders have in place of the pattern's last ``*``."""
     file_system, path = _locate(spark, pattern)
     number = re.compile(rf"(-?[0-9]+){re.escape(pattern.rpartition('*')[2])}\Z")
     return {int(number.search(entry.getPath().toString())[1]) for entry in file_system.globStatus(path) or ()}
