@@ -7,7 +7,7 @@ import pytest
 
 from tests.tables import awkward_tables, steady_tables, write_tables
 from wattloom.session import build_session
-from wattloom.settings import BROADCAST_ROWS, SERIES_ROWS
+from wattloom.settings import BROADCAST_ROWS, SERIES_ROWS, TASK_WINDOWS
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +41,19 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark):
+    """A session in which a region of a few hundred rows is too large to be trained in one task."""
+    session = spark.newSession()
+    session.conf.set(SERIES_ROWS.key, "300")
+    session.conf.set(TASK_WINDOWS.key, "250")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

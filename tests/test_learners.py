@@ -7,12 +7,13 @@ import pytest
 from tests.brute_force import ridge
 from wattloom.models.examples import WindowShape
 from wattloom.models.fitted import attempt
-from wattloom.models.growing import Bins, grow, tree_values
+from wattloom.models.growing import Bins, Sample, left_sums, tree_values
 from wattloom.models.linear import solve
 from wattloom.models.moments import mean_squared_error, pooled
 from wattloom.models.network import Network, gru, lstm
 from wattloom.models.specs import Boosted, Forest, Linear
 from wattloom.models.stopping import best_round, has_stalled
+from wattloom.models.trees import grow_in_task
 
 
 @pytest.fixture
@@ -30,6 +31,11 @@ def moments_of(inputs, targets):
     return {"count": len(values), "mean": values.mean(axis=0), "scatter": scatter.ravel()}
 
 
+def grow(inputs, targets, spec, part=0, parts=1):
+    bins, terms = Bins.of(inputs, np.abs(targets).max()), range(1 + part, 1 + spec.trees, parts)
+    return grow_in_task(bins, bins.codes(inputs), np.arange(len(inputs)), targets / bins.unit, spec, terms)
+
+
 def depth_of(tree, node=0):
     return 0 if tree["left"][node] == node else 1 + max(depth_of(tree, tree[side][node]) for side in ("left", "right"))
 
@@ -64,7 +70,7 @@ def test_lasso_meets_the_conditions_of_an_optimum(problem, penalty):
 def test_a_stump_takes_the_best_of_all_splits():
     random = np.random.default_rng(1)
     inputs, targets = random.integers(8, size=(600, 5)).astype(float), random.normal(size=600)
-    (stump,) = grow(Bins(inputs), targets, Boosted(trees=1, rate=1.0, depth=1))
+    (stump,) = grow(inputs, targets, Boosted(trees=1, rate=1.0, depth=1))
     sides = [inputs[:, column] <= threshold for column in range(5) for threshold in range(7)]
     least = min(targets[left].var() * left.sum() + targets[~left].var() * (~left).sum() for left in sides)
     assert np.sum((tree_values(stump, inputs) - targets) ** 2) == pytest.approx(least)
@@ -76,7 +82,7 @@ def test_a_stump_takes_the_best_of_all_splits():
 )
 def test_trees_keep_their_limits_and_learn(problem, spec, depth, leaves):
     inputs, targets = problem
-    trees = list(grow(Bins(inputs[:300]), targets[:300], spec))
+    trees = list(grow(inputs[:300], targets[:300], spec))
     assert len(trees) == spec.trees
     assert all(depth_of(tree) <= depth and len(tree["value"]) < 2 * leaves for tree in trees)
     assert np.std(sum(tree_values(tree, inputs[300:]) for tree in trees) - targets[300:]) < 0.25 * targets.std()
@@ -84,12 +90,32 @@ def test_trees_keep_their_limits_and_learn(problem, spec, depth, leaves):
 
 def test_a_forest_is_the_same_however_it_is_dealt(problem):
     inputs, targets = problem
-    bins, spec = Bins(inputs), Forest(7, depth=3)
-    dealt = [tree for part in range(3) for tree in grow(bins, targets, spec, part, 3)]
-    whole = grow(bins, targets, spec)
+    spec = Forest(7, depth=3)
+    dealt = [tree for part in range(3) for tree in grow(inputs, targets, spec, part, 3)]
+    whole = grow(inputs, targets, spec)
     np.testing.assert_allclose(*(sum(tree_values(tree, inputs) for tree in trees) for trees in (dealt, whole)))
 
 
+def test_histograms_of_blocks_add_up_exactly():
+    random = np.random.default_rng(4)
+    inputs, targets, numbers = random.normal(size=(20_000, 3)), random.normal(size=20_000), np.arange(20_000)
+    bins = Bins.of(inputs, np.abs(targets).max())
+
+    def histogram(part):
+        sample = Sample(bins.codes(inputs[part]), numbers[part], targets[part] / bins.unit, Forest(1, depth=1), 1)
+        return left_sums(sample.codes, sample.tallies, sample.rows(1), bins.firsts, len(bins.edges))
+
+    np.testing.assert_array_equal(sum(map(histogram, np.array_split(numbers, 7))), histogram(numbers))
+
+
+def test_every_tree_of_a_forest_draws_from_every_part_of_a_long_region():
+    for first in (1, 10**6, 10**10):
+        numbers, nothing = np.arange(first, first + 2000), np.zeros((2000, 1))
+        drawn = [Sample(nothing, numbers, nothing[:, 0], Forest(80, depth=12), term).rows(1) for term in range(1, 81)]
+        assert all(len(rows) / 2000 == pytest.approx(1 - 1 / np.e, abs=0.05) for rows in drawn)
+        assert len(set(np.concatenate(drawn))) == 2000
+
+
 @pytest.mark.parametrize("network", [Network(lstm, gates=4, features=3), Network(gru, gates=3, features=3)])
 def test_network_gradient_equals_finite_differences(network):
     random = np.random.default_rng(2)
@@ -97,7 +123,7 @@ def test_network_gradient_equals_finite_differences(network):
     weights += random.normal(0, 0.05, len(weights))
 
     def run(values):
-        return network.run(values, windows, np.random.default_rng(3))
+        return network.run(values, windows, np.random.default_rng(3).random((network.droppable, 5)))
 
     outputs, gradient_of = run(weights)
     for direction in random.normal(size=(10, len(weights))):

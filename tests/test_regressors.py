@@ -1,6 +1,7 @@
 """The classical regressors: linear ones against brute force, trees and the search by held-out accuracy."""
 
 import json
+from datetime import date
 
 import numpy as np
 import pytest
@@ -11,15 +12,16 @@ from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, only_file, read_csv_folder
 from tests.tables import at, steady_tables, write_tables
 from wattloom.models.fitted import forecast, load_models
-from wattloom.models.search import fit_models, search_models
+from wattloom.models.search import CANDIDATES, fit_leaders, search_models
 from wattloom.models.specs import REGRESSORS, Boosted, Forest, Linear
+from wattloom.models.trees import fit_trees
 from wattloom.operators.windows import TWO_WAY
 from wattloom.plans import regressors
 from wattloom.plans.serving import saved_model_scoring, score_saved
-from wattloom.settings import SERIES_ROWS, TREE_WINDOWS
 from wattloom.sources.archive import read_archive
 from wattloom.sources.partitioned import with_month, write_by_month
 from wattloom.sources.tables import read_table
+from wattloom.workspace import stage
 
 
 def assert_beats_the_previous_load(forecasts, data_dir):
@@ -101,15 +103,33 @@ def test_trees_beat_the_previous_load(spark, steady, tmp_path, name):
     assert all(sorted(numbers) == list(range(81)) for _, numbers in terms.groupby("region").term)
 
 
-def test_regions_too_large_for_a_task_are_trained_across_the_cluster(spark, steady):
-    session = spark.newSession()
-    session.conf.set(SERIES_ROWS.key, "400")
-    session.conf.set(TREE_WINDOWS.key, "250")
-    specs = {"dealt": Forest(20, depth=5), "forest": Forest(4, depth=5), "boosted": Boosted(4, rate=0.5, leaves=17)}
-    train, test = regressors.regression_examples(read_archive(session, steady), steady).split(TWO_WAY)
-    forecasts = forecast(test, fit_models(train, specs)).toPandas()
-    for name in specs:
-        assert_beats_the_previous_load(forecasts[forecasts.model_name == name], steady)
+def test_trees_from_merged_block_histograms_equal_those_of_one_task(spark, small_tasks, steady):
+    specs = {
+        "forest": Forest(22, depth=4),
+        "deep": Boosted(3, rate=0.5, depth=3, row_share=0.9, input_share=0.9),
+        "leafwise": Boosted(1, rate=1.0, leaves=31, row_share=0.9, min_leaf=5),
+    }
+
+    def fitted(session):
+        train, test = regressors.regression_examples(read_archive(session, steady), steady).split(TWO_WAY)
+        models = stage(fit_trees(train, specs))
+        return train, models.where("region = 'LONG' AND term > 0").toPandas(), forecast(test, models).toArrow()
+
+    (train, trees, forecasts), (*_, expected) = fitted(small_tasks), fitted(spark)
+    assert sorted(row.region for row in train.by_size()[1].sizes().collect()) == ["LONG", "MID"]
+    assert_same_rows(forecasts, expected, tolerance=1e-9)
+    assert [len(values) for values in trees.value[trees.model_name == "leafwise"]] == [2 * 31 - 1]
+    for _, of_model in forecasts.to_pandas().groupby("model_name"):
+        assert_beats_the_previous_load(of_model, steady)
+
+
+def test_each_region_refits_only_its_own_leader(spark, steady):
+    train, _ = regressors.regression_examples(read_archive(spark, steady), steady).split(TWO_WAY)
+    chosen = [("FLAT", "random_forest"), ("LONG", "ridge_30"), ("MID", "boosted"), ("a/\xc9", "linear")]
+    models = fit_leaders(train, spark.createDataFrame(chosen, ["region", "model_name"]))
+    terms = sorted(models.groupBy("region", "model_name").count().collect())
+    assert terms == [(*leader, count) for leader, count in zip(chosen, (81, 1, 81, 1))]
+    assert REGRESSORS.items() <= CANDIDATES.items()
 
 
 def test_search_forecasts_with_its_best_candidate(spark, steady, tmp_path):
@@ -130,10 +150,12 @@ def test_search_starts_no_trees_once_its_time_is_up(spark, sample):
 def test_regional_job_publishes_all_models_and_reports_what_it_skips(spark, tmp_path, caplog):
     tables = steady_tables()
     tables["load_history"] += [(10_000 + hour, "HUGE", at(hour), 1e200 * (hour == 3)) for hour in range(300)]
+    short = [f"TINY{number}" for number in range(25)]
+    tables["load_history"] += [(20_000 + number, region, at(0), 1.0) for number, region in enumerate(short)]
     data_dir, archive, output = write_tables(tmp_path / "data", **tables), f"{tmp_path}/archive", tmp_path / "out"
     write_by_month(with_month(read_table(spark, data_dir, "load_history"), "ts"), archive, ["ts"])
 
-    regions = ["LONG", "FLAT", "HUGE", "THIRTEEN", "NOWHERE"]
+    regions = ["LONG", "FLAT", "HUGE", "THIRTEEN", "NOWHERE", *short]
     metrics = regressors.regional_model_job(spark, data_dir, str(output), archive=archive, regions=regions).toPandas()
     long, flat, huge = (metrics[metrics.region == region].set_index("model_name") for region in regions[:3])
     assert len(metrics) == 24 and set(long.index) == {*REGRESSORS, "search"}
@@ -143,11 +165,16 @@ def test_regional_job_publishes_all_models_and_reports_what_it_skips(spark, tmp_
     assert np.isnan(huge.rmse["ridge"]) and huge.rmse["boosted"] == 0
     for message in ("absent regions: NOWHERE", "train on: THIRTEEN", "ridge of region HUGE failed"):
         assert message in caplog.text
+    reasons = dict.fromkeys(["THIRTEEN", *short], "too_short") | {"NOWHERE": "absent"}
+    assert sorted(spark.read.parquet(f"{output}/skipped").collect()) == sorted(reasons.items())
 
     best = long.index[long.is_best][0]
     report = json.loads(only_file(output / "reports/json/region=LONG", "*.json").read_text())
     assert report["best_model"]["name"] == best and report["data_summary"]["sequences_created"] == 1288
     assert {name: scores["rmse"] for name, scores in report["model_performance"].items()} == long.rmse.to_dict()
+    listed = read_csv_folder(output / "candidates").query("region == 'LONG' and model_rank == 1")
+    assert report["search_leader"] == listed.model_name.item()
+    assert abs((date.fromisoformat(report["project_info"]["run_date"]) - date.today()).days) <= 1
     assert f"{best} (best)" in only_file(output / "reports/html/region=LONG", "*.htm").read_text()
     first = read_csv_folder(output / "first_forecasts/region=LONG")
     assert first.groupby("model_name").step.agg(list).to_dict() == dict.fromkeys({best, "search"}, list(range(1, 201)))

@@ -4,9 +4,10 @@ A flattened window repeats every row a dozen times or more. Spark therefore stor
 in blocks of bounded size, and a task sees the windows of its block as a view on those rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from wattloom.operators.joins import salted_join
 from wattloom.operators.series import WHOLE, Series
 from wattloom.operators.tasks import fan_out, first_values, matrix, records, result_type
 from wattloom.operators.windows import predictor_names, share_of, split_label
+from wattloom.settings import TASK_WINDOWS
 from wattloom.workspace import stage
 
 # Training a region takes long. Spread over this many times the usual tasks, two regions seldom hash to the same one.
@@ -93,6 +95,17 @@ class Examples:
         """Apply a step that treats all rows of a block alike, such as a lookup by region."""
         return replace(self, rows=step(self.rows))
 
+    def by_size(self) -> tuple["Examples", "Examples | None"]:
+        """The regions that one task can train on, and the larger ones if there are any."""
+        fits = (F.col("block") == WHOLE) | (F.col("windows") <= TASK_WINDOWS.of(self.rows.sparkSession))
+        large = self.where(~fits)
+        return self.where(fits), large if self.is_cut and not large.rows.isEmpty() else None
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """``region`` and ``block`` of all blocks of the cut regions."""
+        return stage(self.rows.where(F.col("block") != WHOLE).select("region", "block").distinct(), scoped=False)
+
     def split(self, shares: dict[str, Fraction]) -> list["Examples"]:
         """Each region's leading shares of windows and then the rest, every part numbered from 1 again."""
         count, start, parts = F.col("windows"), F.lit(0), []
@@ -138,7 +151,7 @@ class Examples:
     def per_block_with(
         self,
         facts: DataFrame,
-        task: Callable[[np.ndarray, pa.Table, list[dict]], list[dict]],
+        task: Callable[[np.ndarray, pa.Table, list[dict]], Iterable[dict]],
         columns: str,
         kept: Sequence[str],
         effort: int = 1,
@@ -157,8 +170,6 @@ class Examples:
 
         copies = facts.withColumn("block", F.lit(WHOLE).cast("bigint"))
         if self.is_cut:
-            blocks = self.rows.where(F.col("block") != WHOLE).select(*keys).distinct()
-            of_cut_regions = facts.join(blocks.select("region").distinct(), "region", "left_semi")
-            copies = copies.unionByName(salted_join(blocks, of_cut_regions, ["region"]))
+            copies = copies.unionByName(salted_join(self.blocks, facts, ["region"]))
         left, right = (fan_out(side, *keys, tasks=self.tasks * effort).groupBy(*keys) for side in (self.rows, copies))
         return left.cogroup(right).applyInArrow(of_block, schema)

@@ -1,54 +1,156 @@
-"""Growing regression trees on the bounded set of windows that one task holds."""
+"""The two small steps of growing a tree: summing one block's windows by bin, and choosing splits from such sums.
+
+Sums are whole numbers, so those of separate blocks add up exactly. Bins and samples are hashed from a window's number
+in its region. A tree is therefore the same however its region is cut. Nodes are numbered from 1, and the children of
+node ``n`` are ``2n`` and ``2n + 1``.
+"""
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from wattloom.models.specs import SEED, TREE_BINS, Boosted, Forest, Trees
+from wattloom.functions.hashing import uniform_draws
+from wattloom.models.specs import SEED, TREE_BINS, Forest, Trees
+
+# The quantile bins of a region come from about this many of its windows.
+_BIN_WINDOWS = 20_000
+
+# Loads are counted in units of 2 ** -27 of the region's largest.
+_LOAD_BITS = 27
 
-# Histograms are summed over this many windows at a time, which keeps the work in the processor's cache.
+# Within a slab of windows, one 64-bit tally holds both a count, in its low bits, and a sum.
+_SLAB, _COUNT_BITS = 8192, 16
+
+# Tallies are added up for this many windows at a time, which keeps the work in the processor's cache.
 _CHUNK = 128
 
+# The chances that a bootstrap sample holds a window at most 0, 1, ... 6 times.
+_BOOTSTRAP = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(7)])
+
 
+@dataclass(frozen=True)
 class Bins:
-    """Inputs replaced by quantile bins. Bins are numbered through all inputs, and each is a possible split."""
-
-    def __init__(self, inputs: np.ndarray):
-        ranks = np.arange(1, TREE_BINS + 1) * (len(inputs) - 1) // TREE_BINS
-        edges = [np.unique(np.sort(values)[ranks]) for values in inputs.T]
-        self.inputs = inputs
-        self.threshold = np.concatenate(edges)
-        self.input = np.repeat(np.arange(len(edges)), [len(upper) for upper in edges])
-        self.firsts = self.input.searchsorted(range(len(edges)))
-        self.codes = np.empty(inputs.shape, np.min_scalar_type(len(self.input)))
-        for index, upper in enumerate(edges):
-            self.codes[:, index] = self.firsts[index] + upper.searchsorted(inputs[:, index])
-
-    def left_sums(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For every split, the sum of the values of those ``rows`` that it sends left."""
-        sums = np.zeros(len(self.input))
-        sums[self.firsts[1:]] = -values[rows].sum()
-        for start in range(0, len(rows), _CHUNK):
-            chunk = rows[start : start + _CHUNK]
-            np.add.at(sums, self.codes[chunk].ravel().astype(np.intp), values[chunk].repeat(len(self.firsts)))
-        return sums.cumsum()
-
-
-def grow(bins: Bins, targets: np.ndarray, spec: Trees, part: int = 0, parts: int = 1) -> Iterator[dict]:
-    """Trees whose predictions add up to the model's. A forest can be grown in several ``parts``."""
-    count, width = bins.codes.shape
-    for number in range(part, spec.trees, parts):
-        random = np.random.default_rng([SEED, number])
-        if isinstance(spec, Forest):
-            copies = np.bincount(random.integers(count, size=count), minlength=count)
-            tree = _tree(bins, targets, copies, np.ones(width, bool), spec)
-        else:
-            copies = random.permutation(count) < spec.row_share * count
-            tree = _tree(bins, targets, copies, random.permutation(width) < spec.input_share * width, spec)
-            targets = targets - tree_values(tree, bins.inputs)
-        yield tree
+    """A region's bins, numbered through all inputs: their upper ``edges`` and each input's first. Also its unit."""
+
+    edges: np.ndarray
+    firsts: np.ndarray
+    unit: float
+
+    @staticmethod
+    def samples(numbers: np.ndarray, windows: int) -> np.ndarray:
+        """Which of a region's windows its bins are taken from."""
+        return uniform_draws(numbers, SEED) * windows < _BIN_WINDOWS
+
+    @classmethod
+    def of(cls, sampled: np.ndarray, largest_load: float) -> "Bins":
+        ranks = np.arange(1, TREE_BINS) * (len(sampled) - 1) // TREE_BINS
+        edges = [np.append(np.setdiff1d(np.sort(values)[ranks], values.max()), np.inf) for values in sampled.T]
+        firsts = np.cumsum([0, *map(len, edges[:-1])])
+        return cls(np.concatenate(edges), firsts, math.ldexp(1, math.frexp(max(largest_load, 1))[1] - _LOAD_BITS))
+
+    def codes(self, inputs: np.ndarray) -> np.ndarray:
+        codes = np.empty(inputs.shape, np.min_scalar_type(len(self.edges)))
+        for index, upper in enumerate(np.split(self.edges, self.firsts[1:])):
+            codes[:, index] = self.firsts[index] + upper.searchsorted(inputs[:, index])
+        return codes
+
+    def in_loads(self, tree: dict) -> dict:
+        """A tree over codes and units as one over the inputs and loads themselves."""
+        return tree | {"threshold": self.edges[tree["threshold"]], "value": tree["value"] * self.unit}
+
+
+class Split(NamedTuple):
+    """A node's best split, with the count and sum of all its windows and of those that go left."""
+
+    gain: float
+    input: int
+    bin: int
+    size: float
+    total: float
+    left_size: float
+    left_total: float
+
+
+class Sample:
+    """The windows of one block that tree ``number`` has drawn, as they fall down the ``splits`` found so far."""
+
+    def __init__(self, codes: np.ndarray, numbers: np.ndarray, residuals: np.ndarray, spec: Trees, number: int):
+        draws = uniform_draws(numbers, SEED, number)
+        copies = _BOOTSTRAP.searchsorted(draws) if isinstance(spec, Forest) else draws < spec.row_share
+        self.codes, self.splits = codes, {}
+        self.tallies = copies * ((np.rint(residuals).astype(np.int64) << _COUNT_BITS) + 1)
+        self._rows = {1: np.flatnonzero(copies)}
+
+    def rows(self, node: int) -> np.ndarray:
+        if node not in self._rows:
+            above, split = self.rows(node // 2), self.splits[node // 2]
+            goes_left = self.codes[above, split.input] <= split.bin
+            self._rows |= {node & ~1: above[goes_left], node | 1: above[~goes_left]}
+        return self._rows[node]
+
+
+def left_sums(codes: np.ndarray, tallies: np.ndarray, rows: np.ndarray, firsts: np.ndarray, bins: int) -> np.ndarray:
+    """The histogram of some rows: for every bin, the count and the sum of those that a split after it sends left."""
+    sums = np.zeros((2, bins))
+    for start in range(0, len(rows), _SLAB):
+        slab = rows[start : start + _SLAB]
+        packed, own = np.zeros(bins, np.int64), tallies[slab]
+        packed[firsts[1:]] = -own.sum()
+        for at in range(0, len(slab), _CHUNK):
+            places = codes.take(slab[at : at + _CHUNK], axis=0).ravel().astype(np.intp)
+            np.add.at(packed, places, own[at : at + _CHUNK].repeat(len(firsts)))
+        packed = packed.cumsum()
+        sums[0] += packed & (1 << _COUNT_BITS) - 1
+        sums[1] += packed >> _COUNT_BITS
+    return sums
+
+
+def withheld_bins(spec: Trees, number: int, firsts: np.ndarray, bins: int) -> np.ndarray:
+    """The bins of the inputs that tree ``number`` may not split on."""
+    is_withheld = np.random.default_rng([SEED, number]).permutation(len(firsts)) >= spec.input_share * len(firsts)
+    return np.flatnonzero(is_withheld.repeat(np.diff(firsts, append=bins)))
+
+
+def best_split(sums: np.ndarray, firsts: np.ndarray, withheld: np.ndarray, min_leaf: int) -> Split:
+    """The split of a node's histogram that lowers the squared error most; of equals the first. Its gain may be 0."""
+    counts, totals = sums
+    size, total = sums[:, -1].tolist()
+    balance = counts * (size - counts)
+    balance[balance < max(min_leaf * (size - min_leaf), min_leaf**2)] = np.inf
+    gains = (totals * size - counts * total) ** 2 / balance
+    gains[withheld] = 0
+    best = int(gains.argmax())
+    gain, of_input = gains.item(best) / max(size, 1), int(firsts.searchsorted(best, "right")) - 1
+    return Split(gain, of_input, best, size, total, counts.item(best), totals.item(best))
+
+
+def grow(spec: Trees, split_of: Callable[[int], Split | None]) -> dict:
+    """The tree over codes and units that the nodes' best splits give. A node whose split is unknown stays a leaf."""
+    sizes, taken, waiting = {1: (0, 0)}, {}, []
+
+    def offer(node: int) -> None:
+        if split := split_of(node):
+            sizes[node] = split.size, split.total
+            if split.gain > 0:
+                heapq.heappush(waiting, (-split.gain if spec.leaves else 0, -node, split))
+
+    offer(1)
+    while waiting:
+        _, negated, split = heapq.heappop(waiting)
+        node = -negated
+        taken[node] = split
+        sizes[2 * node] = split.left_size, split.left_total
+        sizes[2 * node + 1] = split.size - split.left_size, split.total - split.left_total
+        if len(taken) + 1 == spec.leaves:
+            break
+        for child in (2 * node, 2 * node + 1):
+            if node.bit_length() != spec.depth and sizes[child][0] >= 2 * spec.min_leaf:
+                offer(child)
+    return _as_arrays(sizes, taken, spec.rate)
 
 
 def tree_values(tree: dict, inputs: np.ndarray) -> np.ndarray:
@@ -60,42 +162,11 @@ def tree_values(tree: dict, inputs: np.ndarray) -> np.ndarray:
     return tree["value"][node]
 
 
-def _tree(bins: Bins, targets: np.ndarray, copies: np.ndarray, is_eligible: np.ndarray, spec: Trees) -> dict:
-    """One tree on a sample that holds each row ``copies`` times, splitting on the eligible inputs only."""
-    leaves, weight = (spec.leaves, spec.rate) if isinstance(spec, Boosted) else (None, 1 / spec.trees)
-    weighted, is_offered = copies * targets, is_eligible[bins.input]
-    # One histogram serves for two: the nearest whole number of a sum counts its rows, and the rest adds their targets.
-    unit = 4 * np.abs(weighted).sum() or 1.0
-    tallies = copies + weighted / unit
-    nodes, waiting = [], []
-
-    def add_leaf(rows: np.ndarray, sums: np.ndarray, depth: int) -> int:
-        index, size = len(nodes), copies[rows].sum()
-        mean = weighted[rows].sum() / size
-        nodes.append({"input": 0, "threshold": 0.0, "left": index, "right": index, "value": weight * mean})
-        if depth != spec.depth and size >= 2 * spec.min_leaf and (targets[rows] != targets[rows[0]]).any():
-            counts = np.rint(sums)
-            balance = counts * (size - counts)
-            gains = (sums - counts * (1 + mean / unit)) ** 2 / np.maximum(balance, 1)
-            gains *= is_offered & (balance >= spec.min_leaf * (size - spec.min_leaf))
-            if gains[best := gains.argmax()] > 0:
-                urgency = size * gains[best] if leaves else index
-                heapq.heappush(waiting, (-urgency, index, best, rows, sums, depth + 1))
-        return index
-
-    sample = np.flatnonzero(copies)
-    add_leaf(sample, bins.left_sums(sample, tallies), 0)
-    while waiting and len(nodes) < 2 * (leaves or math.inf) - 1:
-        _, index, split, rows, sums, depth = heapq.heappop(waiting)
-        goes_left = bins.codes[rows, bins.input[split]] <= split
-        sides = {"left": rows[goes_left], "right": rows[~goes_left]}
-        small, large = sorted(sides, key=lambda side: len(sides[side]))
-        # Only the smaller side is counted; the larger one's sums are what remains of the parent's.
-        counted = sums if depth == spec.depth else bins.left_sums(sides[small], tallies)
-        nodes[index] |= {
-            "input": bins.input[split],
-            "threshold": bins.threshold[split],
-            small: add_leaf(sides[small], counted, depth),
-            large: add_leaf(sides[large], sums - counted, depth),
-        }
-    return {name: np.array([node[name] for node in nodes]) for name in nodes[0]}
+def _as_arrays(sizes: Mapping[int, tuple[float, float]], taken: Mapping[int, Split], rate: float) -> dict:
+    place = {node: index for index, node in enumerate(sizes)}
+    links = [
+        (taken[node].input, taken[node].bin, place[2 * node], place[2 * node + 1]) if node in taken else (0, 0, at, at)
+        for node, at in place.items()
+    ]
+    values = np.array([rate * total / max(size, 1) for size, total in sizes.values()])
+    return dict(zip(("input", "threshold", "left", "right"), np.array(links).T.copy()), value=values)

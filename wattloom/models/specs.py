@@ -13,12 +13,13 @@ class Linear:
     """Least squares with a free intercept, on unscaled inputs.
 
     ``ridge`` weighs the squared weights against the summed squared error, and ``lasso`` the absolute weights
-    against half the mean squared error.
+    against half the mean squared error. The inputs at the places in ``without`` get no weight.
     """
 
     ridge: float = 0.0
     lasso: float = 0.0
     iterations: int = 500
+    without: tuple[int, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,14 @@ class Forest:
     depth: int
     min_leaf: int = 20
 
+    leaves = None
+    input_share = 1.0
+
+    @property
+    def rate(self) -> float:
+        """The weight of each tree."""
+        return 1 / self.trees
+
 
 @dataclass(frozen=True)
 class Boosted:

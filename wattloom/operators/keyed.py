@@ -11,7 +11,7 @@ from wattloom.settings import SERIES_ROWS
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Up to this many long keys are singled out by name; with more, all keys are treated as long.
+# Up to this many long keys are singled out by name; with more, all keys take the careful plan, to the same result.
 _MAX_NAMED_KEYS = 1000
 
 

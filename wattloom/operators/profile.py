@@ -27,10 +27,10 @@ def log_overview(table: DataFrame, rows: int = 5) -> None:
 
 def log_regions(regions: DataFrame, problem: str) -> None:
     """Warn of the first few regions in a table that lists all those with some problem."""
-    names = [row.region for row in regions.select("region").distinct().limit(_LOGGED_NAMES + 1).collect()]
+    names = [row.region for row in regions.select("region").distinct().orderBy("region").take(_LOGGED_NAMES + 1)]
     if names:
         more = " and more" if len(names) > _LOGGED_NAMES else ""
-        log.warning("%s: %s%s", problem, ", ".join(sorted(names)[:_LOGGED_NAMES]), more)
+        log.warning("%s: %s%s", problem, ", ".join(names[:_LOGGED_NAMES]), more)
 
 
 def load_summary(value: str = "load_mw") -> list[Column]:

@@ -90,6 +90,19 @@ def map_records(rows: DataFrame, step: Callable[[dict], Iterable[dict]], columns
     return rows.mapInArrow(of_batches, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[Iterator[dict]], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Stream the records of each group, whose first key is the region, into records with ``region`` and ``columns``."""
+    schema, arrow = result_type(rows, ["region"], columns)
+
+    def of_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = step(record for batch in batches for record in records(batch))
+        yield pa.RecordBatch.from_pylist([{"region": key[0].as_py(), **record} for record in found], arrow)
+
+    return rows.groupBy(*keys).applyInArrow(of_group, schema)
+
+
 def merge_blocks(partials: DataFrame, keys: Sequence[str], merge: Callable[[dict, dict], dict]) -> DataFrame:
     """Reduce array-valued results per ``block`` to one record per key with an associative ``merge``.
 
