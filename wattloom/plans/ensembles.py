@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.models.changes import CHANGE_REACH, EARLIER_CHANGES, changed, daily_shape, with_changes
+from wattloom.models.changes import CHANGE_REACH, EARLIER_CHANGES, MAX_CHANGE, changed, daily_shape, with_changes
 from wattloom.models.examples import Examples, WindowShape
 from wattloom.models.fitted import forecast, save_models
 from wattloom.models.search import fit_models
@@ -27,25 +27,23 @@ from wattloom.sources.sinks import publish, write_csv
 from wattloom.sources.tables import read_table
 from wattloom.workspace import output_folder, stage
 
-# The largest markets get a daily shape of their own; the others, and unlisted regions, share the common one.
-_SHAPED_MARKETS = 8
 
-
-def pooled_region_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pooled_region_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, max_change: float = MAX_CHANGE
+) -> DataFrame:
     """Every region's test period as forecast by one model of all regions, which also serves short and new ones.
 
-    The MLlib pipeline is saved under ``model``, beside the ``mappings`` that number its markets.
+    It learns from every training target, with changes of load winsorised at ``max_change``. Each market adds a daily
+    shape of its own to the common one. The MLlib pipeline is saved under ``model``, beside the ``mappings`` that number
+    its markets. Without any training target there is no model, and the previous load is repeated.
     """
     folder = output_folder(spark, output, "pooled_region_forecast")
-    targets = _pooled_targets(spark, data_dir)
+    targets = _pooled_targets(spark, data_dir, max_change)
     is_train = F.col("split") == "train"
     mappings = publish(fit_categories(targets.where(is_train), ["market"]), f"{folder}/mappings")
     shape = daily_shape(F.col("ts"))
-    rows = with_indexes(targets, mappings, category_sizes(mappings, ["market"])).withColumns(
-        {"market_slot": F.least("market_index", F.lit(_SHAPED_MARKETS)), **shape}
-    )
-    # A load that doesn't move was filled in or is stuck, and says nothing about demand.
-    train, test = rows.where(is_train & (F.col("change") != 0)), rows.where(~is_train)
+    rows = with_indexes(targets, mappings, category_sizes(mappings, ["market"])).withColumns(shape)
+    train, test = rows.where(is_train), rows.where(~is_train)
     if train.isEmpty():
         scored = test.withColumn("prediction", F.lit(0.0))
     else:
@@ -81,10 +79,10 @@ def stacked_forecast_blend(spark: SparkSession, data_dir: str, output: str | Non
     return forecast(test, blends).select("region", "target_ts", "actual_mw", "predicted_mw", "mean_forecast_mw")
 
 
-def _pooled_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pooled_targets(spark: SparkSession, data_dir: str, max_change: float) -> DataFrame:
     """Every target with its ``split``, market and holiday flag, and its own and earlier changes of load."""
     loads = read_archive(spark, data_dir).select("row_id", "region", "ts", "load_mw")
-    lagged = with_changes(fill_from_neighbours(archive_series(loads, CHANGE_REACH))).done()
+    lagged = with_changes(fill_from_neighbours(archive_series(loads, CHANGE_REACH)), max_change).done()
     targets = lagged.where(window_number(REGRESSION_ROWS) > 0).select(
         "row_id",
         "region",
@@ -102,10 +100,10 @@ def _pooled_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pooled_learner(shape: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
-            OneHotEncoder(inputCol="market_slot", outputCol="market_vector", handleInvalid="keep"),
+            OneHotEncoder(inputCol="market_index", outputCol="market_vector", handleInvalid="keep"),
             VectorAssembler(inputCols=shape, outputCol="shape"),
             Interaction(inputCols=["market_vector", "shape"], outputCol="market_shape"),
             VectorAssembler(inputCols=[*EARLIER_CHANGES, "shape", "market_shape"], outputCol="features"),
-            LinearRegression(labelCol="change", regParam=1e-4, solver="normal"),
+            LinearRegression(labelCol="change", regParam=1e-4),
         ]
     )
