@@ -12,9 +12,11 @@ from tests.comparison import assert_same_rows, stated
 from tests.tables import ODD_CODES, at, write_tables
 from wattloom.functions.numeric import finite, safe_round
 from wattloom.operators.columns import coerce_numeric, numeric_features, pick_target
+from wattloom.operators.distribution import with_standard_score
 from wattloom.operators.fill import fill_backward, fill_forward
+from wattloom.operators.frames import sequence_frame
 from wattloom.operators.grid import complete_grid
-from wattloom.operators.joins import lookup, salt_hot_groups
+from wattloom.operators.joins import lookup, salt_hot_groups, salted_join
 from wattloom.operators.lags import with_row_lags
 from wattloom.operators.series import Series
 from wattloom.operators.windows import sliding_windows
@@ -22,7 +24,8 @@ from wattloom.plans.correlations import neighbour_region_correlation
 from wattloom.plans.preparation import load_fill_forward_backward
 from wattloom.plans.profiles import daily_load_peaks, load_box_statistics
 from wattloom.plans.quality import load_gap_runs, load_outlier_readings
-from wattloom.sources.archive import region_list, standardise
+from wattloom.settings import SERIES_ROWS
+from wattloom.sources.archive import read_archive, region_list, standardise
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
 from wattloom.workspace import shared_folder, stage
 
@@ -66,6 +69,23 @@ def test_no_block_outgrows_its_size_even_where_times_are_equal(sparse):
     assert len(sizes) == 31 and sizes["count"].max() == series.block_rows + 3 == 103
 
 
+@pytest.mark.parametrize("partitions", ["7", "32"])
+def test_a_cut_constant_series_has_no_standard_score(spark, partitions):
+    session = spark.newSession()
+    session.conf.set(SERIES_ROWS.key, "400")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(20 * 3003).selectExpr("id", "string(id % 20) AS region", "0.1d * (1 + id % 20) AS load_mw")
+    scored = with_standard_score(Series.of(rows, ["id"]), "load_mw", "score").done()
+    assert scored.agg(F.count("*"), F.count("score")).first() == (20 * 3003, 0)
+
+
+def test_a_cut_frame_reads_and_shuffles_its_rows_once(small_tasks, steady):
+    plan = plan_of(sequence_frame(read_archive(small_tasks, steady), None).rows.long)
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+    assert sum("FileScan" in line and "row_id" in line for line in plan.splitlines()) == 1
+
+
 def test_a_filtered_series_can_be_numbered_again(sparse):
     known = Series.of(sparse, ["id"]).by_key().map(lambda rows: rows.dropna(subset="value"))
     numbered = Series.of(known, ["id"]).done().select("id", "position", "series_rows")
@@ -104,7 +124,7 @@ def test_text_columns_become_numbers_only_if_they_hold_any(spark):
 def test_target_is_the_first_present_of_its_usual_names(spark):
     rows = [("A", str(at(0)), "1", "2"), ("A", "noon", "3", "4")]
     table = spark.createDataFrame(rows, ["region", "timestamp", "value", "load_scaled"])
-    assert standardise(table).select("ts", "load_mw").collect() == [(at(0), 2.0)]
+    assert standardise(table).select("ts", "load_mw").collect() == [(at(0), 2.0), (None, 4.0)]
     with pytest.raises(ValueError, match="no target column"):
         standardise(table.drop("value", "load_scaled"))
 
@@ -131,6 +151,15 @@ def test_a_lookup_is_broadcast_only_below_its_limit(cramped):
         assert joined.agg(F.count("*"), F.count("fact")).first() == (100, 20 * count)
 
 
+@pytest.mark.parametrize(("key", "is_salted"), [("id % 300", False), ("if(id < 1000, 0, nullif(id % 300, 1))", True)])
+def test_a_join_is_salted_only_if_a_key_is_hot(cramped, key, is_salted):
+    rows = cramped.range(3000).selectExpr(f"{key} AS region", "id")
+    facts = cramped.range(200).selectExpr("id AS region", "-id AS fact")
+    joined = salted_join(rows, facts, ["region"], "left")
+    assert ("_salt" in plan_of(joined)) == is_salted
+    assert_same_rows(joined, rows.join(facts, "region", "left"))
+
+
 def test_only_hot_groups_are_salted(cramped):
     rows = cramped.range(3000).selectExpr("id", "CASE WHEN id < 10 THEN 'calm' WHEN id < 2010 THEN 'hot' END AS region")
     dealt, copied = salt_hot_groups(rows, region_list(cramped, ["calm", "hot", "idle"]), ["region"])
@@ -140,12 +169,15 @@ def test_only_hot_groups_are_salted(cramped):
 
 
 def test_only_the_requested_folders_are_read(spark, tmp_path):
-    rows = spark.createDataFrame([(code, at(0)) for code in (*ODD_CODES, "BROKEN")], "region string, ts timestamp_ntz")
+    codes = (*ODD_CODES, "*", "{a,b}", "[x]\\", "^:#")
+    rows = spark.createDataFrame([(code, at(0)) for code in (*codes, "BROKEN")], "region string, ts timestamp_ntz")
     write_by_month(with_month(rows, "ts"), str(tmp_path), ["ts"])
     # The damage is made up for the test: reading this file would fail.
     next(tmp_path.glob("region=BROKEN/*/*/*.parquet")).write_text("not Parquet")
-    loaded = read_partitioned(spark, str(tmp_path), with_month(rows, "ts").schema, only=region_list(spark, ODD_CODES))
-    assert sorted(loaded.select("region", "ts").collect()) == sorted((code, at(0)) for code in ODD_CODES)
+    loaded = read_partitioned(spark, str(tmp_path), only=region_list(spark, [*codes, "ABSENT"]))
+    assert sorted(loaded.select("region", "ts").collect()) == sorted((code, at(0)) for code in codes)
+    assert len(loaded.inputFiles()) == len(codes)
+    assert not read_partitioned(spark, str(tmp_path), loaded.schema, region_list(spark, ["ABSENT"])).inputFiles()
 
 
 def test_too_many_folders_to_name_are_still_narrowed_by_month(spark, tmp_path):
@@ -155,7 +187,8 @@ def test_too_many_folders_to_name_are_still_narrowed_by_month(spark, tmp_path):
     # The damage is made up for the test: reading this file would fail.
     next(tmp_path.glob("region=0/*/month=3/*.parquet")).write_text("not Parquet")
     wanted = spark.range(20_000).selectExpr("string(id) AS region", "2024 AS year", "2 AS month")
-    assert read_partitioned(spark, str(tmp_path), rows.schema, only=wanted).collect() == [("0", at(0), 2024, 2)]
+    loaded = read_partitioned(spark, str(tmp_path), rows.schema, only=wanted)
+    assert loaded.collect() == [("0", at(0), 2024, 2)] and all("month=2" in file for file in loaded.inputFiles())
 
 
 @pytest.mark.parametrize("job", [load_gap_runs, load_fill_forward_backward, load_outlier_readings, load_box_statistics])

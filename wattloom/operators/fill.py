@@ -27,7 +27,7 @@ def fill_from_neighbours(series: Series, column: str = "load_mw", if_empty: str
         raise ValueError(f"if_empty must be 'zero' or 'drop', not {if_empty!r}")
     own = F.col(column)
     first_known = F.min_by(own, F.when(own.isNotNull(), F.col("position")))
-    known = series.with_last_known("earlier_value", own).with_totals({"first_value": first_known})
+    known = series.with_totals({"first_value": first_known}).with_last_known("earlier_value", own)
     if if_empty == "drop":
         known = known.keep_series(F.col("first_value").isNotNull())
     how = (

@@ -9,6 +9,7 @@ from wattloom.operators.enrich import with_holiday_flag
 from wattloom.operators.fill import fill_from_neighbours, fill_with_constant, fill_with_means
 from wattloom.operators.lags import LAG_FEATURES, LAG_REACH, with_row_lags
 from wattloom.operators.series import Series
+from wattloom.sources.archive import with_measures
 from wattloom.sources.tables import WEATHER
 
 _CALENDAR = ("is_weekend", "year", "month", "hour", "dayofweek", *CYCLIC)
@@ -59,8 +60,7 @@ def regression_frame(archive: DataFrame, holidays: DataFrame | None, context: in
 def sequence_frame(archive: DataFrame, holidays: DataFrame | None, context: int = 0) -> Series:
     """The frame of the sequence models, with regional means for unknown features. Regions without loads drop out."""
     measured = [*WEATHER, *(["is_holiday"] if holidays is None else [])]
-    table = archive.withColumns({name: F.lit(None) for name in measured if name not in archive.columns})
-    typed = as_numbers(table, measured).select("row_id", "region", "ts", "load_mw", *measured)
+    typed = with_measures(archive, measured).select("row_id", "region", "ts", "load_mw", *measured)
     series = lagged_loads(typed, context, if_empty="drop")
     dated = _with_holidays(series, holidays).with_columns(calendar_parts(F.col("ts"), "hour", "dow", "is_weekend"))
     interactions = {

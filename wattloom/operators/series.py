@@ -4,7 +4,8 @@
 that it has counted and found short. A long series is numbered through a range shuffle, which balances even
 rows with equal times, and cut into blocks of equal size. Each block borrows a margin of rows from the block
 before it, so that lags and rolling frames come out right inside it. What reaches further back (fills,
-running sums, totals) is carried between blocks in tables with one row per block.
+running sums, totals) is carried between blocks in tables with one row per block. Those are stored when they
+are made, so the rows themselves are read and shuffled into their blocks once, however many steps follow.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import whole_div
-from wattloom.operators.joins import lookup
+from wattloom.operators.joins import broadcast_if_small, lookup
 from wattloom.operators.keyed import KeyedRows, Step
 from wattloom.settings import SERIES_ROWS
 from wattloom.workspace import stage
@@ -143,7 +144,8 @@ class Series:
         self, name: str, in_block: Column, carried: Callable[[DataFrame], DataFrame], with_carry: Column
     ) -> "Series":
         def over_blocks(rows: DataFrame) -> DataFrame:
-            joined = rows.join(carried(rows.where("_own")), [*self.keys, "_block"], "left")
+            summary = broadcast_if_small(stage(carried(rows.where("_own"))))
+            joined = rows.join(summary, [*self.keys, "_block"], "left")
             return joined.withColumn(name, with_carry).drop("_carry")
 
         return self.map_rows(lambda rows: rows.withColumn(name, in_block), over_blocks)

@@ -47,7 +47,10 @@ def eda_tables_job(
 
 
 def pooled_profile(table: DataFrame) -> dict[str, DataFrame]:
-    """The seven profile tables by name, each with its item in the first column. The patterns share one scan."""
+    """The seven profile tables by name, each with its item in the first column. The patterns share one scan.
+
+    Rows whose time can't be read count like all others, and make up the null item of each pattern.
+    """
     rows = standardise(table)
     by_hour = rows.groupBy(hour_start(F.col("ts")).alias("ts"))
     sums = by_hour.agg(F.sum("load_mw").alias("total"), F.count("load_mw").alias("n"))

@@ -1,16 +1,19 @@
 """The hourly archive that profiles and models read: ``load_history``, or any partitioned feature table."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import is_finite
-from wattloom.operators.columns import as_numbers, first_present, pick_target
+from wattloom.operators.columns import as_numbers, first_present, pick_target, quoted
 from wattloom.sources.feeds import read_holidays
 from wattloom.sources.partitioned import read_partitioned
 from wattloom.sources.tables import WEATHER, table_path
 
+log = logging.getLogger(__name__)
+
 TIME_COLUMNS = ("ts", "timestamp")
 
 
@@ -27,8 +30,11 @@ def open_archive(
 def read_archive(
     spark: SparkSession, data_dir: str, folder: str | None = None, regions: Sequence[str] | None = None
 ) -> DataFrame:
-    """The archive of :func:`open_archive` in standard form."""
-    return standardise(open_archive(spark, data_dir, folder, regions))
+    """The archive of :func:`open_archive` in standard form. Rows without a time are counted, reported and left out."""
+    rows, is_timed = standardise(open_archive(spark, data_dir, folder, regions)), F.col("ts").isNotNull()
+    if folder is not None and (untimed := rows.where(~is_timed).count()):
+        log.warning("Left out %d rows of %s whose time can't be read", untimed, folder)
+    return rows.where(is_timed)
 
 
 def holidays_for(archive: DataFrame, data_dir: str) -> DataFrame | None:
@@ -44,13 +50,21 @@ def standardise(table: DataFrame) -> DataFrame:
     """Give a table the archive's ``row_id, region, ts, load_mw``; its other columns stay.
 
     The target is the first present of the usual names. It and the weather become finite doubles or null, also
-    when stored as text. Rows without a time drop out, and a table without ``row_id`` is numbered as stored.
+    when stored as text, and a time that can't be read becomes null. A table without ``row_id`` gets a hash of each
+    row's values, so that the order of rows with equal times doesn't depend on the layout of its files.
     """
     time = first_present(table.columns, TIME_COLUMNS, "time column")
+    if "row_id" not in table.columns:
+        hashable = [quoted(name) for name, kind in table.dtypes if "map<" not in kind]
+        table = table.withColumn("row_id", F.xxhash64(*hashable))
     named = table.withColumnsRenamed({time: "ts", pick_target(table): "load_mw"})
     typed = as_numbers(named, [name for name in ("load_mw", *WEATHER) if name in named.columns])
-    timed = typed.withColumn("ts", F.col("ts").try_cast("timestamp_ntz")).where(F.col("ts").isNotNull())
-    return timed if "row_id" in timed.columns else timed.withColumn("row_id", F.monotonically_increasing_id())
+    return typed.withColumn("ts", F.col("ts").try_cast("timestamp_ntz"))
+
+
+def with_measures(archive: DataFrame, names: Sequence[str] = WEATHER) -> DataFrame:
+    """The archive with the named columns as finite doubles; those that it lacks are null."""
+    return as_numbers(archive.withColumns({name: F.lit(None) for name in names if name not in archive.columns}), names)
 
 
 def latest_loads(archive: DataFrame) -> DataFrame:
