@@ -14,7 +14,8 @@ from wattloom.cli import build_parser, jobs, main
 from wattloom.operators import corrections
 from wattloom.operators.corrections import CorrectedArchive
 from wattloom.operators.refresh import RefreshableFeatures
-from wattloom.plans import evaluation, examples, exploration, feature_tables, ingest
+from wattloom.plans import correlations, evaluation, examples, exploration, feature_tables, ingest, profiles
+from wattloom.sources.archive import read_archive
 from wattloom.sources.csv_files import read_holiday_csv, read_load_csv
 from wattloom.sources.feeds import valid_readings
 from wattloom.sources.partitioned import read_partitioned
@@ -170,6 +171,38 @@ def test_every_chart_is_written_per_region(spark, steady, tmp_path):
     assert list(series.rolling_24) == pytest.approx(list(series.load_mw.rolling(24, min_periods=1).mean()))
 
 
+def test_charts_are_drawn_from_a_published_feature_table(spark, sample, tmp_path):
+    table = feature_tables.weather_feature_table_build(spark, sample, str(tmp_path)).toPandas()
+    published, elsewhere = {"archive": f"{tmp_path}/features"}, "no such folder"
+
+    pooled = correlations.weather_load_correlation(spark, elsewhere, **published).where("scope = 'all'").collect()
+    assert len(pooled) == 3 and all(row.corr == pytest.approx(table.load_mw.corr(table[row.measure])) for row in pooled)
+    scatter = profiles.weather_scatter_sample(spark, elsewhere, **published).toPandas()
+    sampled = table.merge(scatter.rename(columns={"ts": "timestamp"}))
+    assert len(sampled) == len(scatter) == pytest.approx(0.02 * len(table), rel=0.25)
+    for a, b, corr in correlations.sampled_correlation_heatmap(spark, elsewhere, **published).collect():
+        assert corr == pytest.approx(sampled[a].corr(sampled[b]))
+    curve = profiles.load_density_curve(spark, elsewhere, **published).toPandas()
+    assert [curve.load_mw.min(), curve.load_mw.max()] == pytest.approx([table.load_mw.min(), table.load_mw.max()])
+
+    main(["feature_table_eda_job", "--archive", published["archive"], "--output", f"{tmp_path}/eda"], spark)
+    charts = {name: read_csv_folder(tmp_path / "eda" / name) for name in ("histogram", "density", "heatmap")}
+    assert list(map(len, charts.values())) == [40, 200, 64] and not (tmp_path / "eda/features").exists()
+    assert charts["histogram"].num_rows.sum() == table.load_mw.count()
+    assert spark.read.parquet(f"{tmp_path}/eda/weather_sample").count() == len(scatter)
+
+
+def test_an_outside_archive_reports_unreadable_times_and_orders_ties_by_value(spark, tmp_path, caplog):
+    rows = [("A", str(at(0)), float(load)) for load in range(9)] + [("A", "noon", 20.0)]
+    orders = []
+    for name, stored in (("forward", rows), ("backward", rows[::-1])):
+        spark.createDataFrame(stored, ["region", "timestamp", "load_mw"]).write.parquet(f"{tmp_path}/{name}")
+        orders.append(read_archive(spark, "", f"{tmp_path}/{name}").orderBy("ts", "row_id").select("load_mw").collect())
+    assert orders[0] == orders[1] and len(orders[0]) == 9 and "Left out 1 rows" in caplog.text
+    exploration.eda_tables_job(spark, "", str(tmp_path), archive=f"{tmp_path}/forward")
+    assert read_csv_folder(tmp_path / "eda_histogram")["count"].sum() == 10
+
+
 def test_reports_rank_models_and_escape_their_names(spark, awkward, tmp_path):
     evaluation.region_report_documents(spark, awkward, str(tmp_path))
     ranked = stated("model_leaderboard", awkward).to_pandas().query("region == 'HOT'").sort_values("model_rank")

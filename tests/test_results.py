@@ -22,6 +22,7 @@ SIDE_TABLES = {
     "file_backfill_merge": ("series", len),
     "window_scaler_parameters": ("scaler", len),
     "weather_mean_imputation": ("means", lambda result: result.region.nunique()),
+    "forecast_log_reconciliation": ("set_aside", lambda result: sum(result.verdict != "scored")),
     "reading_validation": ("quarantine", lambda result: result.num_rows[result.verdict != "ok"].sum()),
 }
 

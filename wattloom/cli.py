@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +24,14 @@ from wattloom.plans import (
     regressors,
     sequences,
     serving,
+    studies,
 )
 from wattloom.session import build_session
 from wattloom.streaming import forecasts, landing, loads
 
 _MODULES = (
     *(ingest, quality, feature_tables, preparation, exploration, profiles, correlations, examples),
-    *(regressors, sequences, ensembles, serving, end_to_end, evaluation, landing, loads, forecasts),
+    *(regressors, sequences, ensembles, serving, studies, end_to_end, evaluation, landing, loads, forecasts),
 )
 
 
@@ -52,41 +55,57 @@ _OPTIONS = {
     "models": {"required": True, "help": "folder of saved models"},
     "horizon": {"type": int, "help": "how many rows after its window a target lies"},
     "epochs": {"type": int, "help": "most epochs to train"},
+    "max_change": {"type": float, "help": "share of load at which a model winsorises hourly changes; inf for none"},
+    "max_weather_step": {"type": float, "help": "size at which a model winsorises steps of the weather; inf for none"},
     "recent_rows": {"type": int, "help": "how many of each region's latest rows to use"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+class Program(NamedTuple):
+    """A command, the modules that hold its jobs, and the settings of the option for each argument of those."""
+
+    name: str
+    about: str
+    modules: Sequence[ModuleType]
+    options: Mapping[str, dict]
+
+
+LOAD_JOBS = Program("wattloom", "Electric load features, profiles and forecasts.", _MODULES, _OPTIONS)
+
+
+def jobs(program: Program = LOAD_JOBS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in program.modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wattloom", description="Electric load features, profiles and forecasts.")
+def build_parser(program: Program = LOAD_JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program.name, description=program.about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(program).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
         command.add_argument("--input", dest="data_dir", default=".", help="folder of the input tables")
         for argument in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{argument.replace('_', '-')}", **_OPTIONS[argument])
+            command.add_argument(f"--{argument.replace('_', '-')}", **program.options[argument])
         command.add_argument("--result", default=None, help="write the returned table here instead of showing its head")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, program: Program = LOAD_JOBS
+) -> None:
+    options = vars(build_parser(program).parse_args(arguments))
     name, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    result = jobs()[name](spark or build_session(f"wattloom {name}"), **options)
+    result = jobs(program)[name](spark or build_session(f"{program.name} {name}"), **options)
     if destination:
         result.write.mode("overwrite").parquet(destination)
     else:

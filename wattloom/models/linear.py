@@ -1,6 +1,6 @@
 """Least squares, ridge and lasso for every region, solved from its moments."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -29,7 +29,7 @@ def linear_terms(moments: dict, specs: Mapping[str, Linear]) -> list[dict]:
 
 def solve(moments: dict, spec: Linear) -> dict:
     """The ``intercept`` and ``weights`` that minimise the spec's objective."""
-    problem = Standardised(moments, spec.ridge)
+    problem = Standardised(moments, spec.ridge, spec.without)
     if spec.lasso:
         return problem.model(_lasso(problem, spec.lasso / problem.scale, spec.iterations))
     if spec.ridge:
@@ -40,10 +40,12 @@ def solve(moments: dict, spec: Linear) -> dict:
 class Standardised:
     """The normal equations ``gram @ solution = goal`` over the inputs that vary, each divided by its ``scale``."""
 
-    def __init__(self, moments: dict, ridge: float = 0.0):
+    def __init__(self, moments: dict, ridge: float = 0.0, without: Sequence[int] = ()):
         products = covariance(moments)
         self.count, self.mean = moments["count"], moments["mean"]
-        self.varying = np.flatnonzero(np.sqrt(products.diagonal()[:-1]) > FLAT * np.maximum(np.abs(self.mean[:-1]), 1))
+        is_used = np.sqrt(products.diagonal()[:-1]) > FLAT * np.maximum(np.abs(self.mean[:-1]), 1)
+        is_used[list(without)] = False
+        self.varying = np.flatnonzero(is_used)
         inputs = products[np.ix_(self.varying, self.varying)] + np.eye(len(self.varying)) * ridge / self.count
         self.scale = np.sqrt(inputs.diagonal())
         self.gram = inputs / np.outer(self.scale, self.scale)

@@ -71,6 +71,12 @@ def pooled(a: dict, b: dict) -> dict:
     return a | {"count": count, "mean": a["mean"] + gap * share, "scatter": scatter}
 
 
+def marginal(moments: dict, places: Sequence[int]) -> dict:
+    """The moments of the values at some places only, the last of which becomes the target."""
+    scatter = moments["scatter"].reshape(len(moments["mean"]), -1)[np.ix_(places, places)]
+    return moments | {"mean": moments["mean"][list(places)], "scatter": scatter.ravel()}
+
+
 def covariance(moments: dict) -> np.ndarray:
     return np.asarray_chkfinite(moments["scatter"]).reshape(len(moments["mean"]), -1) / moments["count"]
 

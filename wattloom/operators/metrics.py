@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.numeric import FLAT, is_finite
-from wattloom.operators.joins import lookup
+from wattloom.functions.numeric import FLAT, finite, is_finite
+from wattloom.operators.joins import lookup, salted_join
 from wattloom.operators.profile import first_rows
+from wattloom.workspace import stage
 
 MODEL_KEY = ("region", "model_name")
 METRICS = ("rmse", "mae", "r2")
@@ -24,10 +25,33 @@ def usable_forecasts(log: DataFrame) -> DataFrame:
 
 def forecasts_with_actuals(log: DataFrame, loads: DataFrame) -> DataFrame:
     """Each model's last usable forecast per hour beside the actual load. ``loads`` has one per region and ``ts``."""
-    last_first = [F.desc("issued_at"), F.desc("forecast_id")]
-    final = first_rows(usable_forecasts(log), [*MODEL_KEY, "target_ts"], last_first, 1, "issue")
-    actuals = loads.select("region", F.col("ts").alias("target_ts"), F.col("load_mw").alias("actual_mw"))
-    return final.join(actuals, ["region", "target_ts"]).select(*MODEL_KEY, "target_ts", "actual_mw", "predicted_mw")
+    scored = _final_forecasts(log).join(_actuals(loads), ["region", "target_ts"])
+    return scored.select(*MODEL_KEY, "target_ts", "actual_mw", "predicted_mw")
+
+
+def reconcile_forecasts(log: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every forecast once, with a ``verdict`` on whether :func:`forecasts_with_actuals` counts it, and why not."""
+    hour, verdict = [*MODEL_KEY, "target_ts"], F.col("verdict")
+    forecasts = stage(log.withColumn("predicted_mw", finite(F.col("predicted_mw"))).distinct())
+    winners = _final_forecasts(log).select(*hour, F.col("forecast_id").alias("winner"))
+    contested = salted_join(forecasts, winners, hour, "left")
+    judged = salted_join(stage(contested), _actuals(loads), ["region", "target_ts"], "left").withColumn(
+        "verdict",
+        F.when(F.isnull("predicted_mw"), "no_value")
+        .when(F.col("issued_at") > F.col("target_ts"), "issued_late")
+        .when(F.col("forecast_id") != F.col("winner"), "superseded")
+        .when(F.isnull("actual_mw"), "no_actual")
+        .otherwise("scored"),
+    )
+    return judged.select(
+        "forecast_id",
+        *hour,
+        verdict,
+        F.when(verdict == "superseded", F.col("winner")).alias("superseded_by"),
+        "predicted_mw",
+        "actual_mw",
+        F.when(verdict == "scored", forecast_error()).alias("error_mw"),
+    )
 
 
 def evaluate(
@@ -77,3 +101,12 @@ def prediction_head(forecasts: DataFrame, models: DataFrame, order: str, count:
     """The first ``count`` forecasts, numbered by ``step``, of the given regions' models."""
     chosen = lookup(forecasts, models.select(*MODEL_KEY), MODEL_KEY, "inner")
     return first_rows(chosen, MODEL_KEY, [order], count, "step")
+
+
+def _final_forecasts(log: DataFrame) -> DataFrame:
+    last_first = [F.desc("issued_at"), F.desc("forecast_id")]
+    return first_rows(usable_forecasts(log), [*MODEL_KEY, "target_ts"], last_first, 1, "issue")
+
+
+def _actuals(loads: DataFrame) -> DataFrame:
+    return loads.select("region", F.col("ts").alias("target_ts"), F.col("load_mw").alias("actual_mw"))

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import hours
 from wattloom.functions.numeric import dot
 from wattloom.models.fitted import load_models, save_models
-from wattloom.models.lag_model import backtest_by_month, fit_lag_models, lag_examples, roll_forward
+from wattloom.models.lag_model import backtest_by_month, fit_lag_models, lag_examples, lag_forecast, roll_forward
 from wattloom.models.search import fit_models
 from wattloom.models.specs import REGRESSORS
+from wattloom.operators.corrections import deciding_corrections
 from wattloom.operators.frames import regression_frame
+from wattloom.operators.joins import lookup
+from wattloom.operators.lags import LAGS
 from wattloom.operators.windows import DAY_AHEAD_STEPS, REGRESSION_ROWS, last_windows, predictor_names
 from wattloom.plans.regressors import regression_examples
 from wattloom.sources.archive import holidays_for, latest_loads, read_archive
-from wattloom.workspace import output_folder, stage
+from wattloom.sources.sinks import publish
+from wattloom.sources.tables import input_version, read_table
+from wattloom.workspace import once, output_folder, stage
+
+_LAG_MODEL = ("region", "train_windows", "intercept", "weights")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,3 +71,43 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-hour model's errors per region and month, when it is always retrained on everything earlier."""
     return backtest_by_month(stage(lag_examples(latest_loads(read_archive(spark, data_dir)))))
+
+
+def corrections_retrain_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the saved next-hour models up to date after audit corrections, and show how far their forecasts move.
+
+    The models of the uncorrected archive are saved once under ``initial_models``, and stay untouched. Only regions with
+    changed loads are retrained, into ``revised_models``, where a row without weights withdraws a model that has too few
+    examples left. ``current_models`` reads both as one table. The revisions depend only on the inputs, so running
+    again, also after a stop, leaves the same models.
+    """
+    folder = output_folder(spark, output, "corrections_retrain_job")
+    before, initial = stage(latest_loads(read_archive(spark, data_dir))), f"{folder}/initial_models"
+    marker = f"{initial}/_trained_{input_version(spark, data_dir, ['load_history'])}"
+    once(spark, marker, lambda: save_models(fit_lag_models(lag_examples(before)), initial, list(LAGS)))
+
+    both = before.join(deciding_corrections(read_table(spark, data_dir, "load_corrections")), ["region", "ts"], "full")
+    load = F.when(F.isnull("decision"), F.col("load_mw")).otherwise(F.col("decision.load_mw"))
+    after = stage(both.withColumns({"load_mw": load, "is_same": load.eqNullSafe(F.col("load_mw"))}).drop("decision"))
+    changes = stage(after.where("NOT is_same").groupBy("region").agg(F.count("*").alias("changed_loads")))
+    examples = stage(lag_examples(after.dropna().drop("is_same")))
+    retrained = fit_lag_models(lookup(examples, changes, how="inner"))
+    publish(changes.join(retrained, "region", "left").select(*_LAG_MODEL), f"{folder}/revised_models")
+
+    for name, models in (("old_mw", load_models(spark, initial)), ("new_mw", current_models(spark, folder))):
+        weighted = lookup(examples, models.select("region", "intercept", "weights"))
+        examples = weighted.withColumn(name, lag_forecast()).drop("intercept", "weights")
+    new, old = F.col("new_mw"), F.col("old_mw")
+    moves = examples.dropna(subset="new_mw").groupBy("region").agg(
+        F.count("*").alias("train_examples"),
+        F.sqrt(F.avg((new - F.col("load_mw")) ** 2)).alias("rmse"),
+        F.max(F.abs(new - old)).alias("max_shift_mw"),
+    )
+    return changes.join(moves, "region", "right").fillna({"changed_loads": 0})
+
+
+def current_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The model in force for each region, from the output folder of ``corrections_retrain_job``."""
+    revised = spark.read.parquet(f"{folder}/revised_models")
+    kept = load_models(spark, f"{folder}/initial_models").join(revised, "region", "left_anti")
+    return kept.select(*_LAG_MODEL).union(revised).dropna(subset="weights")
