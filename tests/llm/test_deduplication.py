@@ -47,8 +47,8 @@ def test_a_line_is_boilerplate_only_where_it_exceeds_the_ratio(spark):
     blog = ["menu\nfive", "six", "seven", None]
     rows = [(n, text, None, site) for site, texts in (("shop", shop), (None, blog)) for n, text in enumerate(texts)]
     found = strip_boilerplate(documents(spark, rows), max_ratio=0.5, min_pages=2)
-    stripped = [(0, "one\n\nhalf", 5, 2), (1, "two\n\nhalf", 4, 1), (2, "\nthree\nthree\nthree", 5, 1), (3, "four", 1, 0)]
-    untouched = [(0, "menu\nfive", 2, 0), (1, "six", 1, 0), (2, "seven", 1, 0), (3, None, 0, 0)]
+    stripped = [(0, "one\n\nhalf", 5, 2), (1, "two\n\nhalf", 4, 1), (2, "\nthree\nthree\nthree", 5, 1)]
+    untouched = [(3, "four", 1, 0), (0, "menu\nfive", 2, 0), (1, "six", 1, 0), (2, "seven", 1, 0), (3, None, 0, 0)]
     assert rows_of(found) == in_order(stripped + untouched)
 
 

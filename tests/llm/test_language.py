@@ -1,14 +1,13 @@
 """Language identification, by held-out accuracy on made-up languages."""
 
-import random
-
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, rows_of
 from wattloom.llm.language import LanguageFilters, identify_languages, learn_languages
 
-ALPHABETS = ["abcdefgh", "defghijk", "ghijklmn", "klmnopqr", "opqrstuv", "stuvwxyz", "aeéèêçlm", "абвгдежз", "αβγδεζηθ", "日本語文字漢"]
+ALPHABETS = ["abcdefgh", "defghijk", "ghijklmn", "klmnopqr", "opqrstuv", "stuvwxyz"]
+ALPHABETS += ["aeéèêçlm", "абвгдежз", "αβγδεζηθ", "日本語文字漢"]
 SYLLABLES = {f"l{number}": [a + b for a in letters for b in letters] for number, letters in enumerate(ALPHABETS)}
 
 

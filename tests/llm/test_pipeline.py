@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of
+from tests.outputs import data_files
+from wattloom.cli import main
 from wattloom.llm import jobs
+from wattloom.llm.__main__ import CORPUS_JOBS
 from wattloom.llm.tables import read_documents, read_training_labels
 from wattloom.workspace import stage
 
 ITEM = prose(7000, 30)
-TOXIC, ONLY_MENU, COPIES, LEAK = set(range(0, 300, 10)), 301, {302, 303}, 304
+TOXIC, ONLY_MENU, COPIES, LEAKS = set(range(0, 300, 10)), {301}, {302, 303}, {304}
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +25,10 @@ def folder(spark, tmp_path_factory):
     texts += ["", texts[1], edited(texts[2], 0, 1), f"{prose(304)} {ITEM}"]
     rows = [(n, f"Home | About\n{text}", "aa", f"site{n % 3}") for n, text in enumerate(texts)] + odd_rows()
     path = tmp_path_factory.mktemp("corpus")
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
-    pq.write_table(pa.table({"doc_id": range(200), "toxic": [int(n in TOXIC) for n in range(200)]}), path / "labels.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{path}/documents.parquet")
+    labels = pa.table({"doc_id": range(200), "toxic": [int(n in TOXIC) for n in range(200)]})
+    pq.write_table(labels, path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), path / "benchmark.parquet")
     return str(path)
 
@@ -35,7 +40,7 @@ def test_each_stage_drops_its_own_cases_and_the_run_repeats_them(spark, folder):
         assert kept.dtypes == docs.dtypes
         dropped[name], docs = {row[0] for row in set(rows_of(docs, "doc_id")) - set(rows_of(kept, "doc_id"))}, kept
     assert dropped.pop("source_mixing")
-    assert dropped == {"toxicity": TOXIC, "line_dedup": {ONLY_MENU}, "near_duplicates": COPIES, "decontamination": {LEAK}}
+    assert dropped == {"toxicity": TOXIC, "line_dedup": ONLY_MENU, "near_duplicates": COPIES, "decontamination": LEAKS}
     assert docs.where(F.col("text").contains("Home") | (F.col("n_chars") != F.length("text"))).isEmpty()
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
 
@@ -56,3 +61,11 @@ def test_held_out_labels_never_reach_training(spark, sample):
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample):
     found = jobs.language_predictions(spark, sample).where("held_out").join(read_documents(spark, sample), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
+
+
+def test_command_line_scans_nothing_twice_with_a_ledger(spark, sample, tmp_path):
+    arguments = ["secret_findings", f"--input={sample}", f"--ledger={tmp_path}/ledger", f"--result={tmp_path}/found"]
+    main(arguments, spark, CORPUS_JOBS)
+    ledger, found = data_files(tmp_path / "ledger"), rows_of(spark.read.parquet(f"{tmp_path}/found"))
+    main(arguments, spark, CORPUS_JOBS)
+    assert data_files(tmp_path / "ledger") == ledger and rows_of(spark.read.parquet(f"{tmp_path}/found")) == found

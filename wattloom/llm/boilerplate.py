@@ -64,7 +64,8 @@ def _with_kept_lines(docs: DataFrame, site: Column | str, max_ratio: float, min_
 
 def _losses(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """For each page with boilerplate, the hashes of its ``dropped`` lines and its number of ``distinct_lines``."""
-    uses = outlines.select("site", "page_key", F.size("lines").alias("distinct_lines"), F.explode("lines").alias("line"))
+    sized = outlines.withColumn("distinct_lines", F.size("lines"))
+    uses = sized.withColumn("line", F.explode("lines")).drop("lines")
     repeated = uses.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     totals = outlines.groupBy("site").agg(F.count("*").alias("site_pages"))
     shares = salted_join(stage(repeated), totals, ["site"])

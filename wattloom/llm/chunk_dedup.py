@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.texts import GOLDEN, binary_cells, offsets_of, over_all_cores, text_function
+from wattloom.functions.hashing import GOLDEN
+from wattloom.llm.texts import binary_cells, offsets_of, over_all_cores, text_function
 from wattloom.operators.joins import salted_join
 from wattloom.workspace import stage
 
@@ -75,7 +76,7 @@ def find_copies(
 
 
 def _verified(stored: DataFrame) -> DataFrame:
-    """Replace the chunks by those that are ``_disputed``: where a digest has several chunks, their bytes identify them."""
+    """Keep only the ``_disputed`` chunks: where a digest stands for several, their bytes identify them."""
     uses = stored.select("_row", F.posexplode(F.arrays_zip("recipe", "_chunks")).alias("place", "use"))
     uses = uses.select("_row", "place", F.col("use.recipe").alias("digest"), F.col("use._chunks").alias("chunk"))
     meanings = uses.select("digest", "chunk").distinct().groupBy("digest").count()

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import personal_data, secret_scan
 from wattloom.llm.boilerplate import strip_boilerplate
 from wattloom.llm.chunk_dedup import find_copies
+from wattloom.llm.columns import text_or_empty
 from wattloom.llm.decontamination import report_contamination
 from wattloom.llm.language import identify_languages, learn_languages
 from wattloom.llm.mixing import plan_mix
@@ -15,7 +16,6 @@ from wattloom.llm.near_duplicates import jaccard_components
 from wattloom.llm.quality import score_quality, train_quality
 from wattloom.llm.spans import Rule, of_kinds, spelled_out
 from wattloom.llm.tables import is_held_out, read_benchmark, read_documents, read_training_labels
-from wattloom.llm.texts import text_or_empty
 from wattloom.llm.toxicity import score_toxicity, train_toxicity
 
 

@@ -23,8 +23,8 @@ TERM_BITS = 18
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 512
 
-# Sums travel in parts of this many numbers, so that several tasks share the adding.
-_PART_NUMBERS = 1 << 16
+# Sums travel in parts of this many numbers, and each part is first added up in so many separate groups.
+_PART_NUMBERS, _ADDERS_PER_PART = 1 << 16, 32
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -137,7 +137,8 @@ def _summed(texts: DataFrame, step: Callable[[Words, pa.RecordBatch], np.ndarray
             values = np.split(total.ravel(), range(_PART_NUMBERS, total.size, _PART_NUMBERS))
             yield {"part": range(len(values)), "values": values}
 
-    partials = map_pieces(texts, of_task, "part int, values array<double>").withColumn("block", F.spark_partition_id() % 32)
-    merged = merge_blocks(partials, ["part"], lambda one, other: one | {"values": one["values"] + other["values"]})
+    partials = map_pieces(texts, of_task, "part int, values array<double>")
+    dealt = partials.withColumn("block", F.spark_partition_id() % _ADDERS_PER_PART)
+    merged = merge_blocks(dealt, ["part"], lambda one, other: one | {"values": one["values"] + other["values"]})
     values = merged.toArrow().sort_by("part")["values"].combine_chunks().flatten().to_numpy()
     return values.reshape(shape) if len(values) else np.zeros(shape)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm import cube
-from wattloom.llm.texts import over_all_cores, text_or_empty
-from wattloom.operators.columns import quoted
+from wattloom.llm.columns import text_or_empty, whole_row
+from wattloom.llm.texts import over_all_cores
 from wattloom.operators.joins import lookup
 from wattloom.operators.tasks import fan_out
 from wattloom.workspace import stage
@@ -53,11 +53,11 @@ def mix_sources(
     block_size: int = 512,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents, each as often as ``plan_mix`` takes it. Of rows equal in id, source and text, one stands for all."""
+    """Each document as often as ``plan_mix`` takes it. Of rows equal in id, source and text, one stands for all."""
     identity = ["source_key", "unit", "content"]
     drawn = _draw(docs, weights, budget, max_repeats, block_size, seed).where(F.col("copies") > 0)
     taken = drawn.groupBy(*identity).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(*_identity(seed), F.struct(*map(quoted, docs.columns)).alias("row")).dropDuplicates(identity)
+    rows = docs.select(*_identity(seed), whole_row(docs)).dropDuplicates(identity)
     repeated = rows.join(taken.hint("merge"), identity).select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row.*")
 
@@ -117,7 +117,7 @@ def _fly(units: DataFrame, block_size: int) -> DataFrame:
     dealt = units.withColumns({"block": block, "open": blocks * cube.LANDING_UNITS})
 
     def of_block(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "descending"), *((name, "ascending") for name in ("unit", "content", "chance"))])
+        table = table.sort_by([(name, "descending") for name in ("size", "unit", "content", "chance")])
         sizes = table["size"].to_numpy().astype(float)
         random = np.random.default_rng([table[name][0].as_py() % 2**64 for name in ("unit", "content", "open")])
         chances = cube.flight(table["chance"].to_numpy(), sizes, random)

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import row_key, whole_row
 from wattloom.llm.components import connected_components
 from wattloom.llm.private_tokens import count_private_tokens
 from wattloom.llm.shingles import bands, shingle_sets
-from wattloom.llm.texts import map_pieces, over_all_cores, row_key
+from wattloom.llm.texts import map_pieces, over_all_cores
 from wattloom.llm.token_groups import build_groups, link_groups, partition_into_groups
-from wattloom.operators.columns import quoted
 from wattloom.operators.joins import broadcast_if_small, salted_join
 from wattloom.workspace import stage
 
@@ -41,7 +41,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 256) -> DataFrame:
     """The document with the smallest id of each component. Of rows equal in id and text, one stays."""
     leaders = _classified(docs, width, threshold, group_size).where(F.col("leader") == F.col("address"))
-    rows = docs.select(_address(row_key()), F.struct(*map(quoted, docs.columns)).alias("row"))
+    rows = docs.select(_address(row_key()), whole_row(docs))
     return rows.dropDuplicates(["address"]).join(leaders.hint("merge"), "address", "semi").select("row.*")
 
 

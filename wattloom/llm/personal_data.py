@@ -12,8 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import text_or_empty
 from wattloom.llm.spans import Rule, array_total, bind, in_text_order, matches, no_spans, span
-from wattloom.llm.texts import over_all_cores, text_or_empty
 from wattloom.operators.joins import salted_join
 from wattloom.settings import BROADCAST_ROWS
 from wattloom.workspace import stage
@@ -45,7 +45,7 @@ def _is_phone_number(match: Column) -> Column:
     return F.length(_digits(match)).between(10, 15)
 
 
-# Matches start only where a run of their characters starts, and repeat possessively, so that any text takes linear time.
+# Matches start only where a run of their characters does, and repeat possessively, so any text takes linear time.
 BASE_RULES = (
     Rule("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
@@ -83,7 +83,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Discovered identifiers have the kind ``context`` and never overlap what a rule found. A null text counts as empty
     and has no spans. Null and repeated ids keep their rows, and copies of a text add no support to a pattern.
     """
-    texts = over_all_cores(docs.select("doc_id", text_or_empty().alias("text")))
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
     scanned = stage(_scan(texts))
     mentions = scanned.select("row", F.inline("mentions"))
     discovered = discover_identifiers(mentions, texts, bootstrap)

@@ -5,13 +5,15 @@ scoring a corpus is one scan without Python and without a shuffle.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import text_or_empty
 from wattloom.llm.rule_ensemble import RuleEnsemble, fit_rules
 from wattloom.llm.samples import labelled_sample
-from wattloom.llm.texts import over_all_cores, text_or_empty
+from wattloom.llm.texts import over_all_cores
 from wattloom.workspace import scratch_scope
 
 GOOD_FROM = 0.7
@@ -62,7 +64,8 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
 def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> RuleEnsemble:
     """Fit rules to the ``label`` of at most ``max_documents`` ids. Without both labels, all texts get one score."""
     with scratch_scope():
-        sample = text_statistics(labelled_sample(docs, labels, max_documents), "label", "draw").toArrow().sort_by("draw")
+        described = text_statistics(labelled_sample(docs, labels, max_documents), "label", "draw")
+        sample = described.toArrow().sort_by("draw")
     statistics = {name: sample[name].to_numpy() for name in sample.column_names[2:]}
     ensemble = fit_rules(statistics, sample["label"].to_numpy())
     log.info("Quality rules from %d documents:\n%s", sample.num_rows, ensemble)
@@ -76,9 +79,10 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, threshold: float = GO
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _computed_once(rows: DataFrame, carried: list[str] | tuple[str, ...], **columns: Column) -> DataFrame:
+def _computed_once(rows: DataFrame, carried: Sequence[str], **columns: Column) -> DataFrame:
     """Select through a generator, so that the optimiser doesn't copy costly expressions into each of their uses."""
-    return rows.select(*carried, F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*carried, F.inline_outer(F.array(computed)))
 
 
 def _ratio(part: Column | str, whole: Column | str) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import text_or_empty
 from wattloom.llm.shingles import bands, shingle_sets
-from wattloom.llm.texts import text_function, text_or_empty
+from wattloom.llm.texts import text_function
 from wattloom.operators.tasks import fan_out
 from wattloom.workspace import stage
 

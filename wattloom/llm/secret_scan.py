@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import text_or_empty
 from wattloom.llm.spans import SPANS, Rule, in_text_order, no_spans
-from wattloom.llm.texts import over_all_cores, text_or_empty
 from wattloom.operators.joins import salted_join
 from wattloom.workspace import make_folder, scratch_folder, stage
 
@@ -50,12 +50,12 @@ def scan_versions(
     """
     spark = versions.sparkSession
     ledger = make_folder(spark, ledger) if ledger else scratch_folder(spark)
-    contents = versions.select(F.struct(*keys).alias("path"), F.xxhash64(*keys).alias("doc_id"), "text")
-    contents = over_all_cores(contents).withColumn("blob", F.unhex(F.sha2(text_or_empty(), 256)))
+    contents = versions.select(F.struct(*keys).alias("path"), F.xxhash64(*keys).alias("path_key"), "text")
+    contents = contents.withColumn("blob", F.unhex(F.sha2(text_or_empty(), 256)))
     paths = stage(contents.drop("text"))
     unseen = stage(_unseen_blobs(paths, _entries(spark, ledger, rules), len(rules)))
     if not unseen.isEmpty():
-        _scan(contents.join(unseen, ["blob", "doc_id"]), rules).write.mode("append").parquet(ledger)
+        _scan(contents.join(unseen, ["blob", "path_key"]), rules).write.mode("append").parquet(ledger)
     found = salted_join(paths, _findings(_entries(spark, ledger, rules), rules), ["blob"], "left")
     return found.select("path.*", "blob", F.coalesce("spans", no_spans()).alias("spans"))
 
@@ -72,7 +72,7 @@ def _entries(spark: SparkSession, ledger: str, rules: Sequence[Rule]) -> DataFra
 def _unseen_blobs(paths: DataFrame, entries: DataFrame, rule_count: int) -> DataFrame:
     """The blobs that lack an entry, each with one path to read it from and the rule versions that have ``seen`` it."""
     seen = entries.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
-    blobs = paths.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(seen, "blob", "left")
+    blobs = paths.groupBy("blob").agg(F.min("path_key").alias("path_key")).join(seen, "blob", "left")
     return blobs.withColumn("seen", F.coalesce("seen", F.array())).where(F.size("seen") < rule_count)
 
 

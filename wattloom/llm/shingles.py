@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from wattloom.llm.texts import GOLDEN, Symbols, distinct, mix
+from wattloom.functions.hashing import GOLDEN, mix
+from wattloom.llm.texts import Symbols, distinct
 
 _BAND_MARKS = np.arange(4, dtype=np.uint64) << 62
 

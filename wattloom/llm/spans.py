@@ -91,7 +91,8 @@ def array_total(numbers: Column) -> Column:
 def _running_sums(numbers: Column) -> Column:
     """Running sums by way of block totals, which keeps a text with very many matches from taking quadratic time."""
     block = F.ceil(F.sqrt(F.size(numbers) + 1)).cast("int")
-    totals = F.transform(F.sequence(F.lit(0), block - 1), lambda at: array_total(F.slice(numbers, at * block + 1, block)))
+    starts = F.sequence(F.lit(1), block * block, block)
+    totals = F.transform(starts, lambda start: array_total(F.slice(numbers, start, block)))
 
     def up_to(at: Column, totals: Column) -> Column:
         whole = (at / block).cast("int")

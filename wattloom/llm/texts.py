@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from wattloom.functions.hashing import GOLDEN, mix
+from wattloom.llm.columns import text_or_empty
 from wattloom.operators.tasks import result_type
 from wattloom.sources.tables import spread
 
@@ -24,19 +26,6 @@ _ROW_BYTES = 64
 _LANE_BYTES = 8
 _ASCII_FOLDING = bytes(SPACE if bytes([code]).isspace() else bytes([code]).lower()[0] for code in range(256))
 
-# The increment and the multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def text_or_empty(text: Column | str = "text") -> Column:
-    return F.coalesce(text, F.lit(""))
-
-
-def row_key() -> Column:
-    """A hash that tells documents apart even where an id is null or repeated."""
-    return F.xxhash64("doc_id", text_or_empty()).alias("row_key")
-
 
 def over_all_cores(docs: DataFrame) -> DataFrame:
     """Deal out documents that come in too few splits to keep the cores busy. Large tables stay as they are."""
@@ -82,16 +71,6 @@ def binary_cells(values: np.ndarray, offsets: Sequence[int] | np.ndarray) -> pa.
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, so that any of their bits can serve as a hash."""
-    values = values ^ (values >> 30)
-    values *= _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

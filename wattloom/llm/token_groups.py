@@ -96,7 +96,7 @@ def partition_into_groups(sets: DataFrame, group_size: int) -> DataFrame:
 
 
 def build_groups(members: DataFrame, width: int) -> DataFrame:
-    """One row per ``group`` with the fields of a ``TokenGroup``, from each member's ``node``, ``copies`` and ``text``."""
+    """The fields of a ``TokenGroup`` for each ``group``, from its members' ``node``, ``copies`` and ``text``."""
     schema, arrow = result_type(members, ["group"], _CONTENT)
 
     def of_group(table: pa.Table) -> pa.Table:
@@ -135,7 +135,8 @@ def _neighbours(groups: DataFrame, threshold: Fraction) -> DataFrame:
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     shared = stage(matrix.groupBy("token").agg(F.count("*").alias("groups")).where(F.col("groups") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"].alias("rarest_first")
-    ranked = salted_join(matrix, shared.hint("merge"), ["token"], counted_in="groups").groupBy("group").agg(rarest_first)
+    entries = salted_join(matrix, shared.hint("merge"), ["token"], counted_in="groups")
+    ranked = entries.groupBy("group").agg(rarest_first)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.hashing import GOLDEN
 from wattloom.llm import gru
 from wattloom.llm.samples import labelled_sample
-from wattloom.llm.texts import GOLDEN, Symbols, Words, distinct, map_pieces, over_all_cores, run_starts, text_function
+from wattloom.llm.texts import Symbols, Words, distinct, map_pieces, over_all_cores, run_starts, text_function
 from wattloom.workspace import scratch_scope, stage
 
 TOXIC_FROM = 0.3
@@ -72,7 +73,7 @@ class ToxicityModel:
         return gru.sigmoid(worst.astype(float))
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The feature numbers of the distinct words and of padding; all windows as rows of those; each window's text."""
+        """The features of the distinct words and of padding; all windows as rows of those; each window's text."""
         words, kinds, hashes = _word_features(texts)
         maybe_known = np.zeros(1 << _FILTER_BITS, bool)
         maybe_known[self.vocabulary >> (64 - _FILTER_BITS)] = True
