@@ -4,7 +4,8 @@ A flattened window repeats every row a dozen times or more. Spark therefore stor
 in blocks of bounded size, and a task sees the windows of its block as a view on those rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property
@@ -106,6 +107,18 @@ class Examples:
         """``region`` and ``block`` of all blocks of the cut regions."""
         return stage(self.rows.where(F.col("block") != WHOLE).select("region", "block").distinct(), scoped=False)
 
+    @contextmanager
+    def in_place(self) -> Iterator[None]:
+        """Cache the blocks where they are dealt, so that repeated calls of :meth:`per_block_with` move only facts.
+
+        Blocks that are lost with an executor are read again from the stored rows.
+        """
+        cached = self._by_block(self.rows).cache()
+        try:
+            yield
+        finally:
+            cached.unpersist()
+
     def split(self, shares: dict[str, Fraction]) -> list["Examples"]:
         """Each region's leading shares of windows and then the rest, every part numbered from 1 again."""
         count, start, parts = F.col("windows"), F.lit(0), []
@@ -154,7 +167,6 @@ class Examples:
         task: Callable[[np.ndarray, pa.Table, list[dict]], Iterable[dict]],
         columns: str,
         kept: Sequence[str],
-        effort: int = 1,
     ) -> DataFrame:
         """Run ``task(inputs, target rows, its region's facts)`` on every block of the regions that have facts.
 
@@ -171,5 +183,8 @@ class Examples:
         copies = facts.withColumn("block", F.lit(WHOLE).cast("bigint"))
         if self.is_cut:
             copies = copies.unionByName(salted_join(self.blocks, facts, ["region"]))
-        left, right = (fan_out(side, *keys, tasks=self.tasks * effort).groupBy(*keys) for side in (self.rows, copies))
+        left, right = (self._by_block(side).groupBy(*keys) for side in (self.rows, copies))
         return left.cogroup(right).applyInArrow(of_block, schema)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return fan_out(rows, "region", "block", tasks=self.tasks).sortWithinPartitions("region", "block")
