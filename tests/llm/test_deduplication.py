@@ -62,6 +62,12 @@ def test_pages_group_by_host_and_go_if_nothing_else_is_left(cramped):
     assert rows_of(kept, "doc_id", "text") == in_order(expected)
 
 
+def test_a_page_of_very_many_lines_loses_exactly_its_boilerplate(spark):
+    index = "\n".join(f"entry {number}" for number in range(100_000))
+    found = strip_boilerplate(documents(spark, [(n, f"{index}\nown {n}\nentry 7") for n in range(3)]))
+    assert rows_of(found) == [(n, f"own {n}", 100_002, 100_001) for n in range(3)]
+
+
 @pytest.mark.parametrize("operator", [find_copies, strip_boilerplate])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0

@@ -7,11 +7,13 @@ another site. Only hashes of lines are counted, so a page's text is moved once,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import bind
 from wattloom.operators.columns import quoted
 from wattloom.operators.joins import salted_join
 from wattloom.workspace import stage
 
 _BLANKS = " \t\r\x0b\x0c"
+_PAGE = ["site", "id_hash", "text_hash"]
 
 
 def host_of(url: Column | str) -> Column:
@@ -42,38 +44,38 @@ def remove_boilerplate(
     docs: DataFrame, site: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
     """The documents with the texts of ``strip_boilerplate``. Those that held nothing but boilerplate go."""
-    pages = _with_kept_lines(docs, site, max_ratio, min_pages, docs.columns)
-    left = pages.where(F.col("dropped").isNull() | (F.size("dropped") < F.col("distinct_lines")))
-    return left.select(F.col("page").withField("text", F.array_join("kept", "\n")).alias("page")).select("page.*")
+    pages = _with_kept_lines(docs, site, max_ratio, min_pages, docs.columns).where("is_emptied IS NOT TRUE")
+    return pages.select(F.col("page").withField("text", F.array_join("kept", "\n")).alias("page")).select("page.*")
 
 
 def _with_kept_lines(docs: DataFrame, site: Column | str, max_ratio: float, min_pages: int, columns: list) -> DataFrame:
-    """Each row's ``columns`` as the struct ``page``, with its ``kept`` lines and the hashes of the ``dropped`` ones."""
-    pages = docs.select(
-        F.struct(*map(quoted, columns)).alias("page"),
-        F.xxhash64(site).alias("site"),
-        F.xxhash64("doc_id", "text").alias("page_key"),
-    )
+    """Each row's ``columns`` as the struct ``page``, with its ``kept`` lines and whether it ``is_emptied``."""
+    hashes = (F.xxhash64(value).alias(name) for name, value in zip(_PAGE, (site, "doc_id", "text")))
+    pages = docs.select(F.struct(*map(quoted, columns)).alias("page"), *hashes)
     lines = _lines(F.col("page.text"))
-    hashes = F.array_distinct(F.transform(F.filter(lines, lambda line: _bare(line) != ""), _line_hash))
-    losses = _losses(stage(pages.select("site", "page_key", hashes.alias("lines"))), max_ratio, min_pages)
-    dropped = F.col("dropped")
-    kept = F.filter(lines, lambda line: dropped.isNull() | ~F.array_contains(dropped, _line_hash(line)))
-    return pages.join(losses.hint("merge"), ["site", "page_key"], "left").withColumn("kept", kept)
+    losses = _losses(stage(pages.select(*_PAGE, F.transform(lines, _line_hash).alias("lines"))), max_ratio, min_pages)
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.transform(lines, lambda _, place: place), F.coalesce("dropped", F.array()))
+        return F.transform(places, lambda place: lines[place])
+
+    return pages.join(losses.hint("merge"), _PAGE, "left").withColumn("kept", bind(lines, kept))
 
 
 def _losses(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each page with boilerplate, the hashes of its ``dropped`` lines and its number of ``distinct_lines``."""
-    sized = outlines.withColumn("distinct_lines", F.size("lines"))
-    uses = sized.withColumn("line", F.explode("lines")).drop("lines")
-    repeated = uses.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    """For each page with boilerplate, the places of its ``dropped`` lines and whether only blank ones are left."""
+    held = outlines.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+    repeated = held.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     totals = outlines.groupBy("site").agg(F.count("*").alias("site_pages"))
     shares = salted_join(stage(repeated), totals, ["site"])
     boilerplate = stage(shares.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line"))
+    filled = outlines.withColumn("filled", F.size(F.array_compact("lines")))
+    uses = filled.select(*_PAGE, "filled", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
+    dropped = F.collect_set("place")
     return (
         salted_join(uses, boilerplate, ["site", "line"])
-        .groupBy("site", "page_key")
-        .agg(F.collect_set("line").alias("dropped"), F.max("distinct_lines").alias("distinct_lines"))
+        .groupBy(*_PAGE)
+        .agg(dropped.alias("dropped"), (F.size(dropped) == F.max("filled")).alias("is_emptied"))
     )
 
 
@@ -81,9 +83,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _bare(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
-
-
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(_bare(line))
+    """Null for a blank line."""
+    return bind(F.btrim(line, F.lit(_BLANKS)), lambda bare: F.when(bare != "", F.xxhash64(bare)))

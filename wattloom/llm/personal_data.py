@@ -12,8 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.columns import text_or_empty
-from wattloom.llm.spans import Rule, array_total, bind, in_text_order, matches, no_spans, span
+from wattloom.llm.columns import bind, text_or_empty
+from wattloom.llm.spans import Rule, array_total, in_text_order, matches, no_spans, span
 from wattloom.operators.joins import salted_join
 from wattloom.settings import BROADCAST_ROWS
 from wattloom.workspace import stage

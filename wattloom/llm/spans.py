@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.llm.columns import bind
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -44,11 +46,6 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for use in ``body``; inside a lambda Spark would evaluate it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def matches(text: Column, pattern: str) -> Column:
     """Every match with its ``start``, ``end`` and ``value``, and the text ``before`` it since the previous match."""
 
