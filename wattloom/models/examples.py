@@ -178,7 +178,8 @@ class Examples:
         def of_block(rows: pa.Table, given: pa.Table) -> pa.Table:
             if rows.num_rows <= shape.reach or not given.num_rows:
                 return arrow.empty_table()
-            return pa.concat_tables(pa.table(found, arrow) for found in task(*shape.cut(rows), records(given)))
+            tables = (pa.table(found, arrow) for found in task(*shape.cut(rows), records(given)))
+            return pa.concat_tables([arrow.empty_table(), *tables])
 
         copies = facts.withColumn("block", F.lit(WHOLE).cast("bigint"))
         if self.is_cut:
