@@ -11,6 +11,7 @@ from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
 from wattloom.operators.pooling import part_statistics, pool_parts
 from wattloom.sources.cells import CellTable, Journal, reading_journal
 from wattloom.sources.feeds import is_late, stack_weather, weather_observations
+from wattloom.sources.sinks import publish
 from wattloom.sources.tables import WEATHER, WEATHER_TABLES, empty_table, read_table
 from wattloom.streaming.runner import (
     arrived_readings,
@@ -104,15 +105,16 @@ def stream_region_status(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, output, "stream_region_status")
     journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
 
-    def publish(raw: DataFrame, batch: int) -> None:
+    def add(raw: DataFrame, batch: int) -> None:
         new = journal.read(journal.append(arrived_readings(raw), batch)).where(F.col("batch") == batch)
         last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw")).alias("last")
-        parts = _totals(spark, folder).unionByName(new.groupBy("region").agg(*part_statistics("load_mw"), last))
+        earlier = _newest(spark, folder, "totals") or empty_table(spark, _TOTALS)
+        parts = earlier.unionByName(new.groupBy("region").agg(*part_statistics("load_mw"), last))
         totals = pool_parts(parts, ["region"], F.max("last").alias("last")).select(parts.columns)
-        totals.write.mode("overwrite").parquet(_slot(folder, batch))
+        publish(_summary(publish(totals, _slot(folder, batch, "totals"))), _slot(folder, batch, "summary"))
 
     def handle(raw: DataFrame, batch: int) -> None:
-        once(spark, f"{_slot(folder, batch)}/_batch_{batch}", lambda: publish(raw, batch))
+        once(spark, f"{_slot(folder, batch, 'summary')}/_batch_{batch}", lambda: add(raw, batch))
 
     run_stream(load_stream(spark, data_dir), folder, handle)
     return read_status(spark, folder)
@@ -120,7 +122,11 @@ def stream_region_status(spark: SparkSession, data_dir: str, output: str | None
 
 def read_status(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete summary in the output folder of ``stream_region_status``."""
-    totals, count = _totals(spark, folder), F.col("count")
+    return _newest(spark, folder, "summary") or _summary(empty_table(spark, _TOTALS))
+
+
+def _summary(totals: DataFrame) -> DataFrame:
+    count = F.col("count")
     _, newest = bounds(totals, second_number(F.col("last.ts")))
     return totals.select(
         "region",
@@ -139,11 +145,10 @@ def _hourly(*measures: str) -> str:
     return ", ".join(["region string", "ts timestamp_ntz", *(f"{name} double" for name in measures)])
 
 
-def _slot(folder: str, batch: int) -> str:
-    return f"{folder}/status/slot_{batch % 2}"
+def _slot(folder: str, batch: int, table: str) -> str:
+    return f"{folder}/status/slot_{batch % 2}/{table}"
 
 
-def _totals(spark: SparkSession, folder: str) -> DataFrame:
-    if published := numbers_in(spark, f"{folder}/status/slot_*/_batch_*"):
-        return spark.read.schema(_TOTALS).parquet(_slot(folder, max(published)))
-    return empty_table(spark, _TOTALS)
+def _newest(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    published = numbers_in(spark, f"{folder}/status/slot_*/summary/_batch_*")
+    return spark.read.parquet(_slot(folder, max(published), table)) if published else None
