@@ -5,6 +5,7 @@ this bound already rules out every partner, and their tokens need never be store
 
 Tokens travel packed, as their bucket and 32 further bits. Where two tokens look alike, neither counts as private, which
 can only loosen the bound. A set claims just enough of its tokens to prove its case; the rest travel without an owner.
+The counts come back packed in the same way, by buckets of owners.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,6 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattloom.llm.shingles import shingle_sets
 from wattloom.llm.texts import binary_cells, distinct, map_pieces, run_starts
@@ -36,9 +36,15 @@ def count_private_tokens(texts: DataFrame, width: int, threshold: Fraction, tota
         for part in parts:
             yield _postings(shingle_sets(part["text"].to_pylist(), width), float(1 - threshold), buckets)
 
+    def tally(postings: pa.Table) -> pa.Table:
+        owners, counts = np.unique(_private_owners(postings), return_counts=True)
+        used, starts = np.unique((owners >> 32) * buckets >> 32, return_index=True)
+        cells = (binary_cells(values, [*starts, len(owners)]) for values in (owners, counts.astype(np.uint32)))
+        return pa.table([used.view(np.int64), *cells], ["bucket", "owners", "counts"])
+
     postings = map_pieces(texts.select("text"), post, "bucket bigint, claimed binary, owners binary, others binary")
-    counts = postings.groupBy("bucket").applyInArrow(_count_bucket, "fingerprint bigint, private bigint")
-    return counts.groupBy("fingerprint").agg(F.sum("private").alias("private"))
+    tallies = postings.groupBy("bucket").applyInArrow(tally, "bucket bigint, owners binary, counts binary")
+    return tallies.groupBy("bucket").applyInArrow(_totals, "fingerprint bigint, private bigint")
 
 
 def _postings(sets: list[np.ndarray], spare_share: float, buckets: int) -> dict:
@@ -62,14 +68,21 @@ def _postings(sets: list[np.ndarray], spare_share: float, buckets: int) -> dict:
     }
 
 
-def _count_bucket(postings: pa.Table) -> pa.Table:
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(postings[name].to_pylist()), kind)
+def _private_owners(postings: pa.Table) -> np.ndarray:
+    """The owner of each private token in a bucket."""
+    claimed, owners, _ = _settle(_unpacked(postings["claimed"], np.uint32), _unpacked(postings["owners"], np.uint64))
+    others = np.sort(_unpacked(postings["others"], np.uint32))
+    return owners[others.take(others.searchsorted(claimed), mode="clip") != claimed] if len(others) else owners
+
+
+def _totals(tallies: pa.Table) -> pa.Table:
+    owners, owner = np.unique(_unpacked(tallies["owners"], np.int64), return_inverse=True)
+    totals = np.bincount(owner, _unpacked(tallies["counts"], np.uint32))
+    return pa.table({"fingerprint": owners, "private": totals.astype(np.int64)})
+
 
-    claimed, owners, _ = _settle(unpacked("claimed", np.uint32), unpacked("owners", np.int64))
-    if len(others := np.sort(unpacked("others", np.uint32))):
-        owners = owners[others.take(others.searchsorted(claimed), mode="clip") != claimed]
-    return pa.table(list(np.unique(owners, return_counts=True)), ["fingerprint", "private"])
+def _unpacked(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_pylist()), kind)
 
 
 def _settle(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
