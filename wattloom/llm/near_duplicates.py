@@ -6,11 +6,12 @@ their 64-bit hashes, and whole sets by their size and the sum of those hashes.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import row_key, whole_row
@@ -24,6 +25,7 @@ from wattloom.workspace import stage
 
 _SET = ["fingerprint", "size"]
 _PROFILE = "doc_id bigint, row_key bigint, fingerprint bigint, size bigint, bands array<bigint>"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 256) -> DataFrame:
@@ -60,7 +62,8 @@ def _classified(docs: DataFrame, width: int, threshold: float, group_size: int)
     profiles = stage(_profiles(texts, width)).select("*", _address(F.col("row_key")))
     sets = profiles.groupBy(*_SET, "bands").agg(F.count("*").alias("copies"), F.min("address").alias("address"))
     sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
-    links = stage(link_groups(_groups(texts, sets, width, exact, group_size), exact))
+    with _short_lived_shuffles(docs.sparkSession):
+        links = stage(link_groups(_groups(texts, sets, width, exact, group_size), exact))
     facts = sets.join(_linked_sets(links, sets), "node", "left").select(
         *_SET,
         "copies",
@@ -75,6 +78,17 @@ def _classified(docs: DataFrame, width: int, threshold: float, group_size: int)
     )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files as soon as its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _profiles(texts: DataFrame, width: int) -> DataFrame:
     def of_task(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
