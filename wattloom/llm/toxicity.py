@@ -173,10 +173,14 @@ def _choose_vocabulary(sample: DataFrame, training: Training) -> tuple[np.ndarra
 
 def _within_bytes(sample: DataFrame, limit: int) -> DataFrame:
     """The first whole texts of each label that together stay within ``limit`` bytes."""
-    sizes = sample.select("label", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= limit)
-    running = sizes.withColumn("bytes", F.sum("bytes").over(Window.partitionBy("label").orderBy("draw")))
-    chosen = sample.join(F.broadcast(running.where(F.col("bytes") <= limit)), "draw", "semi")
-    return chosen.withColumn("text", F.col("text").cast("binary"))
+    texts = sample.withColumn("text", F.col("text").cast("binary")).where(F.length("text") <= limit)
+    sizes = texts.select("label", "draw", F.length("text")).toArrow().sort_by("draw")
+    labels, draws, lengths = (column.to_numpy() for column in sizes.columns)
+    is_chosen = F.lit(False)
+    for label in set(labels.tolist()):
+        fitting = draws[labels == label][lengths[labels == label].cumsum() <= limit]
+        is_chosen |= (F.col("label") == label) & (F.col("draw") <= int(fitting[-1]))
+    return texts.where(is_chosen)
 
 
 def _fit(
