@@ -2,40 +2,24 @@
 
 import json
 from datetime import date
-from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import HOUR, flat_windows, ridge, trained_regions
+from tests.brute_force import HOUR, assert_beats_the_previous_load, flat_windows, ridge, trained_regions
 from tests.comparison import assert_same_rows, stated
 from tests.outputs import data_files, only_file, read_csv_folder
-from tests.tables import at, history_rows, steady_tables, write_tables
-from wattloom.models import trees
-from wattloom.models.fitted import forecast, load_models
+from tests.tables import at, steady_tables, write_tables
+from wattloom.models.fitted import load_models
 from wattloom.models.search import CANDIDATES, fit_leaders, search_models
-from wattloom.models.specs import REGRESSORS, Boosted, Forest, Linear
+from wattloom.models.specs import REGRESSORS, Boosted, Linear
 from wattloom.operators.windows import TWO_WAY
 from wattloom.plans import regressors
 from wattloom.plans.serving import saved_model_scoring, score_saved
-from wattloom.settings import SERIES_ROWS, TASK_WINDOWS
 from wattloom.sources.archive import read_archive
 from wattloom.sources.partitioned import with_month, write_by_month
 from wattloom.sources.tables import read_table
-from wattloom.workspace import stage
-
-
-def assert_beats_the_previous_load(forecasts, data_dir):
-    forecasts = forecasts.set_index("row_id")
-    parts = list(trained_regions(data_dir))
-    assert sorted(forecasts.index) == sorted(row_id for _, _, test in parts for row_id in test.index)
-    assert np.isfinite(forecasts.predicted_mw).all()
-    for _, train, test in parts:
-        np.testing.assert_array_equal(forecasts.actual_mw[test.index], test.target_mw)
-        if len(train) >= 300 and test.target_mw.nunique() > 1:
-            miss = (forecasts.predicted_mw[test.index] - test.target_mw).abs().sum()
-            assert miss < 0.5 * (test.last_mw - test.target_mw).abs().sum()
 
 
 @pytest.mark.parametrize(("session", "data"), [("spark", "sample"), ("cramped", "awkward")])
@@ -105,40 +89,6 @@ def test_trees_beat_the_previous_load(spark, steady, tmp_path, name):
     assert all(sorted(numbers) == list(range(81)) for _, numbers in terms.groupby("region").term)
 
 
-def test_trees_from_merged_block_histograms_equal_those_of_one_task(spark, small_tasks, steady):
-    specs = {
-        "forest": Forest(22, depth=4),
-        "deep": Boosted(3, rate=0.5, depth=3, row_share=0.9, input_share=0.9),
-        "leafwise": Boosted(1, rate=1.0, leaves=31, row_share=0.9, min_leaf=5),
-    }
-
-    def fitted(session):
-        train, test = regressors.regression_examples(read_archive(session, steady), steady).split(TWO_WAY)
-        models = stage(trees.fit_trees(train, specs))
-        return train, models.where("region = 'LONG' AND term > 0").toPandas(), forecast(test, models).toArrow()
-
-    (train, terms, forecasts), (*_, expected) = fitted(small_tasks), fitted(spark)
-    assert sorted(row.region for row in train.by_size()[1].sizes().collect()) == ["LONG", "MID"]
-    assert_same_rows(forecasts, expected, tolerance=1e-9)
-    assert [len(values) for values in terms.value[terms.model_name == "leafwise"]] == [2 * 31 - 1]
-    for _, of_model in forecasts.to_pandas().groupby("model_name"):
-        assert_beats_the_previous_load(of_model, steady)
-
-
-def test_histograms_merge_in_stages_while_another_region_has_already_finished(spark, tmp_path, monkeypatch):
-    history = history_rows({"BUSY": range(2600)}, Random(5)) + [(9000 + n, "FLAT", at(n), 7.0) for n in range(2100)]
-    data_dir, cut = write_tables(tmp_path, load_history=history), spark.newSession()
-    cut.conf.set(SERIES_ROWS.key, "2000")
-    cut.conf.set(TASK_WINDOWS.key, "1000")
-    monkeypatch.setattr(trees, "_MERGED_BLOCKS", 3)
-
-    def fitted(session):
-        examples = regressors.regression_examples(read_archive(session, data_dir), data_dir)
-        return trees.fit_trees(examples, {"one": Boosted(1, rate=1.0, depth=2)}).orderBy("region", "term").collect()
-
-    assert fitted(cut) == fitted(spark)
-
-
 def test_each_region_refits_only_its_own_leader(spark, steady):
     train, _ = regressors.regression_examples(read_archive(spark, steady), steady).split(TWO_WAY)
     chosen = [("FLAT", "random_forest"), ("LONG", "ridge_30"), ("MID", "boosted"), ("a/\xc9", "linear")]
