@@ -26,5 +26,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     family = text_function(lambda texts: [bands(tokens)[0] for tokens in shingle_sets(texts, _FAMILY_WORDS)], "bigint")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     texts = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")).withColumn("family", family("text"))
-    single = fan_out(texts, "family").groupBy("family", "label").agg(F.min("text").alias("text"))
-    return stage(single.select("text", "label", F.xxhash64("text", "label").alias("draw")))
+    single = texts.groupBy("family", "label").agg(F.min("text").alias("text"))
+    return stage(fan_out(single.select("text", "label", F.xxhash64("text", "label").alias("draw")), "draw"))
