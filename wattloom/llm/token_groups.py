@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.components import smallest_reachable
 from wattloom.llm.shingles import shingle_sets
 from wattloom.llm.texts import distinct
-from wattloom.operators.joins import salted_join
+from wattloom.operators.joins import broadcast_if_small, salted_join
 from wattloom.operators.tasks import fan_out, records, result_type
 from wattloom.workspace import stage
 
@@ -113,12 +113,10 @@ def link_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     A comparison returns no pairs, but one row per linked ``node``: the ``root`` that it reaches there, and its number
     of ``links`` to documents. That loses neither a connection nor a count.
     """
-    content = F.struct(*groups.drop("group").columns)
-    across = (
-        _neighbours(groups, threshold)
-        .join(groups.select("group", content.alias("ours")), "group")
-        .join(groups.select(F.col("group").alias("other"), content.alias("theirs")), "other")
-    )
+    content, pairs = F.struct(*groups.drop("group").columns), stage(_neighbours(groups, threshold))
+    paired = broadcast_if_small(pairs.select(F.explode(F.array("group", "other")).alias("group")))
+    contents = groups.join(paired, "group", "semi").select("group", content)
+    across = pairs.join(contents.toDF("group", "ours"), "group").join(contents.toDF("other", "theirs"), "other")
     within = groups.where(F.size("nodes") > 1).select(content.alias("ours"), content.alias("theirs"))
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
