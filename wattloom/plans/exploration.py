@@ -98,7 +98,7 @@ def region_eda_job(
         write("top_correlations", strongest(correlations, "load_mw", TOP_CORRELATIONS), "corr_rank")
 
     def write_points(name: str, *columns: str) -> None:
-        by_region(frame.select("region", *columns), columns[0], is_summary=False).parquet(f"{folder}/{name}")
+        by_region(frame.select("region", *columns), columns[0], is_gathered=True).parquet(f"{folder}/{name}")
 
     patterns, *_ = together(
         spark,

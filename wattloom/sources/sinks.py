@@ -56,13 +56,13 @@ def write_csv_file(summary: DataFrame, path: str, *order: Column | str) -> None:
     write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
 
 
-def by_region(rows: DataFrame, *order: Column | str, is_summary: bool = True) -> DataFrameWriter:
-    """A writer that puts each region's rows, in ``order``, into a folder ``region=<code>``.
+def by_region(rows: DataFrame, *order: Column | str, is_gathered: bool = False) -> DataFrameWriter:
+    """A writer that puts each region's rows into a folder ``region=<code>``, in ``order`` within each file.
 
-    A summary has a bounded number of rows per region and costs by its files, so regions are dealt evenly. Other
-    tables are dealt by size, which splits a large region over several tasks.
+    A summary has a bounded number of rows per region and costs by its files, so regions are dealt evenly. A table that
+    ``is_gathered`` by region or by block already, as a series is, is written from where it lies without a shuffle.
     """
-    dealt = fan_out(rows, "region") if is_summary else rows.hint("rebalance", "region")
+    dealt = rows if is_gathered else fan_out(rows, "region")
     arranged = dealt.withColumn("region", folder_name(F.col("region")))
     writer = arranged.sortWithinPartitions("region", *order).write.partitionBy("region")
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
