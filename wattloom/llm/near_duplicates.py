@@ -7,6 +7,7 @@ their 64-bit hashes, and whole sets by their size and the sum of those hashes.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.columns import row_key, whole_row
 from wattloom.llm.components import connected_components
+from wattloom.llm.families import connect_groups
 from wattloom.llm.private_tokens import count_private_tokens
 from wattloom.llm.shingles import bands, shingle_sets
 from wattloom.llm.texts import map_pieces, over_all_cores
-from wattloom.llm.token_groups import build_groups, link_groups, partition_into_groups
+from wattloom.llm.token_groups import build_groups, link_groups, meetings, partition_into_groups, probed_tokens
 from wattloom.operators.joins import broadcast_if_small, salted_join
 from wattloom.workspace import stage
 
@@ -35,49 +37,91 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     named by its smallest id that isn't null. Repeated rows link like any copies. A text that is null or has no words
     links with nothing. ``group_size`` bounds the sets that one task compares at once, and changes no result.
     """
-    return _classified(docs, width, threshold, group_size).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id"), "n_links"
+    corpus = _Corpus.of(docs, width, threshold, group_size)
+    with _short_lived_shuffles(docs.sparkSession):
+        groups = corpus.groups_of(corpus.hopeful_nodes())
+        links = stage(link_groups(groups, meetings(probed_tokens(groups, corpus.threshold)), corpus.threshold))
+    counted = links.groupBy("node").agg(F.sum("links").alias("links"))
+    rows = corpus.with_leaders(counted.join(connected_components(links.select("node", "root")), "node"))
+    size, partners = F.col("size"), F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return rows.select(
+        "doc_id",
+        size.alias("n_shingles"),
+        F.col("leader.doc_id").alias("component_id"),
+        F.when(size > 0, partners).otherwise(0).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = 256) -> DataFrame:
-    """The document with the smallest id of each component. Of rows equal in id and text, one stays."""
-    leaders = _classified(docs, width, threshold, group_size).where(F.col("leader") == F.col("address"))
+    """The document with the smallest id of each component. Of rows equal in id and text, one stays.
+
+    The components are those of ``jaccard_components``. As no links are counted, near copies that are already
+    connected need not be compared, which makes a large family much cheaper.
+    """
+    corpus = _Corpus.of(docs, width, threshold, group_size)
+    with _short_lived_shuffles(docs.sparkSession):
+        labels = connect_groups(corpus.groups_of(corpus.hopeful_nodes()), corpus.threshold, corpus.groups_of)
+    leaders = corpus.with_leaders(labels).where(F.col("leader") == F.col("address"))
     rows = docs.select(_address(row_key()), whole_row(docs))
     return rows.dropDuplicates(["address"]).join(leaders.hint("merge"), "address", "semi").select("row.*")
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The ``texts``, the ``profiles`` of their rows, and the distinct ``sets`` with a ``node`` number each."""
+
+    texts: DataFrame
+    profiles: DataFrame
+    sets: DataFrame
+    width: int
+    threshold: Fraction
+    group_size: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, width: int, threshold: float, group_size: int) -> "_Corpus":
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must lie above 0 and at most at 1.")
+        texts = over_all_cores(docs.select(F.col("doc_id").cast("long"), row_key(), "text"))
+        profiles = stage(_profiles(texts, width)).select("*", _address(F.col("row_key")))
+        sets = profiles.groupBy(*_SET, "bands").agg(F.count("*").alias("copies"), F.min("address").alias("address"))
+        sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
+        return cls(texts, profiles, sets, width, Fraction(threshold).limit_denominator(1_000_000), group_size)
+
+    def hopeful_nodes(self) -> DataFrame:
+        """The ``node`` of each set that shares enough of its tokens to have a partner."""
+        size, threshold = F.col("size"), self.threshold
+        total_tokens = self.sets.agg(F.sum(size * F.col("copies"))).first()[0] or 0
+        private = count_private_tokens(self.texts, self.width, threshold, total_tokens)
+        bound = size - F.coalesce("private", F.lit(0))
+        is_hopeful = (size > 0) & (bound * threshold.denominator >= size * threshold.numerator)
+        return self.sets.join(private, "fingerprint", "left").where(is_hopeful).select("node")
+
+    def groups_of(self, nodes: DataFrame) -> DataFrame:
+        """The stored groups of the given sets, each built from the text of the set's first row."""
+        placed = partition_into_groups(stage(self.sets.join(nodes, "node", "semi")), self.group_size)
+        placed = broadcast_if_small(stage(placed.select("address", "group", "node", "copies")))
+        members = self.texts.select(_address(F.col("row_key")), "text").join(placed, "address").drop("address")
+        return stage(build_groups(members.dropDuplicates(["node"]), self.width))
+
+    def with_leaders(self, linked: DataFrame) -> DataFrame:
+        """Each row's profile with its ``address``, that of its component's ``leader``, and the columns of ``linked``.
+
+        ``linked`` has the ``node`` and ``label`` of each set that links with another.
+        """
+        linked = stage(linked.join(self.sets.select("node", "address"), "node"))
+        leaders = linked.groupBy("label").agg(F.min("address").alias("leader"))
+        led = stage(salted_join(linked.drop("address"), leaders, ["label"]))
+        facts = self.sets.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "address"))
+        rows = salted_join(self.profiles, facts.drop("address", "bands"), _SET, counted_in="copies")
+        return rows.withColumn("leader", F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("address")))
+
+
 def _address(key: Column) -> Column:
     """Identifies a row, and sorts by its id with null last."""
     known = F.col("doc_id").cast("long")
     return F.struct(known.isNull().alias("unnamed"), known.alias("doc_id"), key).alias("address")
 
 
-def _classified(docs: DataFrame, width: int, threshold: float, group_size: int) -> DataFrame:
-    """Each row's profile with its ``address``, that of its component's ``leader``, and ``n_links``."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must lie above 0 and at most at 1.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = over_all_cores(docs.select(F.col("doc_id").cast("long"), row_key(), "text"))
-    profiles = stage(_profiles(texts, width)).select("*", _address(F.col("row_key")))
-    sets = profiles.groupBy(*_SET, "bands").agg(F.count("*").alias("copies"), F.min("address").alias("address"))
-    sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
-    with _short_lived_shuffles(docs.sparkSession):
-        links = stage(link_groups(_groups(texts, sets, width, exact, group_size), exact))
-    facts = sets.join(_linked_sets(links, sets), "node", "left").select(
-        *_SET,
-        "copies",
-        F.coalesce("leader", "address").alias("leader"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return salted_join(profiles, facts, _SET, counted_in="copies").withColumns(
-        {
-            "leader": F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("address")),
-            "n_links": F.when(F.col("size") > 0, F.col("n_links")).otherwise(0),
-        }
-    )
-
-
 @contextmanager
 def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a step's shuffle files as soon as its result is stored, not at some later garbage collection."""
@@ -102,24 +146,3 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
             }
 
     return map_pieces(texts, of_task, _PROFILE)
-
-
-def _groups(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction, group_size: int) -> DataFrame:
-    """The stored groups of all sets that may have a partner, each built from the text of the set's first row."""
-    size = F.col("size")
-    total_tokens = sets.agg(F.sum(size * F.col("copies"))).first()[0] or 0
-    bounded = sets.join(count_private_tokens(texts, width, threshold, total_tokens), "fingerprint", "left")
-    bound = size - F.coalesce("private", F.lit(0))
-    hopeful = bounded.where((size > 0) & (bound * threshold.denominator >= size * threshold.numerator))
-    placed = partition_into_groups(stage(hopeful.drop("private")), group_size)
-    placed = broadcast_if_small(stage(placed.select("address", "group", "node", "copies")))
-    members = texts.select(_address(F.col("row_key")), "text").join(placed, "address").drop("address")
-    return stage(build_groups(members.dropDuplicates(["node"]), width))
-
-
-def _linked_sets(links: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node``, ``links`` and ``leader`` of each set that links with another."""
-    counted = links.groupBy("node").agg(F.sum("links").alias("links")).join(sets.select("node", "address"), "node")
-    labelled = stage(counted.join(connected_components(links.select("node", "root")), "node"))
-    leaders = labelled.groupBy("label").agg(F.min("address").alias("leader"))
-    return stage(salted_join(labelled, leaders, ["label"]).select("node", "links", "leader"))

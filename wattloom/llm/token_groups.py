@@ -6,12 +6,12 @@ threshold are opened. The grouping decides how much work there is, never which l
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.components import smallest_reachable
@@ -107,29 +107,8 @@ def build_groups(members: DataFrame, width: int) -> DataFrame:
     return fan_out(members, "group").groupBy("group").applyInArrow(of_group, schema)
 
 
-def link_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each group with itself and with the groups that the matrix leads to.
-
-    A comparison returns no pairs, but one row per linked ``node``: the ``root`` that it reaches there, and its number
-    of ``links`` to documents. That loses neither a connection nor a count.
-    """
-    content, pairs = F.struct(*groups.drop("group").columns), stage(_neighbours(groups, threshold))
-    paired = broadcast_if_small(pairs.select(F.explode(F.array("group", "other")).alias("group")))
-    contents = groups.join(paired, "group", "semi").select("group", content)
-    across = pairs.join(contents.toDF("group", "ours"), "group").join(contents.toDF("other", "theirs"), "other")
-    within = groups.where(F.size("nodes") > 1).select(content.alias("ours"), content.alias("theirs"))
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (records(pa.RecordBatch.from_struct_array(side)) for side in batch.columns)
-            found = [_forest(TokenGroup(**ours), TokenGroup(**theirs), threshold) for ours, theirs in zip(*sides)]
-            yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
-
-    return within.union(across.select("ours", "theirs")).mapInArrow(of_task, "node bigint, root bigint, links bigint")
-
-
-def _neighbours(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a ``group`` and an ``other`` that meet in a row of the matrix that both have to probe."""
+def probed_tokens(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``group`` with every ``token`` that it has to probe. Two groups with a link between them share one."""
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     shared = stage(matrix.groupBy("token").agg(F.count("*").alias("groups")).where(F.col("groups") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"].alias("rarest_first")
@@ -146,16 +125,56 @@ def _neighbours(groups: DataFrame, threshold: Fraction) -> DataFrame:
             yield pa.record_batch({"group": batch["group"], "probes": pa.array(probes, pa.list_(pa.int64()))})
 
     probes = groups.join(ranked, "group").mapInArrow(of_task, "group bigint, probes array<bigint>")
-    probes = stage(probes.select("group", F.explode("probes").alias("token")))
-    meetings = salted_join(probes, probes.toDF("other", "token"), ["token"])
-    return meetings.where(F.col("group") < F.col("other")).select("group", "other").distinct()
+    return stage(probes.select("group", F.explode("probes").alias("token")))
+
+
+def meetings(probes: DataFrame) -> DataFrame:
+    """The pairs of a ``group`` and an ``other`` that probe the same token, each once."""
+    met = salted_join(probes, probes.toDF("other", "token"), ["token"])
+    return met.where(F.col("group") < F.col("other")).select("group", "other").distinct()
+
+
+def link_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each group with itself, and each ``group`` of the pairs with its ``other``.
+
+    A comparison returns no pairs, but one row per linked ``node``: the ``root`` that it reaches there, and its number
+    of ``links`` to documents. That loses neither a connection nor a count.
+    """
+    within = groups.where(F.size("nodes") > 1).select(_content("ours"), _content("theirs"))
+    return _compared(within, threshold).union(link_across(groups, groups, pairs, threshold))
+
+
+def link_across(ours: DataFrame, theirs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Like ``link_groups``, for just the pairs of a ``group`` of ``ours`` and an ``other`` of ``theirs``."""
+    pairs = stage(pairs)
+
+    def side(groups: DataFrame, key: str, name: str) -> DataFrame:
+        contents = groups.select(F.col("group").alias(key), _content(name))
+        return contents.join(broadcast_if_small(pairs.select(key)), key, "semi")
+
+    paired = salted_join(pairs, side(ours, "group", "ours"), ["group"]).join(side(theirs, "other", "theirs"), "other")
+    return _compared(paired.select("ours", "theirs"), threshold)
+
+
+def _content(name: str) -> Column:
+    return F.struct(*(field.name for field in fields(TokenGroup))).alias(name)
+
+
+def _compared(paired: DataFrame, threshold: Fraction) -> DataFrame:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (records(pa.RecordBatch.from_struct_array(side)) for side in batch.columns)
+            found = [_forest(TokenGroup(**ours), TokenGroup(**theirs), threshold) for ours, theirs in zip(*sides)]
+            yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
+
+    return paired.mapInArrow(of_task, "node bigint, root bigint, links bigint")
 
 
 def _forest(ours: TokenGroup, theirs: TokenGroup, threshold: Fraction) -> np.ndarray:
     """Three rows: the linked nodes of both groups, their roots and their numbers of links."""
     here, there = ours.links_to(theirs, threshold)
     nodes, copies = ours.nodes, ours.copies
-    if ours.nodes[0] == theirs.nodes[0]:
+    if np.array_equal(ours.nodes, theirs.nodes):
         here, there = here[here < there], there[here < there]
     else:
         there, nodes, copies = there + len(nodes), np.append(nodes, theirs.nodes), np.append(copies, theirs.copies)
