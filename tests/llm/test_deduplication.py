@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, edited, in_order, odd_rows, prose, rows_of, table
 from wattloom.llm.boilerplate import host_of, remove_boilerplate, strip_boilerplate
 from wattloom.llm.chunk_dedup import content_chunks, find_copies
 from wattloom.llm.jobs import boilerplate_free_texts, exact_copies
+from wattloom.llm.near_duplicates import drop_near_duplicates
 from wattloom.statements import statement
+from wattloom.workspace import stage
 
 
 @pytest.mark.parametrize("job", [exact_copies, boilerplate_free_texts])
@@ -64,8 +66,49 @@ def test_pages_group_by_host_and_go_if_nothing_else_is_left(cramped):
 
 def test_a_page_of_very_many_lines_loses_exactly_its_boilerplate(spark):
     index = "\n".join(f"entry {number}" for number in range(100_000))
-    found = strip_boilerplate(documents(spark, [(n, f"{index}\nown {n}\nentry 7") for n in range(3)]))
-    assert rows_of(found) == [(n, f"own {n}", 100_002, 100_001) for n in range(3)]
+    bodies = [prose(n, 250_000) for n in range(3)]
+    found = strip_boilerplate(documents(spark, [(n, f"{index}\n{bodies[n]}\nentry 7") for n in range(3)]))
+    assert rows_of(found) == [(n, bodies[n], 100_002, 100_001) for n in range(3)]
+
+
+def test_near_copies_of_very_many_lines_stay_whole(spark):
+    index = "\n".join(f"entry {number}" for number in range(100_000))
+    rows = [(n, f"{index}\nown {n}\nentry 7") for n in range(3)]
+    found = rows_of(strip_boilerplate(documents(spark, rows)))
+    assert [row[2:] for row in found] == [(100_002, 0)] * 3
+    assert [row[:2] for row in found] == rows
+
+
+def test_hot_groups_lose_only_their_menu_and_one_of_each_outlasts_deduplication(spark):
+    copied = f"{prose(100, 30)}\n{prose(101)}"
+    paragraphs = [prose(200 + place, 100) for place in range(3)]
+    family = [
+        "\n".join(edited(line, 3 * n + place, int(place != n % 3)) for place, line in enumerate(paragraphs))
+        for n in range(30)
+    ]
+    bodies = [copied] * 30 + family + [prose(n) for n in range(30)]
+    kept = stage(remove_boilerplate(documents(spark, [(n, f"Log in\n{body}") for n, body in enumerate(bodies)])))
+    assert rows_of(kept, "doc_id", "text") == in_order(enumerate(bodies))
+    unique = drop_near_duplicates(kept, width=5, threshold=0.8)
+    assert rows_of(unique, "doc_id") == in_order((n,) for n in [0, 30, *range(60, 90)])
+
+
+def test_quoted_copies_stay_whole_while_short_pages_still_lose_their_template(spark):
+    quote, template = prose(300, 30), prose(301, 40)
+    copied, own = f"{quote}\n{prose(302)}", [prose(n) for n in range(200)]
+    short = [prose(n, 25) for n in range(10)] + ["brief"]
+    sites = {
+        "partly": [(copied, copied)] * 20 + [(f"{quote}\n" * (n < 3) + text, text) for n, text in enumerate(own)],
+        "wholly": [(copied, copied)] * 20 + [(f"{copied}\n{text}", text) for text in own[:3]],
+        "short": [(f"{template}\n{text}", text) for text in short],
+    }
+    cases = list(enumerate((site, *case) for site, pages in sites.items() for case in pages))
+    rows = [(n, text, None, site) for n, (site, text, _) in cases]
+    found = stage(strip_boilerplate(documents(spark, rows)))
+    assert rows_of(found, "doc_id", "text") == in_order((n, expected) for n, (*_, expected) in cases)
+    with duckdb.connect() as connection:
+        connection.register("documents", table(rows))
+        assert_same_rows(found, connection.sql(statement("boilerplate_free_texts")).to_arrow_table())
 
 
 @pytest.mark.parametrize("operator", [find_copies, strip_boilerplate])

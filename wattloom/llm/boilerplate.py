@@ -1,7 +1,8 @@
 """Line deduplication by site-relative frequency.
 
 A line is boilerplate on a site if too large a share of that site's pages contain it. The same line may be content on
-another site. Only hashes of lines are counted, so a page's text is moved once, to meet the list of what it loses.
+another site. A text that is copied often is content too, and is left for document deduplication to keep one of.
+Only hashes of lines are counted, so a page's text is moved once, to meet the list of what it loses.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,18 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.columns import bind
 from wattloom.operators.columns import quoted
-from wattloom.operators.joins import salted_join
+from wattloom.operators.joins import lookup, salted_join
 from wattloom.workspace import stage
 
 _BLANKS = " \t\r\x0b\x0c"
 _PAGE = ["site", "id_hash", "text_hash"]
 
+# An edited line is still known by this many characters at one of its ends.
+_END_CHARS = 32
+
+# A page is a copy if over this share of its characters stands in lines with an end that is common on its site.
+_COPY_SHARE = 0.75
+
 
 def host_of(url: Column | str) -> Column:
     """The site of a page that has a URL; null if that can't be read."""
@@ -26,10 +33,14 @@ def strip_boilerplate(
 ) -> DataFrame:
     """``doc_id``, the ``text`` without its boilerplate lines, ``n_lines`` before and ``n_removed`` for each row.
 
-    A line goes wherever it stands on a site if more than ``max_ratio`` of the site's pages, and at least
-    ``min_pages``, contain it; exactly at the ratio it stays. Lines end at line feeds and are compared without the
-    white space around them. Blank lines stay. Every row is a page, repeated ones too, and rows without a site make up
-    one site. A null text stays null and has no lines.
+    A line is common on a site if more than ``max_ratio`` of the site's pages, and at least ``min_pages``, contain it;
+    exactly at the ratio it is not. A page that is little more than common lines and edits of them is a copy. A common
+    line goes if it stands in at least ``min_pages`` distinct texts that are not copies. Where at least half of a line's
+    pages are copies, they lose it only if it exceeds the ratio without them, and stay whole if that would cost them
+    over half their characters.
+
+    Lines end at line feeds and are compared without the white space around them. Blank lines stay. Every row is a
+    page, repeated ones too, and rows without a site make up one site. A null text stays null and has no lines.
     """
     lines = F.coalesce(F.array_size(_lines(F.col("page.text"))), F.lit(0)).cast("long")
     return _with_kept_lines(docs, site, max_ratio, min_pages, ["doc_id", "text"]).select(
@@ -53,7 +64,7 @@ def _with_kept_lines(docs: DataFrame, site: Column | str, max_ratio: float, min_
     hashes = (F.xxhash64(value).alias(name) for name, value in zip(_PAGE, (site, "doc_id", "text")))
     pages = docs.select(F.struct(*map(quoted, columns)).alias("page"), *hashes)
     lines = _lines(F.col("page.text"))
-    losses = _losses(stage(pages.select(*_PAGE, F.transform(lines, _line_hash).alias("lines"))), max_ratio, min_pages)
+    losses = _losses(stage(pages.select(*_PAGE, F.transform(lines, _outline).alias("lines"))), max_ratio, min_pages)
 
     def kept(lines: Column) -> Column:
         places = F.array_except(F.transform(lines, lambda _, place: place), F.coalesce("dropped", F.array()))
@@ -64,25 +75,82 @@ def _with_kept_lines(docs: DataFrame, site: Column | str, max_ratio: float, min_
 
 def _losses(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """For each page with boilerplate, the places of its ``dropped`` lines and whether only blank ones are left."""
-    held = outlines.select("site", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-    repeated = held.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = outlines.groupBy("site").agg(F.count("*").alias("site_pages"))
-    shares = salted_join(stage(repeated), totals, ["site"])
-    boilerplate = stage(shares.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line"))
-    filled = outlines.withColumn("filled", F.size(F.array_compact("lines")))
-    uses = filled.select(*_PAGE, "filled", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
-    dropped = F.collect_set("place")
+    common, uses = stage(_common(outlines, max_ratio, min_pages)), _uses(outlines)
+    copies = stage(_copies(uses, common)).hint("merge")
+    boilerplate = _boilerplate(outlines, common, copies, max_ratio, min_pages)
+    is_shared = F.col("is_copy").isNotNull() & F.col("is_mostly_in_copies")
+    dropped, loses_body = F.collect_set("place"), _page_share(is_shared) > 0.5
     return (
-        salted_join(uses, boilerplate, ["site", "line"])
+        lookup(uses.drop("ends"), boilerplate, ["site", "hash"], "inner")
+        .join(copies, _PAGE, "left")
+        .where(~is_shared | F.col("is_common_elsewhere"))
         .groupBy(*_PAGE)
-        .agg(dropped.alias("dropped"), (F.size(dropped) == F.max("filled")).alias("is_emptied"))
+        .agg(dropped.alias("dropped"), F.max("filled").alias("filled"), loses_body.alias("loses_body"))
+        .where(~F.col("loses_body"))
+        .select(*_PAGE, "dropped", (F.size("dropped") == F.col("filled")).alias("is_emptied"))
     )
 
 
+def _common(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The ``hash`` of every line and line end that is common on a site, beside the number of ``site_pages``."""
+    lines = F.array_compact("lines")
+    hashes = F.array_union(lines["hash"], F.flatten(lines["ends"]))
+    held = outlines.select("site", F.explode(hashes).alias("hash"))
+    repeated = held.groupBy("site", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    totals = outlines.groupBy("site").agg(F.count("*").alias("site_pages"))
+    shares = salted_join(stage(repeated), totals, ["site"])
+    return shares.where(F.col("pages") / F.col("site_pages") > max_ratio).drop("pages")
+
+
+def _uses(outlines: DataFrame) -> DataFrame:
+    """Every line that is not blank with its ``place``, and its page's ``filled`` lines and ``page_chars``."""
+    lines = F.array_compact("lines")
+    sized = outlines.withColumns({"filled": F.size(lines), "page_chars": _chars(lines)})
+    placed = sized.select(*_PAGE, "filled", "page_chars", F.posexplode("lines").alias("place", "line"))
+    return placed.where(F.col("line").isNotNull()).select(*_PAGE, "filled", "page_chars", "place", "line.*")
+
+
+def _copies(uses: DataFrame, common: DataFrame) -> DataFrame:
+    """The pages that have next to nothing of their own, marked ``is_copy``."""
+    ends = uses.withColumn("hash", F.explode("ends")).drop("ends", "filled")
+    pages = lookup(ends, common, ["site", "hash"], "inner").groupBy(*_PAGE)
+    return pages.agg((_page_share(F.lit(True)) > _COPY_SHARE).alias("is_copy")).where("is_copy")
+
+
+def _boilerplate(
+    outlines: DataFrame, common: DataFrame, copies: DataFrame, max_ratio: float, min_pages: int
+) -> DataFrame:
+    """The common lines that enough distinct texts hold beside a body of their own, and how much they owe to copies."""
+    held = outlines.select(*_PAGE, F.explode(F.array_distinct(F.array_compact("lines.hash"))).alias("hash"))
+    holders = lookup(held, common, ["site", "hash"], "inner").join(copies, _PAGE, "left")
+    own_text = F.when(F.col("is_copy").isNull(), F.col("text_hash"))
+    counted = holders.groupBy("site", "hash").agg(
+        F.count_distinct(own_text).alias("texts"),
+        (F.count("is_copy") >= F.count(own_text)).alias("is_mostly_in_copies"),
+        (F.count(own_text) / F.max("site_pages") > max_ratio).alias("is_common_elsewhere"),
+    )
+    return counted.where(F.col("texts") >= min_pages).drop("texts")
+
+
+def _page_share(counts: Column) -> Column:
+    """The share of a page's characters in its lines for which ``counts`` holds, however often the row is repeated."""
+    return _chars(F.collect_set(F.when(counts, F.struct("place", "chars")))) / F.max("page_chars")
+
+
+def _chars(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, line: total + line["chars"])
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _line_hash(line: Column) -> Column:
-    """Null for a blank line."""
-    return bind(F.btrim(line, F.lit(_BLANKS)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
+def _outline(line: Column) -> Column:
+    """A line's ``hash``, the hashes of its two ``ends`` and its number of ``chars``; null for a blank line."""
+
+    def of_bare(bare: Column) -> Column:
+        ends = F.array(*(F.xxhash64(F.lit("end"), end(bare, F.lit(_END_CHARS))) for end in (F.left, F.right)))
+        parts = F.xxhash64(bare).alias("hash"), ends.alias("ends"), F.length(bare).alias("chars")
+        return F.when(bare != "", F.struct(*parts))
+
+    return bind(F.btrim(line, F.lit(_BLANKS)), of_bare)

@@ -47,7 +47,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document's text without the lines that over 2% of its source's documents contain."""
+    """Return every document's text without the lines that over 2% of its source's contain; copies keep their body."""
     return strip_boilerplate(read_documents(spark, data_dir))
 
 
