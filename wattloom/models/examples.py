@@ -97,7 +97,7 @@ class Examples:
         return replace(self, rows=step(self.rows))
 
     def by_size(self) -> tuple["Examples", "Examples | None"]:
-        """The regions that one task can train on, and the larger ones if there are any."""
+        """The regions to train in one task, by default those of one block, and the others if there are any."""
         fits = (F.col("block") == WHOLE) | (F.col("windows") <= TASK_WINDOWS.of(self.rows.sparkSession))
         large = self.where(~fits)
         return self.where(fits), large if self.is_cut and not large.rows.isEmpty() else None

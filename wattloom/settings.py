@@ -22,8 +22,8 @@ SERIES_ROWS = Limit("spark.wattloom.series.maxRows", 100_000)
 # A lookup table with more rows is joined through a salted shuffle instead of being broadcast.
 BROADCAST_ROWS = Limit("spark.wattloom.broadcast.maxRows", 200_000)
 
-# One task trains on a cut series of at most this many windows. Beyond it, Spark adds up the sums of its blocks.
-TASK_WINDOWS = Limit("spark.wattloom.training.maxTaskWindows", 250_000)
+# Spark trains a cut series from the sums of its blocks. If this is set, one task takes those of up to so many windows.
+TASK_WINDOWS = Limit("spark.wattloom.training.maxTaskWindows", 0)
 
 # Incremental tables have a folder for every so many days and bucket of regions. With 0 the first run chooses.
 CELL_DAYS = Limit("spark.wattloom.cells.days", 0)
