@@ -1,8 +1,25 @@
 """How many folders, files and copies the stored tables cost."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.outputs import data_files, folders_of
 from tests.tables import at, write_tables
+from wattloom.functions.clock import hours
 from wattloom.plans.feature_tables import feature_table_refresh
+from wattloom.settings import shuffle_partitions
+from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
+
+
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """Rows of 20 regions and a hot one, dealt at random, in a session for which every shuffle partition is large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    region = F.when(F.col("id") % 40 < 20, (F.col("id") % 40).cast("string")).otherwise("HOT")
+    time = F.lit("2024-01-01").cast("timestamp_ntz") + hours(F.expr("id div 40"))
+    return session.range(0, 20_000, 1, 8).select(region.alias("region"), time.alias("ts"), "id").repartition(8, "id")
 
 
 def two_years(folder):
@@ -14,3 +31,11 @@ def two_years(folder):
 def test_a_long_history_is_journalled_in_few_cells(spark, tmp_path):
     assert feature_table_refresh(spark, two_years(tmp_path), f"{tmp_path}/out").count() == 730
     assert 8 <= len(folders_of(data_files(tmp_path / "out/readings"))) <= 10
+
+
+def test_large_partitions_do_not_multiply_the_files_of_a_month(scattered, tmp_path):
+    spark = scattered.sparkSession
+    write_by_month(with_month(scattered, "ts"), str(tmp_path), ["ts"])
+    assert len(data_files(tmp_path)) < 21 + shuffle_partitions(spark)
+    assert len(data_files(tmp_path / "region=HOT")) > 2
+    assert sorted(row.id for row in read_partitioned(spark, str(tmp_path)).collect()) == list(range(20_000))
