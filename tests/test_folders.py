@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.outputs import data_files, folders_of
 from tests.tables import at, write_tables
+from wattloom.cli import jobs
 from wattloom.functions.clock import hours
 from wattloom.plans.feature_tables import feature_table_refresh
 from wattloom.settings import shuffle_partitions
+from wattloom.sources.cells import CellTable, Layout
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
 
 
@@ -39,3 +41,22 @@ def test_large_partitions_do_not_multiply_the_files_of_a_month(scattered, tmp_pa
     assert len(data_files(tmp_path)) < 21 + shuffle_partitions(spark)
     assert len(data_files(tmp_path / "region=HOT")) > 2
     assert sorted(row.id for row in read_partitioned(spark, str(tmp_path)).collect()) == list(range(20_000))
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("stream_weather_join", "joined", 730),
+    ],
+)
+def test_a_stream_keeps_a_long_backlog_in_few_cells(spark, tmp_path, stream, table, rows):
+    assert jobs()[stream](spark, two_years(tmp_path), f"{tmp_path}/out").count() == rows
+    assert 8 <= len(data_files(tmp_path / "out" / table)) <= 10
+
+
+def test_large_partitions_do_not_multiply_the_files_of_a_cell(scattered, tmp_path):
+    table = CellTable(scattered.sparkSession, str(tmp_path), "region string, ts timestamp_ntz, id bigint", Layout(7, 8))
+    table.write(scattered)
+    files = data_files(tmp_path)
+    assert len(files) < len(folders_of(files)) + shuffle_partitions(table.spark)
+    assert sorted(row.id for row in table.read().collect()) == list(range(20_000))

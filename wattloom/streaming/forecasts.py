@@ -52,7 +52,7 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
 def stream_forecast_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each model's daily errors per region in ``daily_metrics``. A reissued forecast replaces the earlier one."""
     folder = output_folder(spark, output, "stream_forecast_monitor")
-    layout = stream_layout(spark, data_dir, folder, "load_history")
+    layout = stream_layout(spark, data_dir, folder, "load_history", "ts")
     journal = Journal(spark, f"{folder}/forecasts", f"{SCHEMAS['forecast_log']}, batch bigint", layout, "target_ts")
     actuals = CellTable(spark, f"{folder}/actuals", "region string, ts timestamp_ntz, load_mw double", layout)
     table = CellTable(spark, f"{folder}/daily_metrics", _DAILY_METRICS, layout, time="day")
