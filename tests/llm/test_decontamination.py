@@ -14,7 +14,7 @@ from wattloom.llm.decontamination import (
     drop_contaminated,
     report_contamination,
 )
-from wattloom.llm.latent import Passages, fit_space, inverse_frequencies
+from wattloom.llm.latent import Passages, _times_gram_matrix, fit_space, inverse_frequencies
 from wattloom.llm.texts import Symbols, distinct
 
 ITEMS = [prose(5000 + n, 15 + n % 60) for n in range(200)]
@@ -69,6 +69,25 @@ def test_latent_search_recalls_the_brute_force_neighbours(spark):
     assert len(near) > 500 and len(near & set(zip(*index.candidates(passages)[:2]))) >= 0.9 * len(near)
 
 
+def test_the_space_is_fitted_on_every_document_of_a_large_corpus(spark):
+    docs = documents(spark, [(n, prose(n, 3200)) for n in range(400)])
+    (index,) = benchmark_indexes(docs, benchmark(spark, enumerate(ITEMS)), Retrieval())
+    weighted = docs.select("text", F.lit(len(passages_of(ITEMS).terms) / 40_000).alias("weight"))
+    texts = weighted.union(spark.createDataFrame([(item, 1.0) for item in ITEMS]))
+    whole = fit_space(texts, index.space.idf, np.flatnonzero(index.space.rows), Retrieval().rank)
+    np.testing.assert_allclose(np.linalg.svdvals(index.space.basis.T @ whole.basis), 1, atol=1e-5)
+
+
+def test_the_gram_product_equals_the_dense_one(spark):
+    texts = [prose(n, 7 * n) for n in range(60)]
+    docs, passages = documents(spark, enumerate(texts)), passages_of(texts)
+    weighted = docs.select("text", (F.col("doc_id") / 10).alias("weight"))
+    space = fit_space(weighted, inverse_frequencies(docs)[0], distinct(passages.terms.ravel())[1::2], 6, power_steps=0)
+    matrix = dense(space, passages.terms)
+    expected = (matrix.T * passages.text / 10) @ matrix @ space.basis[1:]
+    np.testing.assert_allclose(_times_gram_matrix(weighted, space)[1:], expected, atol=1e-4)
+
+
 @pytest.mark.parametrize("block_bytes", [250_000, 25_000])
 def test_copies_and_light_edits_are_caught_and_nothing_else(spark, block_bytes):
     def reworded(n):

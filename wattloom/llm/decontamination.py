@@ -3,8 +3,8 @@
 Every overlapping passage of every document is placed in a latent space and compared with the benchmark's passages
 there. Candidates are then checked on the words themselves: a long common subsequence marks a copy, and a shorter one
 together with the item's answer marks a paraphrase. A passage's worth of words that recur close together marks an
-excerpt, however long the item. The benchmark is searched in blocks of bounded size, each with its own space and one
-scan of the corpus; no text is shuffled.
+excerpt, however long the item. The benchmark is searched in blocks of bounded size, each with its own space, which is
+fitted on the block and the whole corpus. No document is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +21,7 @@ from wattloom.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_space,
 from wattloom.llm.texts import Symbols, Words, distinct, map_pieces, over_all_cores
 from wattloom.operators.joins import broadcast_if_small
 from wattloom.sources.tables import empty_table
-from wattloom.workspace import scratch_scope, stage
+from wattloom.workspace import stage
 
 _STRIDE = PASSAGE_WORDS // 2
 _SCORES_AT_ONCE = 1 << 18
@@ -34,8 +34,8 @@ _MIN_MATCHED_WORDS = 8
 class Retrieval:
     """How leaks are searched for and judged.
 
-    A space has ``rank`` dimensions. It is fitted on a block of about ``block_bytes`` of the benchmark and about
-    ``fit_passages`` passages of the corpus, which together weigh as much as the block. A passage is a candidate from
+    A space has ``rank`` dimensions. It is fitted on a block of about ``block_bytes`` of the benchmark and on
+    all passages of the corpus, which together weigh as much as the block. A passage is a candidate from
     ``min_cosine`` on, less for short items. An item has leaked if ``copy_share`` of its words recur in order, or if
     ``paraphrase_share`` do and ``answer_share`` of its answer's weight stands nearby, or if ``excerpt_words`` recur in
     order around one passage. Items with fewer than ``min_item_words`` words can't be told from ordinary text, and
@@ -43,7 +43,6 @@ class Retrieval:
     """
 
     rank: int = 96
-    fit_passages: int = 20_000
     block_bytes: int = 250_000
     min_cosine: float = 0.35
     copy_share: float = 0.7
@@ -153,7 +152,7 @@ def common_subsequence_length(first: Sequence, second: Sequence) -> int:
 
 
 def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> Iterator[BenchmarkIndex]:
-    """One index for each block of the benchmark. Term weights come from all documents."""
+    """One index for each block of the benchmark. Term weights and spaces come from all documents."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= retrieval.min_item_words)
     items = items.select("item_id", "text", text_or_empty(answer.cast("string")).alias("answer"))
@@ -161,18 +160,15 @@ def benchmark_indexes(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieva
     if not size:
         return
     idf, corpus_passages = inverse_frequencies(docs)
-    sampled = max(min(corpus_passages, retrieval.fit_passages), 1)
-    background = docs.where(row_key() / 2.0**64 + 0.5 <= sampled / max(corpus_passages, 1)).select("text")
     blocks = -(-size // retrieval.block_bytes)
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).distinct()
         table = block.withColumns({name: F.col(name).cast("binary") for name in ("text", "answer")}).toArrow()
         if table.num_rows:
             terms = Passages.of(Symbols.of_characters(table["text"].to_pylist()).words()).terms
-            with scratch_scope():
-                weighted = background.withColumn("weight", F.lit(len(terms) / sampled))
-                texts = stage(weighted.union(block.select("text", F.lit(1.0))))
-                space = fit_space(texts, idf, distinct(terms[terms > 0]), retrieval.rank)
+            background = docs.select("text", F.lit(len(terms) / max(corpus_passages, 1)).alias("weight"))
+            texts = background.union(block.select("text", F.lit(1.0)))
+            space = fit_space(texts, idf, distinct(terms[terms > 0]), retrieval.rank)
             yield BenchmarkIndex.of(table, space, retrieval)
 
 

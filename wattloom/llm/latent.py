@@ -117,13 +117,29 @@ def _times_gram_matrix(texts: DataFrame, space: LatentSpace) -> np.ndarray:
 
     def product(words: Words, part: pa.RecordBatch) -> np.ndarray:
         passages = Passages.of(words)
-        rows = space.rows.take(passages.terms)
-        passage, place = np.nonzero(rows)
-        entries = (space.weights(passages.terms) * part["weight"].to_numpy()[passages.text, None])[passage, place]
-        rows, latent = rows[passage, place], np.ascontiguousarray(space.project(passages.terms).T)
-        return np.column_stack([np.bincount(rows, entries * along[passage], len(space.basis)) for along in latent])
+        lengths = np.maximum(np.linalg.norm(space.idf.take(passages.terms), axis=1), 1e-9)
+        scales = (part["weight"].to_numpy()[passages.text] / lengths).astype(np.float32)
+        latent = space.project(passages.terms) * scales[:, None]
+        return _sums_by_row(space.rows.take(passages.terms), latent, len(space.basis))
 
-    return _summed(texts, product, space.basis.shape)
+    return _summed(texts, product, space.basis.shape) * np.append(0, space.idf[space.rows > 0])[:, None]
+
+
+def _sums_by_row(rows: np.ndarray, latent: np.ndarray, size: int) -> np.ndarray:
+    """For each row of the basis but 0, the summed coordinates of the passages that have it among their ``rows``.
+
+    Rows with about as many passages are added up together, each filled up with a passage of zeros.
+    """
+    places = np.flatnonzero(rows)
+    held = rows.take(places).astype(np.min_scalar_type(size))
+    passages, counts = places[held.argsort(kind="stable")] // rows.shape[1], np.bincount(held, minlength=size)
+    starts, padded, sums = counts.cumsum() - counts, np.pad(latent, ((0, 1), (0, 0))), np.zeros((size, latent.shape[1]))
+    classes = np.frexp(counts**2)[1]
+    for alike in (np.flatnonzero(classes == number) for number in np.unique(classes[counts > 0])):
+        steps = np.arange(counts[alike].max())[:, None]
+        members = np.where(steps < counts[alike], passages.take(starts[alike] + steps, mode="clip"), len(latent))
+        sums[alike] = padded.take(members, axis=0).sum(axis=0)
+    return sums
 
 
 def _summed(texts: DataFrame, step: Callable[[Words, pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
