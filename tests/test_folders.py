@@ -47,6 +47,7 @@ def test_large_partitions_do_not_multiply_the_files_of_a_month(scattered, tmp_pa
     ("stream", "table", "rows"),
     [
         ("stream_weather_join", "joined", 730),
+        ("stream_region_status", "readings", 1),
     ],
 )
 def test_a_stream_keeps_a_long_backlog_in_few_cells(spark, tmp_path, stream, table, rows):
