@@ -61,3 +61,24 @@ def test_large_partitions_do_not_multiply_the_files_of_a_cell(scattered, tmp_pat
     files = data_files(tmp_path)
     assert len(files) < len(folders_of(files)) + shuffle_partitions(table.spark)
     assert sorted(row.id for row in table.read().collect()) == list(range(20_000))
+
+
+@pytest.fixture(scope="module")
+def scattered_tables(scattered, tmp_path_factory):
+    rows = scattered.collect()
+    return write_tables(
+        tmp_path_factory.mktemp("scattered"),
+        load_readings=[(number, region, ts, str(ts), "10") for region, ts, number in rows],
+        load_history=[(number, region, ts, 10.0) for region, ts, number in rows],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("stream_reading_ingest", "readings"),
+    ],
+)
+def test_a_job_stores_about_one_file_per_month(scattered, scattered_tables, tmp_path, job, table):
+    jobs()[job](scattered.sparkSession, scattered_tables, str(tmp_path))
+    assert 21 <= len(data_files(tmp_path / table)) < 21 + shuffle_partitions(scattered.sparkSession)
