@@ -82,3 +82,10 @@ def scattered_tables(scattered, tmp_path_factory):
 def test_a_job_stores_about_one_file_per_month(scattered, scattered_tables, tmp_path, job, table):
     jobs()[job](scattered.sparkSession, scattered_tables, str(tmp_path))
     assert 21 <= len(data_files(tmp_path / table)) < 21 + shuffle_partitions(scattered.sparkSession)
+
+
+@pytest.mark.parametrize("mode", ["replace", "replace_folders", "append"])
+def test_a_month_folder_holds_only_its_data(spark, tmp_path, mode):
+    rows = spark.createDataFrame([("A", at(0))], "region string, ts timestamp_ntz")
+    write_by_month(with_month(rows, "ts"), str(tmp_path), ["ts"], mode)
+    assert [file.suffix for file in (tmp_path / "region=A/year=2024/month=2").iterdir()] == [".parquet"]
