@@ -77,6 +77,7 @@ def scattered_tables(scattered, tmp_path_factory):
     ("job", "table"),
     [
         ("stream_reading_ingest", "readings"),
+        ("history_corrections_merge", "archive"),
     ],
 )
 def test_a_job_stores_about_one_file_per_month(scattered, scattered_tables, tmp_path, job, table):
