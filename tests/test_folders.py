@@ -51,6 +51,7 @@ def test_large_partitions_do_not_multiply_the_files_of_a_month(scattered, tmp_pa
         ("stream_forecast_monitor", "actuals", 0),
         ("stream_lag_features", "features", 730),
         ("stream_hourly_load", "hourly", 730),
+        ("stream_next_hour_forecast", "readings", 0),
     ],
 )
 def test_a_stream_keeps_a_long_backlog_in_few_cells(spark, tmp_path, stream, table, rows):
