@@ -84,6 +84,7 @@ def scattered_tables(scattered, tmp_path_factory):
         ("history_corrections_merge", "archive"),
         ("feature_table_eda_job", "features"),
         ("stream_corrections_upsert", "archive"),
+        ("weather_feature_table_build", "features"),
     ],
 )
 def test_a_job_stores_about_one_file_per_month(scattered, scattered_tables, tmp_path, job, table):
