@@ -11,6 +11,7 @@ from wattloom.plans.feature_tables import feature_table_refresh
 from wattloom.settings import shuffle_partitions
 from wattloom.sources.cells import CellTable, Layout
 from wattloom.sources.partitioned import read_partitioned, with_month, write_by_month
+from wattloom.sources.sinks import by_region
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,8 @@ def test_a_month_folder_holds_only_its_data(spark, tmp_path, mode):
     rows = spark.createDataFrame([("A", at(0))], "region string, ts timestamp_ntz")
     write_by_month(with_month(rows, "ts"), str(tmp_path), ["ts"], mode)
     assert [file.suffix for file in (tmp_path / "region=A/year=2024/month=2").iterdir()] == [".parquet"]
+
+
+def test_a_region_folder_holds_only_its_data(spark, tmp_path):
+    by_region(spark.createDataFrame([("A", 1)], "region string, bin int"), "bin").parquet(str(tmp_path))
+    assert [file.suffix for file in (tmp_path / "region=A").iterdir()] == [".parquet"]
