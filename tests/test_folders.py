@@ -103,3 +103,8 @@ def test_a_month_folder_holds_only_its_data(spark, tmp_path, mode):
 def test_a_region_folder_holds_only_its_data(spark, tmp_path):
     by_region(spark.createDataFrame([("A", 1)], "region string, bin int"), "bin").parquet(str(tmp_path))
     assert [file.suffix for file in (tmp_path / "region=A").iterdir()] == [".parquet"]
+
+
+def test_the_stored_archive_has_no_side_files(spark, scattered_tables, tmp_path):
+    jobs()["region_folders_load"](spark, scattered_tables, str(tmp_path))
+    assert {file.suffix for file in tmp_path.glob("archive/*/*/*/*")} == {".parquet"}
