@@ -53,3 +53,12 @@ def test_bundles_tally_exactly_also_where_bins_are_empty():
     expected = [tallies[(codes[rows] == code).any(axis=1)].sum() for code in range(size)]
     bundles = growing.Bundles.of(codes, size, random.permutation(codes.shape[1]))
     assert 0 in expected and bundles.tally(rows, tallies).tolist() == expected
+
+
+def test_boosting_takes_each_tree_off_the_windows_that_it_did_not_draw():
+    inputs, targets = SHAPE.cut(region_rows(2000))
+    bins, numbers, spec = growing.Bins.of(inputs, 1000.0), np.asarray(targets["number"]), BRIEF["deep_boosted"]
+    codes, loads = bins.codes(inputs), np.asarray(targets["target"])
+    first, second = trees.grow_in_task(bins, codes, numbers, loads / bins.unit, spec, range(1, 3))
+    rest = (loads - growing.tree_values(first, inputs)) / bins.unit
+    np.testing.assert_equal(list(trees.grow_in_task(bins, codes, numbers, rest, spec, range(2, 3))), [second])
