@@ -7,6 +7,7 @@ from wattloom.functions.clock import HOUR_SECONDS, second_number
 from wattloom.functions.numeric import whole_div
 from wattloom.operators.enrich import with_hourly_weather, with_region_facts
 from wattloom.operators.grid import bounds, hourly_loads, on_the_hour, settled_loads
+from wattloom.operators.joins import broadcast_if_small
 from wattloom.operators.lags import LAG_FEATURES, with_clock_lags
 from wattloom.operators.pooling import part_statistics, pool_parts
 from wattloom.sources.cells import CellTable, Journal, reading_journal
@@ -22,7 +23,7 @@ from wattloom.streaming.runner import (
     set_aside,
     stream_layout,
 )
-from wattloom.workspace import numbers_in, once, output_folder, together
+from wattloom.workspace import numbers_in, once, output_folder, stage, together
 
 ACCEPTED_DELAY_HOURS = 48
 
@@ -107,9 +108,8 @@ def stream_region_status(spark: SparkSession, data_dir: str, output: str | None
 
     def add(raw: DataFrame, batch: int) -> None:
         new = journal.read(journal.append(arrived_readings(raw), batch)).where(F.col("batch") == batch)
-        last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw")).alias("last")
         earlier = _newest(spark, folder, "totals") or empty_table(spark, _TOTALS)
-        parts = earlier.unionByName(new.groupBy("region").agg(*part_statistics("load_mw"), last))
+        parts = earlier.unionByName(_status_parts(new))
         totals = pool_parts(parts, ["region"], F.max("last").alias("last")).select(parts.columns)
         publish(_summary(publish(totals, _slot(folder, batch, "totals"))), _slot(folder, batch, "summary"))
 
@@ -125,6 +125,18 @@ def read_status(spark: SparkSession, folder: str) -> DataFrame:
     return _newest(spark, folder, "summary") or _summary(empty_table(spark, _TOTALS))
 
 
+def _status_parts(readings: DataFrame) -> DataFrame:
+    """Two rows per region: the statistics of its loads, and its ``last`` reading.
+
+    Spark sorts all the rows among which it seeks a greatest struct, so only those at a region's latest time compete.
+    """
+    described = stage(readings.groupBy("region").agg(*part_statistics("load_mw"), F.max("ts").alias("ts")))
+    moment = F.xxhash64("region", "ts").alias("moment")
+    latest = readings.select("*", moment).join(broadcast_if_small(described.select(moment)), "moment", "left_semi")
+    last = F.max(F.struct("ts", "received_at", "reading_id", "load_mw")).alias("last")
+    return described.drop("ts").unionByName(latest.groupBy("region").agg(last), allowMissingColumns=True)
+
+
 def _summary(totals: DataFrame) -> DataFrame:
     count = F.col("count")
     _, newest = bounds(totals, second_number(F.col("last.ts")))
