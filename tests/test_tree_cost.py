@@ -34,6 +34,7 @@ def fitted(names: list[str]) -> tuple[list[dict], int]:
     "names",
     [
         list(BRIEF),
+        ["leafwise_boosted"],
     ],
     ids="+".join,
 )
