@@ -58,3 +58,22 @@ def test_the_last_reading_is_found_among_ties_and_without_a_region(spark, tmp_pa
     status = jobs()["stream_region_status"](spark, write_tables(tmp_path, load_readings=feed))
     rows = status.orderBy("region").select("region", "num_readings", "avg_load", "last_ts", "last_load_mw").collect()
     assert rows == [(code, 5, 3.0, at(3), 3.0) for code in (None, "A")]
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [
+        partitioned.MONTH_FOLDERS,
+    ],
+    ids="/".join,
+)
+def test_too_many_folders_to_name_still_open_no_others(spark, tmp_path, columns):
+    places = [(code, at(0)) for code in ("0", "it's/\xc9", "BROKEN")]
+    rows = partitioned.with_month(spark.createDataFrame(places, "region string, ts timestamp_ntz"), "ts")
+    partitioned.write_by_month(rows, str(tmp_path), ["ts"])
+    # The damage is made up for the test: reading this file would fail.
+    next(tmp_path.glob("region=BROKEN/*/*/*.parquet")).write_text("not Parquet")
+    absent = spark.range(1, 12_000).selectExpr("string(id)", "int(2000 + id % 30)", "2")
+    wanted = rows.where("region != 'BROKEN'").drop("ts").union(absent).select(*columns)
+    loaded = partitioned.read_partitioned(spark, str(tmp_path), rows.schema, only=wanted)
+    assert sorted(loaded.select("region", "ts").collect()) == places[:2]
