@@ -77,3 +77,14 @@ def test_too_many_folders_to_name_still_open_no_others(spark, tmp_path, columns)
     wanted = rows.where("region != 'BROKEN'").drop("ts").union(absent).select(*columns)
     loaded = partitioned.read_partitioned(spark, str(tmp_path), rows.schema, only=wanted)
     assert sorted(loaded.select("region", "ts").collect()) == places[:2]
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "rows"),
+    [
+        ("stream_forecast_monitor", "daily_metrics", 14),
+    ],
+)
+def test_a_stream_does_not_compute_its_table_again_to_sample_it(spark, fortnight, written, stream, table, rows):
+    assert jobs()[stream](spark, fortnight).count() == rows
+    assert "rangepartitioning" not in written[table]

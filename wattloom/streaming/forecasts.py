@@ -55,7 +55,7 @@ def stream_forecast_monitor(spark: SparkSession, data_dir: str, output: str | No
     layout = stream_layout(spark, data_dir, folder, "load_history", "ts")
     journal = Journal(spark, f"{folder}/forecasts", f"{SCHEMAS['forecast_log']}, batch bigint", layout, "target_ts")
     actuals = CellTable(spark, f"{folder}/actuals", "region string, ts timestamp_ntz, load_mw double", layout)
-    table = CellTable(spark, f"{folder}/daily_metrics", _DAILY_METRICS, layout, time="day")
+    table = CellTable(spark, f"{folder}/daily_metrics", _DAILY_METRICS, layout, time="day", is_hourly=True)
     once(spark, f"{folder}/_ARRANGED", lambda: actuals.write(latest_loads(read_archive(spark, data_dir))))
 
     def handle(log: DataFrame, batch: int) -> None:
