@@ -58,7 +58,7 @@ def stream_lag_features(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the lag features in ``features`` current. A late or revised load revises the hours that look back on it."""
     folder = output_folder(spark, output, "stream_lag_features")
     journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
-    table = CellTable(spark, f"{folder}/features", _hourly("load_mw", *LAG_FEATURES), journal.layout)
+    table = CellTable(spark, f"{folder}/features", _hourly("load_mw", *LAG_FEATURES), journal.layout, is_hourly=True)
 
     def handle(raw: DataFrame, batch: int) -> None:
         affected, inputs = lagged_cells(journal.layout, journal.append(on_the_hour(arrived_readings(raw)), batch))
