@@ -34,6 +34,7 @@ def fitted(names: list[str]) -> tuple[list[dict], int]:
     "names",
     [
         list(BRIEF),
+        ["random_forest"],
         ["leafwise_boosted"],
     ],
     ids="+".join,
@@ -63,3 +64,16 @@ def test_boosting_takes_each_tree_off_the_windows_that_it_did_not_draw():
     first, second = trees.grow_in_task(bins, codes, numbers, loads / bins.unit, spec, range(1, 3))
     rest = (loads - growing.tree_values(first, inputs)) / bins.unit
     np.testing.assert_equal(list(trees.grow_in_task(bins, codes, numbers, rest, spec, range(2, 3))), [second])
+
+
+def test_a_forest_is_not_dealt_in_parts_when_regions_keep_all_cores_busy(spark):
+    rows, forest = spark.createDataFrame(region_rows(200)), {"forest": REGRESSORS["random_forest"]}
+
+    def fit(tasks):
+        with patch.object(examples, "fan_out", wraps=examples.fan_out) as shuffle:
+            terms = trees.fit_trees(examples.Examples(rows, SHAPE, [], False, tasks), forest).collect()
+        return sorted(terms, key=lambda row: row.term), shuffle.call_args.args[0].count()
+
+    (whole, shuffled), (in_parts, copied) = fit(2 * spark.sparkContext.defaultParallelism), fit(1)
+    assert (shuffled, copied) == (200, 800)
+    assert len(whole) == 81 and whole == in_parts
