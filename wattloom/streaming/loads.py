@@ -41,7 +41,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "stream_hourly_load")
     journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
     columns = _hourly("avg_load", "min_load", "max_load") + ", num_readings bigint"
-    table = CellTable(spark, f"{folder}/hourly", columns, journal.layout)
+    table = CellTable(spark, f"{folder}/hourly", columns, journal.layout, is_hourly=True)
 
     def handle(raw: DataFrame, batch: int) -> None:
         readings, too_late = journal.read(journal.append(arrived_readings(raw), batch)), is_late(ACCEPTED_DELAY_HOURS)
@@ -77,7 +77,7 @@ def stream_weather_join(spark: SparkSession, data_dir: str, output: str | None =
     loads = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
     observed = "measure string, station_id bigint, ts timestamp_ntz, value double, batch bigint"
     weather = Journal(spark, f"{folder}/weather", observed, loads.layout, key="station_id", repeats_count=True)
-    table = CellTable(spark, f"{folder}/joined", _hourly("load_mw", *WEATHER), loads.layout)
+    table = CellTable(spark, f"{folder}/joined", _hourly("load_mw", *WEATHER), loads.layout, is_hourly=True)
     register = read_table(spark, data_dir, "grid_regions")
 
     def handle(raw: DataFrame, batch: int) -> None:
