@@ -36,6 +36,7 @@ def fitted(names: list[str]) -> tuple[list[dict], int]:
         list(BRIEF),
         ["random_forest"],
         ["leafwise_boosted"],
+        ["deep_boosted"],
     ],
     ids="+".join,
 )
