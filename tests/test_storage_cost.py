@@ -85,6 +85,7 @@ def test_too_many_folders_to_name_still_open_no_others(spark, tmp_path, columns)
         ("stream_forecast_monitor", "daily_metrics", 14),
         ("stream_lag_features", "features", 336),
         ("stream_hourly_load", "hourly", 336),
+        ("stream_next_hour_forecast", "forecasts", 169),
     ],
 )
 def test_a_stream_does_not_compute_its_table_again_to_sample_it(spark, fortnight, written, stream, table, rows):

@@ -32,7 +32,7 @@ def stream_next_hour_forecast(spark: SparkSession, data_dir: str, output: str |
     folder = output_folder(spark, output, "stream_next_hour_forecast")
     journal = reading_journal(spark, folder, stream_layout(spark, data_dir, folder))
     columns = "region string, forecast_ts timestamp_ntz, predicted_mw double"
-    table = CellTable(spark, f"{folder}/forecasts", columns, journal.layout, time="forecast_ts")
+    table = CellTable(spark, f"{folder}/forecasts", columns, journal.layout, time="forecast_ts", is_hourly=True)
 
     def train() -> None:
         examples = lag_examples(latest_loads(read_archive(spark, data_dir)))
