@@ -91,3 +91,9 @@ def test_too_many_folders_to_name_still_open_no_others(spark, tmp_path, columns)
 def test_a_stream_does_not_compute_its_table_again_to_sample_it(spark, fortnight, written, stream, table, rows):
     assert jobs()[stream](spark, fortnight).count() == rows
     assert "rangepartitioning" not in written[table]
+
+
+def test_an_archive_is_stored_for_corrections_in_one_shuffle(spark, fortnight, written):
+    corrected = jobs()["stream_corrections_upsert"](spark, fortnight)
+    assert corrected.select("ts", "original_load_mw", "load_mw").collect() == [(at(5), 5.0, 9.0)]
+    assert written["archive"].count("Exchange") == 1
