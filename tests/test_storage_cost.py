@@ -97,3 +97,15 @@ def test_an_archive_is_stored_for_corrections_in_one_shuffle(spark, fortnight, w
     corrected = jobs()["stream_corrections_upsert"](spark, fortnight)
     assert corrected.select("ts", "original_load_mw", "load_mw").collect() == [(at(5), 5.0, 9.0)]
     assert written["archive"].count("Exchange") == 1
+
+
+def test_hours_are_verified_without_shuffling_each_of_them(spark):
+    def table(hours):
+        return spark.createDataFrame([("A", at(hour)) for hour in hours], "region string, timestamp timestamp_ntz")
+
+    whole = table(range(200))
+    with patch.object(type(whole), "first", autospec=True, side_effect=type(whole).first) as first:
+        assert verify_hourly(whole) is whole
+    assert "count(distinct" not in plan_of(first.call_args.args[0])
+    with pytest.raises(ValueError, match="200 rows on 199 of 200 hours"):
+        verify_hourly(table([*range(130), 66, *range(131, 200)]))
