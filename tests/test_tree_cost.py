@@ -37,6 +37,7 @@ def fitted(names: list[str]) -> tuple[list[dict], int]:
         ["random_forest"],
         ["leafwise_boosted"],
         ["deep_boosted"],
+        ["boosted"],
     ],
     ids="+".join,
 )
