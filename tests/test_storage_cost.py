@@ -64,6 +64,7 @@ def test_the_last_reading_is_found_among_ties_and_without_a_region(spark, tmp_pa
     "columns",
     [
         partitioned.MONTH_FOLDERS,
+        ["region"],
     ],
     ids="/".join,
 )
