@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wattloom.models import examples, growing, trees
+from wattloom.models import examples, growing, search, trees
 from wattloom.models.specs import REGRESSORS, Trees
 
 BRIEF = {name: replace(spec, trees=3) for name, spec in REGRESSORS.items() if isinstance(spec, Trees)}
@@ -79,3 +79,16 @@ def test_a_forest_is_not_dealt_in_parts_when_regions_keep_all_cores_busy(spark):
     (whole, shuffled), (in_parts, copied) = fit(2 * spark.sparkContext.defaultParallelism), fit(1)
     assert (shuffled, copied) == (200, 800)
     assert len(whole) == 81 and whole == in_parts
+
+
+def test_tree_models_share_one_shuffle_when_regions_keep_all_cores_busy(spark):
+    rows = spark.createDataFrame(region_rows(200))
+
+    def fit(tasks):
+        with patch.object(examples, "fan_out", wraps=examples.fan_out) as shuffle:
+            terms = search.fit_models(examples.Examples(rows, SHAPE, [], False, tasks), BRIEF).collect()
+        return sorted(terms, key=lambda row: (row.model_name, row.term)), len(shuffle.call_args_list)
+
+    (shared, once), (separate, each) = fit(2 * spark.sparkContext.defaultParallelism), fit(1)
+    assert (once, each) == (1, 4)
+    assert len(shared) == 16 and shared == separate
