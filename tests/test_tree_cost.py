@@ -92,3 +92,32 @@ def test_tree_models_share_one_shuffle_when_regions_keep_all_cores_busy(spark):
     (shared, once), (separate, each) = fit(2 * spark.sparkContext.defaultParallelism), fit(1)
     assert (once, each) == (1, 4)
     assert len(shared) == 16 and shared == separate
+
+
+@pytest.mark.parametrize("name", ["leafwise_boosted", "deep_boosted", "boosted"])
+def test_the_windows_of_a_root_are_not_tallied_one_by_one(name):
+    inputs, targets = SHAPE.cut(region_rows(12_000))
+    bins = growing.Bins.of(inputs, 1000.0)
+    codes, layout = bins.codes(inputs), (bins.firsts, len(bins.edges))
+    bundles = growing.Bundles.of(codes, len(bins.edges), np.arange(60).reshape(12, 5).T.ravel())
+    residuals = (np.asarray(targets["target"]) - 500) / bins.unit
+    sample = growing.Sample(codes, np.asarray(targets["number"]), residuals, BRIEF[name], 1)
+    with patch.object(growing, "_tally", wraps=growing._tally) as tally:
+        sums = growing.left_sums(codes, sample.tallies, sample.rows(1), *layout, bundles)
+    assert not tally.called
+    np.testing.assert_array_equal(sums, growing.left_sums(codes, sample.tallies, sample.rows(1), *layout))
+
+
+@pytest.mark.parametrize("windows", [65_535, 65_536])
+def test_a_count_never_runs_over_into_its_sum(windows):
+    codes = np.zeros((windows, 1), np.uint8)
+    sample = growing.Sample(codes, np.arange(windows), np.full(windows, -(2.0**28)), BRIEF["boosted"], 1)
+    sums = growing.left_sums(codes, sample.tallies, sample.rows(1), np.array([0]), 1)
+    assert sums.tolist() == [[windows], [-windows * 2**28]]
+
+
+def test_a_short_region_is_binned_without_copying_its_windows():
+    with patch.object(growing.Bins, "of", wraps=growing.Bins.of) as binning:
+        fitted(["deep_boosted"])
+    windows = binning.call_args.args[0]
+    assert len(windows) == 9000 - SHAPE.reach and np.shares_memory(windows[0], windows[1])
