@@ -121,3 +121,29 @@ def test_a_short_region_is_binned_without_copying_its_windows():
         fitted(["deep_boosted"])
     windows = binning.call_args.args[0]
     assert len(windows) == 9000 - SHAPE.reach and np.shares_memory(windows[0], windows[1])
+
+
+def checked_bundles(inputs: np.ndarray) -> growing.Bundles:
+    """The bundles of some inputs, once their tallies of a small and of a large node have proved exact."""
+    random, bins = np.random.default_rng(9), growing.Bins.of(inputs, 1.0)
+    codes, size = bins.codes(inputs), len(bins.edges)
+    bundles = growing.Bundles.of(codes, size, np.arange(codes.shape[1]))
+    for rows in (np.arange(0, len(codes), 3), np.arange(len(codes))):
+        tallies = random.integers(-(2**40), 2**40, len(rows))
+        expected = [tallies[(codes[rows] == code).any(axis=1)].sum() for code in range(size)]
+        assert bundles.tally(rows, tallies).tolist() == expected
+    return bundles
+
+
+def test_inputs_that_follow_from_others_are_not_tallied():
+    random = np.random.default_rng(10)
+    load, hour = random.normal(size=3000), random.integers(24, size=3000)
+    inputs = np.column_stack([np.sin(hour * np.pi / 12), load, hour, load, hour < 6])
+    assert checked_bundles(inputs).codes.shape[1] == 2
+
+
+@pytest.mark.parametrize(("windows", "odd"), [(1, 0), (2, 1), (3000, 0), (3000, 1234), (3000, 2999)])
+def test_an_input_that_differs_from_another_in_one_window_keeps_its_own_tallies(windows, odd):
+    inputs = np.column_stack([np.arange(windows) % 24.0] * 2)
+    inputs[odd, 0] = (inputs[odd, 0] + 5) % 24
+    checked_bundles(inputs)
