@@ -147,3 +147,17 @@ def test_an_input_that_differs_from_another_in_one_window_keeps_its_own_tallies(
     inputs = np.column_stack([np.arange(windows) % 24.0] * 2)
     inputs[odd, 0] = (inputs[odd, 0] + 5) % 24
     checked_bundles(inputs)
+
+
+def test_rare_flags_do_not_multiply_the_members_of_a_large_bundle():
+    random, hour = np.random.default_rng(11), np.arange(14_000)
+    winds = random.normal(size=(len(hour), 1)) + random.normal(0, 0.3, (len(hour), 2))
+    flags = [(hour + lag) % 4000 < 24 for lag in range(12)]
+    assert len(checked_bundles(np.column_stack([winds, *flags])).members) < 2 * len(checked_bundles(winds).members)
+
+
+def test_a_value_falls_in_the_first_bin_whose_edge_it_does_not_exceed():
+    values = np.random.default_rng(12).normal(size=(500, 20)).round(1)
+    bins, inputs = growing.Bins.of(values, 1.0), np.vstack([values, [np.inf] * 20, [-np.inf] * 20])
+    expected = [upper.searchsorted(own) for upper, own in zip(np.split(bins.edges, bins.firsts[1:]), inputs.T)]
+    np.testing.assert_array_equal(bins.codes(inputs), bins.firsts + np.transpose(expected))
